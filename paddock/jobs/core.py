@@ -262,3 +262,108 @@ def top_dominant_drivers(
 ) -> DataFrame:
     """The ``k`` best drivers of a season span, placed 1..k."""
     return analysis.top_k(dominant_drivers(spark, root, first, last, min_races, upto), "driver_name", k)
+
+
+# --- reference SQL (DuckDB over the landed tables) ----------------------------
+# Independent statements of what the jobs above return with default
+# parameters; audit timestamps (load and run times) are left out.
+
+RACE_RESULTS_SQL = f"""
+WITH {ingest.CURRENT_TABLES_SQL}
+SELECT r.race_id, ra.race_year, ra.name AS race_name, ra.race_timestamp AS race_date,
+       c.location AS circuit_location, d.name AS driver_name, d.number AS driver_number,
+       d.nationality AS driver_nationality, k.name AS team, r.grid, r.fastest_lap, r.time AS race_time,
+       r.points, r.position, r.file_date
+FROM results_current r
+JOIN races_last ra ON r.race_id = ra.race_id
+JOIN circuits_last c ON ra.circuit_id = c.circuit_id
+JOIN drivers_last d ON r.driver_id = d.driver_id
+JOIN constructors_last k ON r.constructor_id = k.constructor_id
+"""
+
+DRIVER_STANDINGS_SQL = f"""
+WITH t AS (
+  SELECT race_year, driver_name, driver_nationality, sum(CAST(points AS DOUBLE)) AS total_points,
+         count(CASE WHEN position = 1 THEN 1 END) AS wins
+  FROM ({RACE_RESULTS_SQL}) GROUP BY ALL
+)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+FROM t
+"""
+
+CONSTRUCTOR_STANDINGS_SQL = f"""
+WITH t AS (
+  SELECT race_year, team, sum(CAST(points AS DOUBLE)) AS total_points,
+         count(CASE WHEN position = 1 THEN 1 END) AS wins
+  FROM ({RACE_RESULTS_SQL}) GROUP BY ALL
+)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+FROM t
+"""
+
+CALCULATED_RACE_RESULTS_SQL = f"""
+WITH runs AS (SELECT DISTINCT file_date AS run FROM results),
+p AS ({ingest.RESULTS_PROCESSED_SQL}),
+pr AS (SELECT runs.run, p.* FROM p JOIN runs ON p.file_date <= runs.run),
+k AS (
+  SELECT *, min(file_date) OVER w AS _first, max(file_date) OVER w AS _last
+  FROM pr WHERE result_id IS NOT NULL AND race_id IS NOT NULL
+  WINDOW w AS (PARTITION BY run, result_id, race_id)
+),
+n AS (SELECT *, sum(CASE WHEN file_date = _first THEN 1 ELSE 0 END) OVER (PARTITION BY run, result_id, race_id) AS _n_first FROM k),
+cur AS (
+  SELECT * EXCLUDE (_r) FROM (
+    SELECT * EXCLUDE (_first, _last, _n_first),
+           unnest(range(CAST(CASE WHEN _last = _first THEN 1 ELSE _n_first END AS BIGINT))) AS _r
+    FROM n WHERE file_date = _last)
+  UNION ALL SELECT * FROM pr WHERE result_id IS NULL OR race_id IS NULL
+),
+snap AS (
+  SELECT run,
+         (SELECT max(file_date) FROM drivers WHERE file_date <= run) AS drv,
+         (SELECT max(file_date) FROM constructors WHERE file_date <= run) AS con,
+         (SELECT max(file_date) FROM races WHERE file_date <= run) AS rac
+  FROM runs
+),
+src AS (
+  SELECT c.run, ra.year AS race_year, k.name AS team_name, c.driver_id,
+         dr.name.forename || ' ' || dr.name.surname AS driver_name, c.race_id, c.position,
+         CAST(trunc(c.points) AS INTEGER) AS points, 11 - c.position AS calculated_points
+  FROM cur c JOIN snap s ON c.run = s.run
+  JOIN drivers dr ON dr.file_date = s.drv AND dr.driverId = c.driver_id
+  JOIN constructors k ON k.file_date = s.con AND k.constructorId = c.constructor_id
+  JOIN races ra ON ra.file_date = s.rac AND ra.raceId = c.race_id
+  WHERE c.position <= 10
+),
+h AS (
+  SELECT *, min(run) OVER w AS _first, max(run) OVER w AS _last,
+         max_by(struct_pack(position := position, points := points, calculated_points := calculated_points), run) OVER w AS _latest
+  FROM src WINDOW w AS (PARTITION BY driver_id, race_id)
+)
+SELECT race_year, team_name, driver_id, driver_name, race_id,
+       CASE WHEN _last > _first THEN _latest.position ELSE position END AS position,
+       CASE WHEN _last > _first THEN _latest.points ELSE points END AS points,
+       CASE WHEN _last > _first THEN _latest.calculated_points ELSE calculated_points END AS calculated_points
+FROM h WHERE run = _first
+"""
+
+_SPAN_SQL = "(SELECT min(year) FROM races) AND (SELECT max(year) FROM races)"
+
+DOMINANT_DRIVERS_SQL = f"""
+SELECT driver_name, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       avg(calculated_points) AS avg_points
+FROM ({CALCULATED_RACE_RESULTS_SQL}) WHERE race_year BETWEEN {_SPAN_SQL}
+GROUP BY driver_name HAVING count(*) >= 50 ORDER BY avg_points DESC
+"""
+
+DOMINANT_TEAMS_SQL = f"""
+SELECT team_name, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       avg(calculated_points) AS avg_points
+FROM ({CALCULATED_RACE_RESULTS_SQL}) WHERE race_year BETWEEN {_SPAN_SQL}
+GROUP BY team_name HAVING count(*) >= 50 ORDER BY avg_points DESC
+"""
+
+TOP_DOMINANT_DRIVERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_points DESC, driver_name ASC NULLS LAST) AS INTEGER) AS place, *
+FROM ({DOMINANT_DRIVERS_SQL}) ORDER BY avg_points DESC, driver_name ASC NULLS LAST LIMIT 20
+"""

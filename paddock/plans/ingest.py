@@ -219,3 +219,136 @@ def load_dataset(source, dataset: str, file_date: str, layer: tb.Layer, load_tim
         return "overwritten"
     staging = layer.staging(dataset, file_date)
     return tb.upsert(rows, path, spec.keys, spec.partition_by, staging)
+
+
+# Reference SQL (DuckDB, over the landed tables as views named by dataset) for
+# the processed tables after the last drop. Tests compare the Spark plans above
+# with these independent statements.
+
+RESULTS_PROCESSED_SQL = """
+SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id,
+       number, grid, position, positionText AS position_text, positionOrder AS position_order, points, laps,
+       time, milliseconds, fastestLap AS fastest_lap, fastestLapTime AS fastest_lap_time,
+       fastestLapSpeed AS fastest_lap_speed, file_date
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY file_date, raceId, driverId
+    ORDER BY resultId DESC NULLS LAST, constructorId DESC NULLS LAST, number DESC NULLS LAST,
+             grid DESC NULLS LAST, position DESC NULLS LAST, positionText DESC NULLS LAST,
+             positionOrder DESC NULLS LAST, points DESC NULLS LAST, laps DESC NULLS LAST, time DESC NULLS LAST,
+             milliseconds DESC NULLS LAST, fastestLap DESC NULLS LAST, rank DESC NULLS LAST,
+             fastestLapTime DESC NULLS LAST, fastestLapSpeed DESC NULLS LAST, statusId DESC NULLS LAST) AS rn
+  FROM results
+) WHERE rn = 1
+"""
+
+RESULTS_CURRENT_SQL = f"""
+WITH p AS ({RESULTS_PROCESSED_SQL}),
+k AS (
+  SELECT *, min(file_date) OVER w AS _first, max(file_date) OVER w AS _last
+  FROM p WHERE result_id IS NOT NULL AND race_id IS NOT NULL
+  WINDOW w AS (PARTITION BY result_id, race_id)
+),
+n AS (SELECT *, sum(CASE WHEN file_date = _first THEN 1 ELSE 0 END) OVER (PARTITION BY result_id, race_id) AS _n_first FROM k)
+SELECT * EXCLUDE (_r) FROM (
+  SELECT * EXCLUDE (_first, _last, _n_first),
+         unnest(range(CAST(CASE WHEN _last = _first THEN 1 ELSE _n_first END AS BIGINT))) AS _r
+  FROM n WHERE file_date = _last
+)
+UNION ALL
+SELECT * FROM p WHERE result_id IS NULL OR race_id IS NULL
+"""
+
+LAP_TIMES_CURRENT_SQL = """
+WITH p AS (
+  SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds, file_date FROM lap_times
+),
+k AS (
+  SELECT *, min(file_date) OVER w AS _first, max(file_date) OVER w AS _last
+  FROM p WHERE race_id IS NOT NULL AND driver_id IS NOT NULL AND lap IS NOT NULL
+  WINDOW w AS (PARTITION BY race_id, driver_id, lap)
+),
+n AS (SELECT *, sum(CASE WHEN file_date = _first THEN 1 ELSE 0 END) OVER (PARTITION BY race_id, driver_id, lap) AS _n_first FROM k)
+SELECT * EXCLUDE (_r) FROM (
+  SELECT * EXCLUDE (_first, _last, _n_first),
+         unnest(range(CAST(CASE WHEN _last = _first THEN 1 ELSE _n_first END AS BIGINT))) AS _r
+  FROM n WHERE file_date = _last
+)
+UNION ALL
+SELECT * FROM p WHERE race_id IS NULL OR driver_id IS NULL OR lap IS NULL
+"""
+
+PIT_STOPS_CURRENT_SQL = """
+WITH p AS (
+  SELECT raceId AS race_id, driverId AS driver_id, stop, lap, time, milliseconds, file_date FROM pit_stops
+),
+k AS (
+  SELECT *, min(file_date) OVER w AS _first, max(file_date) OVER w AS _last
+  FROM p WHERE race_id IS NOT NULL AND driver_id IS NOT NULL AND stop IS NOT NULL
+  WINDOW w AS (PARTITION BY race_id, driver_id, stop)
+),
+n AS (SELECT *, sum(CASE WHEN file_date = _first THEN 1 ELSE 0 END) OVER (PARTITION BY race_id, driver_id, stop) AS _n_first FROM k)
+SELECT * EXCLUDE (_r) FROM (
+  SELECT * EXCLUDE (_first, _last, _n_first),
+         unnest(range(CAST(CASE WHEN _last = _first THEN 1 ELSE _n_first END AS BIGINT))) AS _r
+  FROM n WHERE file_date = _last
+)
+UNION ALL
+SELECT * FROM p WHERE race_id IS NULL OR driver_id IS NULL OR stop IS NULL
+"""
+
+QUALIFYING_CURRENT_SQL = """
+WITH p AS (
+  SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id,
+         number, position, q1, q2, q3, file_date FROM qualifying
+),
+k AS (
+  SELECT *, min(file_date) OVER w AS _first, max(file_date) OVER w AS _last
+  FROM p WHERE qualify_id IS NOT NULL AND race_id IS NOT NULL
+  WINDOW w AS (PARTITION BY qualify_id, race_id)
+),
+n AS (SELECT *, sum(CASE WHEN file_date = _first THEN 1 ELSE 0 END) OVER (PARTITION BY qualify_id, race_id) AS _n_first FROM k)
+SELECT * EXCLUDE (_r) FROM (
+  SELECT * EXCLUDE (_first, _last, _n_first),
+         unnest(range(CAST(CASE WHEN _last = _first THEN 1 ELSE _n_first END AS BIGINT))) AS _r
+  FROM n WHERE file_date = _last
+)
+UNION ALL
+SELECT * FROM p WHERE qualify_id IS NULL OR race_id IS NULL
+"""
+
+RACES_LAST_SQL = """
+SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name, date, time,
+       CASE WHEN regexp_matches(time, '^[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+            THEN try_strptime(strftime(date, '%Y-%m-%d') || ' ' || time, '%Y-%m-%d %H:%M:%S') END AS race_timestamp,
+       file_date
+FROM races WHERE file_date = (SELECT max(file_date) FROM races)
+"""
+
+CIRCUITS_LAST_SQL = """
+SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country, lat AS latitude,
+       lng AS longitude, alt AS altitude, file_date
+FROM circuits WHERE file_date = (SELECT max(file_date) FROM circuits)
+"""
+
+CONSTRUCTORS_LAST_SQL = """
+SELECT constructorId AS constructor_id, constructorRef AS constructor_ref, name, nationality, file_date
+FROM constructors WHERE file_date = (SELECT max(file_date) FROM constructors)
+"""
+
+DRIVERS_LAST_SQL = """
+SELECT driverId AS driver_id, driverRef AS driver_ref, number, name.forename || ' ' || name.surname AS name,
+       nationality, file_date
+FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers)
+"""
+
+CURRENT_TABLES_SQL = f"""
+results_current AS ({RESULTS_CURRENT_SQL}),
+lap_times_current AS ({LAP_TIMES_CURRENT_SQL}),
+pit_stops_current AS ({PIT_STOPS_CURRENT_SQL}),
+qualifying_current AS ({QUALIFYING_CURRENT_SQL}),
+races_last AS ({RACES_LAST_SQL}),
+circuits_last AS ({CIRCUITS_LAST_SQL}),
+constructors_last AS ({CONSTRUCTORS_LAST_SQL}),
+drivers_last AS ({DRIVERS_LAST_SQL})
+"""
