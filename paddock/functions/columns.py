@@ -61,7 +61,8 @@ def duration_ms(text) -> Column:
 
 
 def _group(text: Column, pattern: str, index: int) -> Column:
-    return F.regexp_extract(text, pattern, index).cast("bigint")
+    # try_cast: a digit run too long for bigint gives null instead of failing.
+    return F.regexp_extract(text, pattern, index).try_cast("bigint")
 
 
 def normalized_points(position="position", places: int = 10) -> Column:

@@ -55,23 +55,41 @@ def replay_upserts(
     by_key = Window.partitionBy(*keys)
     v = F.col(version)
     staged = copies.withColumn("_first", F.min(v).over(by_key)).withColumn("_last", F.max(v).over(by_key))
-    later = v > F.col("_first")
-    staged = (
-        staged.withColumn("_n_first", F.sum(F.when(v == F.col("_first"), F.col("_copies"))).over(by_key))
-        .withColumn("_later_rows", F.sum(F.when(later, F.col("_copies"))).over(by_key))
-        .withColumn("_later_versions", F.size(F.collect_set(F.when(later, v)).over(by_key)))
-    )
+    staged = staged.withColumn("_n_first", F.sum(F.when(v == F.col("_first"), F.col("_copies"))).over(by_key))
     kept = staged.where(v == F.col("_last"))
-    ambiguous = F.coalesce(F.col("_later_rows"), F.lit(0)) > F.col("_later_versions")
+    times = F.when(F.col("_last") == F.col("_first"), F.col("_copies")).otherwise(F.col("_n_first"))
+    keyed = kept.select(*cols, F.explode(F.sequence(F.lit(1), times.cast("int"))).alias("_copy")).drop("_copy")
+    return require(keyed.unionByName(unkeyed), unambiguous(log.where(has_key), keys, version))
+
+
+def unambiguous(log: DataFrame, keys: Sequence[str], version: str = VERSION) -> DataFrame:
+    """A one-row verdict that fails if a non-first version of a key holds
+    several rows (an upsert of that version would be ambiguous).
+
+    Two narrow aggregations over (key, version) only, both combined map-side.
+    """
+    keys = list(keys)
+    per_version = log.groupBy(*keys, version).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_version.groupBy(*keys).agg(
+        F.min(version).alias("_first"),
+        F.max(F.when(F.col("_n") > 1, F.col(version))).alias("_multi"),
+    )
     message = F.concat(
         F.lit("ambiguous upsert: a later load holds several rows for key "),
         F.to_json(F.struct(*[F.col(k) for k in keys])),
+        F.lit(" in "),
+        F.col("_multi"),
     )
-    times = (
-        F.when(ambiguous, F.raise_error(message))
-        .when(F.col("_last") == F.col("_first"), F.col("_copies"))
-        .otherwise(F.col("_n_first"))
-    )
-    keyed = kept.select(*cols, F.explode(F.sequence(F.lit(1), times.cast("int"))).alias("_copy")).drop("_copy")
-    return keyed.unionByName(unkeyed)
+    failure = F.when(F.col("_multi") > F.col("_first"), F.raise_error(message))
+    return per_key.agg(F.coalesce(F.max(failure).cast("int"), F.lit(1)).alias("_ok"))
 
+
+def require(result: DataFrame, verdict: DataFrame) -> DataFrame:
+    """``result``, evaluated only together with its one-row ``verdict``.
+
+    The verdict is joined in on its value, so no filter or projection of the
+    result can skip it: a query over a state that is undefined always fails,
+    not only when it touches the offending rows. The verdict side is one row
+    and is broadcast.
+    """
+    return result.withColumn("_ok", F.lit(1)).join(F.broadcast(verdict), "_ok").drop("_ok")

@@ -218,7 +218,7 @@ def driver_stints(lap_times: DataFrame, pit_stops_log: DataFrame) -> DataFrame:
     )
     # A lap's stint is 1 + the number of pit laps before it (only the last
     # stint can be empty, so this matches the numbering of non-empty stints).
-    marks = laps.select(*CAR, "lap", "milliseconds", F.lit(0).alias("_pit")).unionByName(
+    marks = laps.where(F.col("lap") >= 1).select(*CAR, "lap", "milliseconds", F.lit(0).alias("_pit")).unionByName(
         pits.select(*CAR, F.col("end_lap").alias("lap"), F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("_pit"))
     )
     before = Window.partitionBy(*CAR).orderBy("lap", "_pit").rowsBetween(Window.unboundedPreceding, -1)

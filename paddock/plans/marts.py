@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import columns as fn
+from paddock.operators import replay
 
 RACE_RESULTS_COLUMNS = (
     "race_id",
@@ -162,21 +163,10 @@ def calculated_history(runs: DataFrame, run_time: Column) -> DataFrame:
     copies = runs.groupBy(*runs.columns).agg(F.count(F.lit(1)).alias("_copies"))
     by_key = Window.partitionBy(*keys)
     staged = copies.withColumn("_first", F.min(run).over(by_key)).withColumn("_last", F.max(run).over(by_key))
-    later = run > F.col("_first")
     latest = F.struct(*[F.col(c) for c in CALCULATED_UPDATED])
-    staged = (
-        staged.withColumn("_later_rows", F.sum(F.when(later, F.col("_copies"))).over(by_key))
-        .withColumn("_later_runs", F.size(F.collect_set(F.when(later, run)).over(by_key)))
-        .withColumn("_latest", F.max_by(latest, run).over(by_key))
-    )
+    staged = staged.withColumn("_latest", F.max_by(latest, run).over(by_key))
     first_rows = staged.where(run == F.col("_first"))
-    ambiguous = F.coalesce(F.col("_later_rows"), F.lit(0)) > F.col("_later_runs")
-    message = F.concat(
-        F.lit("ambiguous upsert: a later run holds several rows for key "),
-        F.to_json(F.struct(*[F.col(k) for k in keys])),
-    )
     changed = F.col("_last") > F.col("_first")
-    times = F.when(ambiguous, F.raise_error(message)).otherwise(F.col("_copies"))
     out = first_rows.select(
         "race_year",
         "team_name",
@@ -186,6 +176,6 @@ def calculated_history(runs: DataFrame, run_time: Column) -> DataFrame:
         *[F.when(changed, F.col(f"_latest.{c}")).otherwise(F.col(c)).alias(c) for c in CALCULATED_UPDATED],
         run_time(F.col("_first")).alias("created_date"),
         F.when(changed, run_time(F.col("_last"))).cast("timestamp").alias("updated_date"),
-        F.explode(F.sequence(F.lit(1), times.cast("int"))).alias("_copy"),
+        F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
     )
-    return out.drop("_copy")
+    return replay.require(out.drop("_copy"), replay.unambiguous(runs, keys, "_run"))
