@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.jobs import core
-from paddock.plans import ingest, laps, marts, quality, seasons
+from paddock.plans import circuits, ingest, laps, marts, quality, seasons
 from paddock.sources.landing import LandingTables
 from paddock.sources.schemas import DATASETS
 
@@ -220,6 +220,22 @@ def qualifying_best_times(spark: SparkSession, root: str) -> DataFrame:
     return laps.qualifying_best_times(Current(spark, root).qualifying)
 
 
+def approx_lap_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and 90th percentile lap time per circuit."""
+    c = Current(spark, root)
+    return laps.approx_lap_time_quantiles(c.lap_times, c.races)
+
+
+def stratified_lap_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible sample of about ``fraction`` of every race's laps."""
+    return laps.stratified_lap_sample(Current(spark, root).lap_times, fraction, seed)
+
+
+def circuit_nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Each circuit's nearest other circuit by great-circle distance."""
+    return circuits.nearest_circuits(Current(spark, root).circuits)
+
+
 # --- quality and audit -------------------------------------------------------------
 
 

@@ -251,3 +251,38 @@ def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
         q["q3"].alias("q3_ms"),
         F.least(q["q1"], q["q2"], q["q3"]).alias("best_ms"),
     )
+
+
+def approx_lap_time_quantiles(lap_times: DataFrame, races: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Median and 90th percentile lap time per circuit, from mergeable sketches.
+
+    ``accuracy`` bounds the rank error to 1/accuracy of the circuit's laps.
+    """
+    timed = (
+        distinct_laps(lap_times)
+        .where(F.col("milliseconds").isNotNull())
+        .join(races.select("race_id", "circuit_id"), "race_id")
+    )
+    q = F.percentile_approx("milliseconds", [0.5, 0.9], accuracy)
+    return (
+        timed.groupBy("circuit_id")
+        .agg(F.count(F.lit(1)).alias("laps"), q.alias("_q"))
+        .select("circuit_id", "laps", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p90_ms"))
+    )
+
+
+def stratified_lap_sample(
+    lap_times: DataFrame, fraction: float = 0.01, seed: int = 42, accuracy: int = 10000
+) -> DataFrame:
+    """About ``fraction`` of every race's laps, at least one row per race.
+
+    Each row gets a uniform key from a seeded hash of its values; a race keeps
+    the rows whose key is at most its ``fraction`` quantile. The quantile comes
+    from a mergeable sketch, so no race is sorted in one task, and the same
+    seed and input give the same rows.
+    """
+    laps = distinct_laps(lap_times)
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in laps.columns]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double")
+    keyed = laps.withColumn("_u", key / F.lit(float(2**63)))
+    cut = keyed.groupBy("race_id").agg(F.percentile_approx("_u", fraction, accuracy).alias("_cut"))
+    return keyed.join(cut, "race_id").where(F.col("_u") <= F.col("_cut")).select(*laps.columns)
