@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.jobs import core
-from paddock.plans import circuits, ingest, laps, marts, quality, seasons
+from paddock.plans import circuits, graphs, ingest, laps, marts, quality, seasons
 from paddock.sources.landing import LandingTables
 from paddock.sources.schemas import DATASETS
 
@@ -236,6 +236,17 @@ def circuit_nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return circuits.nearest_circuits(Current(spark, root).circuits)
 
 
+def teammate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of drivers linked by sharing a team in a season."""
+    c = Current(spark, root)
+    return graphs.teammate_components(c.results, c.races)
+
+
+def driver_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of drivers over who finished ahead of whom."""
+    return graphs.driver_pagerank(Current(spark, root).results)
+
+
 # --- quality and audit -------------------------------------------------------------
 
 
