@@ -132,6 +132,31 @@ def backfill_all_drops(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.backfill(spark, source, wh)
 
 
+def refresh_touched_seasons(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
+    """Load drop ``file_date`` (default: the last) over the earlier drops and
+    rebuild the marts only for the seasons it touched; rows per touched season
+    in both standings afterwards."""
+    source = landing(spark, root)
+    dates = all_drop_dates(source, DATASETS)
+    file_date = file_date or dates[-1]
+    wh = _warehouse(spark, "refresh_touched_seasons")
+    for d in [d for d in dates if d < file_date]:
+        pipeline.load_drop(spark, source, wh, d)
+    pipeline.load_drop(spark, source, wh, file_date)
+    earlier = [d for d in dates if d < file_date]
+    named, _ = pipeline.touched_seasons(spark, source, wh, file_date, earlier[-1] if earlier else None)
+    years = spark.createDataFrame([(y,) for y in named], "race_year INT")
+    counts = []
+    for table, column in (("driver_standings", "driver_rows"), ("constructor_standings", "constructor_rows")):
+        counts.append(wh.read(spark, table).groupBy("race_year").agg(F.count(F.lit(1)).alias(column)))
+    out = years.join(counts[0], "race_year", "left").join(counts[1], "race_year", "left")
+    return out.select(
+        "race_year",
+        F.coalesce(F.col("driver_rows"), F.lit(0)).cast("bigint").alias("driver_rows"),
+        F.coalesce(F.col("constructor_rows"), F.lit(0)).cast("bigint").alias("constructor_rows"),
+    )
+
+
 # --- current state, derived from the landed drops ----------------------------
 
 

@@ -126,6 +126,80 @@ def refresh_marts(spark: SparkSession, warehouse: Warehouse, file_date: str, now
         )
 
 
+def changed_ids(source, dataset: str, file_date: str, previous: str | None, key: str) -> DataFrame:
+    """Ids of ``dataset`` whose processed row differs between two drops."""
+    now = ingest.processed_rows(source.drop(dataset, file_date), dataset).drop("file_date")
+    if previous is None:
+        return now.select(key).distinct()
+    before = ingest.processed_rows(source.drop(dataset, previous), dataset).drop("file_date")
+    return now.exceptAll(before).unionByName(before.exceptAll(now)).select(key).distinct()
+
+
+def touched_seasons(spark: SparkSession, source, warehouse: Warehouse, file_date: str, previous: str | None) -> tuple[list, list]:
+    """Seasons whose race report or standings can change with drop ``file_date``.
+
+    Returns (named, all): ``named`` are the seasons of races named by the
+    drop's results; ``all`` adds seasons reached through a dimension row that
+    changed since the previous drop, so refreshing them equals a full rebuild.
+    """
+    results = warehouse.read(spark, "results")
+    races = warehouse.read(spark, "races").select("race_id", "race_year", "circuit_id")
+    named = results.where(F.col("file_date") == file_date).select("race_id").distinct().join(races, "race_id")
+    seasons = named.select("race_year")
+    if previous is not None:
+        before = ingest.processed_rows(source.drop("races", previous), "races").select("race_id", "race_year")
+        race_changed = changed_ids(source, "races", file_date, previous, "race_id")
+        seasons = seasons.unionByName(races.join(race_changed, "race_id").select("race_year"))
+        seasons = seasons.unionByName(before.join(race_changed, "race_id").select("race_year"))
+        circuit_changed = changed_ids(source, "circuits", file_date, previous, "circuit_id")
+        seasons = seasons.unionByName(races.join(circuit_changed, "circuit_id").select("race_year"))
+        for dim, key in (("drivers", "driver_id"), ("constructors", "constructor_id")):
+            ids = changed_ids(source, dim, file_date, previous, key)
+            hit = results.join(ids, key, "left_semi").select("race_id").distinct().join(races, "race_id")
+            seasons = seasons.unionByName(hit.select("race_year"))
+    named_years = sorted(r[0] for r in named.select("race_year").distinct().collect() if r[0] is not None)
+    all_years = sorted({r[0] for r in seasons.distinct().collect() if r[0] is not None} | set(named_years))
+    return named_years, all_years
+
+
+def refresh_seasons(spark: SparkSession, warehouse: Warehouse, years: list, file_date: str, now: Column) -> None:
+    """Rebuild the race report and both standings for ``years`` only.
+
+    Only partitions of those seasons' races and of those seasons are
+    rewritten; whole seasons are re-ranked.
+    """
+    pres = warehouse.presentation
+    if not years:
+        return
+    in_years = F.col("race_year").isin(years)
+
+    def read(table: str) -> DataFrame:
+        return warehouse.read(spark, table)
+
+    races = read("races").where(in_years)
+    report = marts.race_results(read("results"), races, read("circuits"), read("drivers"), read("constructors"), now)
+    _step(
+        spark,
+        pres,
+        "race_results",
+        file_date,
+        lambda: tb.refresh_partitions(report, pres.path("race_results"), "race_id", pres.staging("race_results", file_date)),
+    )
+    for table, build in (
+        ("driver_standings", marts.driver_standings),
+        ("constructor_standings", marts.constructor_standings),
+    ):
+        _step(
+            spark,
+            pres,
+            table,
+            file_date,
+            lambda table=table, build=build: tb.refresh_partitions(
+                build(read("race_results").where(in_years)), pres.path(table), "race_year", pres.staging(table, file_date)
+            ),
+        )
+
+
 def merge_calculated(spark: SparkSession, warehouse: Warehouse, file_date: str, now: Column) -> None:
     pres = warehouse.presentation
     path = pres.path("calculated_race_results")
@@ -183,7 +257,12 @@ def load_drop(
         if warehouse.has(spark, table):
             tb.register(spark, proc, table, partitioned=table in ingest.FACTS)
     if all(warehouse.has(spark, t) for t in ("results", "races", "circuits", "drivers", "constructors")):
-        refresh_marts(spark, warehouse, file_date, now)
+        earlier = [d for d in all_drop_dates(source, DATASETS) if d < file_date]
+        if earlier and warehouse.has(spark, "race_results"):
+            _, years = touched_seasons(spark, source, warehouse, file_date, earlier[-1])
+            refresh_seasons(spark, warehouse, years, file_date, now)
+        else:
+            refresh_marts(spark, warehouse, file_date, now)
         merge_calculated(spark, warehouse, file_date, now)
         for table in PRESENTATION_TABLES:
             tb.register(spark, warehouse.presentation, table, partitioned=table in MART_PARTITIONS)
