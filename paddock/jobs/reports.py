@@ -80,6 +80,12 @@ def driver_form_rolling(spark: SparkSession, root: str) -> DataFrame:
     return seasons.driver_form_rolling(c.results, c.races)
 
 
+def championship_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Running points and championship place of each driver after every race."""
+    c = Current(spark, root)
+    return seasons.championship_progression(c.results, c.races)
+
+
 def grid_to_finish_gain(spark: SparkSession, root: str) -> DataFrame:
     """Places gained or lost from grid to finish per driver and season."""
     c = Current(spark, root)
@@ -517,6 +523,30 @@ SELECT race_year, count(*) AS pairs,
 FROM pairs GROUP BY race_year
 """
 
+CHAMPIONSHIP_PROGRESSION_SQL = f"""
+WITH {_C},
+rp AS (
+  SELECT ra.race_year, r.race_id, ra.date AS race_date, r.driver_id, sum(coalesce(CAST(r.points AS DOUBLE), 0)) AS race_points
+  FROM results_current r JOIN races_last ra ON r.race_id = ra.race_id
+  WHERE r.driver_id IS NOT NULL GROUP BY ra.race_year, r.race_id, ra.date, r.driver_id
+),
+k AS (
+  SELECT race_year, race_id, row_number() OVER (PARTITION BY race_year ORDER BY race_date, race_id) AS k
+  FROM (SELECT DISTINCT race_year, race_id, race_date FROM rp)
+),
+cum AS (
+  SELECT rp.*, k.k, sum(race_points) OVER (PARTITION BY rp.race_year, rp.driver_id ORDER BY k.k) AS cumulative_points
+  FROM rp JOIN k ON rp.race_year IS NOT DISTINCT FROM k.race_year AND rp.race_id = k.race_id
+)
+SELECT q.race_year, q.race_id, q.race_date, q.driver_id, q.race_points, q.cumulative_points,
+       CAST(1 + (
+         SELECT count(*) FROM (
+           SELECT e.driver_id, arg_max(e.cumulative_points, e.k) AS c FROM cum e
+           WHERE e.race_year IS NOT DISTINCT FROM q.race_year AND e.k <= q.k GROUP BY e.driver_id
+         ) WHERE c > q.cumulative_points) AS INTEGER) AS place
+FROM cum q
+"""
+
 _LAPS = "(SELECT DISTINCT * FROM lap_times_current)"
 
 _SINGLE_ROW_CARS = f"""

@@ -12,6 +12,7 @@ CASES = [
     ("season_calendar", reports.SEASON_CALENDAR_SQL),
     ("driver_form_rolling", reports.DRIVER_FORM_ROLLING_SQL),
     ("grid_to_finish_gain", reports.GRID_TO_FINISH_GAIN_SQL),
+    ("championship_progression", reports.CHAMPIONSHIP_PROGRESSION_SQL),
     ("first_win_ages", reports.FIRST_WIN_AGES_SQL),
     ("constructor_reliability", reports.CONSTRUCTOR_RELIABILITY_SQL),
     ("constructor_season_summary", reports.CONSTRUCTOR_SEASON_SUMMARY_SQL),
