@@ -277,65 +277,66 @@ PROGRESSION_SCHEMA = (
 )
 
 
-def _season_places(season):
-    """Running totals and championship places for one season (pandas).
-
-    Races are taken in order; a Fenwick tree over the season's distinct
-    totals counts, at each race, the drivers whose latest total is higher.
-    """
-    import numpy as np
-
-    season = season.sort_values(["race_date", "race_id", "driver_id"], kind="stable").reset_index(drop=True)
-    season["cumulative_points"] = season.groupby("driver_id", sort=False)["race_points"].cumsum()
-    values = np.unique(season["cumulative_points"].to_numpy())
-    tree = np.zeros(len(values) + 1, dtype=np.int64)
-
-    def add(i, delta):
-        i += 1
-        while i < len(tree):
-            tree[i] += delta
-            i += i & -i
-
-    def at_most(i):
-        i += 1
-        total = 0
-        while i > 0:
-            total += tree[i]
-            i -= i & -i
-        return total
-
-    slot = np.searchsorted(values, season["cumulative_points"].to_numpy())
-    latest: dict = {}
-    alive = 0
-    places = np.zeros(len(season), dtype=np.int64)
-    race_ids = season["race_id"].to_numpy()
-    drivers = season["driver_id"].to_numpy()
-    start = 0
-    while start < len(season):
-        end = start
-        while end < len(season) and race_ids[end] == race_ids[start]:
-            end += 1
-        for row in range(start, end):
-            previous = latest.get(drivers[row])
-            if previous is None:
-                alive += 1
-            else:
-                add(previous, -1)
-            add(slot[row], 1)
-            latest[drivers[row]] = slot[row]
-        for row in range(start, end):
-            places[row] = 1 + alive - at_most(slot[row])
-        start = end
-    season["place"] = places.astype("int32")
-    return season[["race_year", "race_id", "race_date", "driver_id", "race_points", "cumulative_points", "place"]]
-
-
 def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's running points and championship place after every race.
 
     Points per race and driver are summed in Spark first (combined map-side);
-    each season is then ranked race by race in one pass.
+    each season is then ranked race by race in one pass. The ranking function
+    is a closure so Spark ships it to the workers by value.
     """
+
+    def _season_places(season):
+        """Running totals and championship places for one season (pandas).
+
+        Races are taken in order; a Fenwick tree over the season's distinct
+        totals counts, at each race, the drivers whose latest total is higher.
+        """
+        import numpy as np
+
+        season = season.sort_values(["race_date", "race_id", "driver_id"], kind="stable").reset_index(drop=True)
+        season["cumulative_points"] = season.groupby("driver_id", sort=False)["race_points"].cumsum()
+        values = np.unique(season["cumulative_points"].to_numpy())
+        tree = np.zeros(len(values) + 1, dtype=np.int64)
+
+        def add(i, delta):
+            i += 1
+            while i < len(tree):
+                tree[i] += delta
+                i += i & -i
+
+        def at_most(i):
+            i += 1
+            total = 0
+            while i > 0:
+                total += tree[i]
+                i -= i & -i
+            return total
+
+        slot = np.searchsorted(values, season["cumulative_points"].to_numpy())
+        latest: dict = {}
+        alive = 0
+        places = np.zeros(len(season), dtype=np.int64)
+        race_ids = season["race_id"].to_numpy()
+        drivers = season["driver_id"].to_numpy()
+        start = 0
+        while start < len(season):
+            end = start
+            while end < len(season) and race_ids[end] == race_ids[start]:
+                end += 1
+            for row in range(start, end):
+                previous = latest.get(drivers[row])
+                if previous is None:
+                    alive += 1
+                else:
+                    add(previous, -1)
+                add(slot[row], 1)
+                latest[drivers[row]] = slot[row]
+            for row in range(start, end):
+                places[row] = 1 + alive - at_most(slot[row])
+            start = end
+        season["place"] = places.astype("int32")
+        return season[["race_year", "race_id", "race_date", "driver_id", "race_points", "cumulative_points", "place"]]
+
     per_race = (
         with_season(results.where(F.col("driver_id").isNotNull()), races)
         .groupBy("race_year", "race_id", "race_date", "driver_id")
