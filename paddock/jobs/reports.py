@@ -25,8 +25,8 @@ class Current:
         self.source = LandingTables(spark, root)
         self.upto = upto
 
-    def _table(self, name: str) -> DataFrame:
-        return ingest.current_table(self.source, name, self.upto)
+    def _table(self, name: str, distinct: bool = False) -> DataFrame:
+        return ingest.current_table(self.source, name, self.upto, distinct)
 
     @cached_property
     def results(self) -> DataFrame:
@@ -44,6 +44,19 @@ class Current:
     def qualifying(self) -> DataFrame:
         return self._table("qualifying")
 
+    @cached_property
+    def distinct_lap_times(self) -> DataFrame:
+        """Current lap times, exact repeated rows once."""
+        return self._table("lap_times", distinct=True)
+
+    @cached_property
+    def distinct_pit_stops(self) -> DataFrame:
+        return self._table("pit_stops", distinct=True)
+
+    @cached_property
+    def distinct_qualifying(self) -> DataFrame:
+        return self._table("qualifying", distinct=True)
+
     @cached_property
     def races(self) -> DataFrame:
         return self._table("races")
@@ -143,13 +156,13 @@ def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
 def pole_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Poles per driver and season and how many became wins."""
     c = Current(spark, root)
-    return seasons.pole_conversion(c.qualifying, c.results, c.races)
+    return seasons.pole_conversion(c.distinct_qualifying, c.results, c.races)
 
 
 def qualifying_race_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Per season, correlation of qualifying position with finishing position."""
     c = Current(spark, root)
-    return seasons.qualifying_race_correlation(c.qualifying, c.results, c.races)
+    return seasons.qualifying_race_correlation(c.distinct_qualifying, c.results, c.races)
 
 
 def approx_drivers_per_season(spark: SparkSession, root: str) -> DataFrame:
@@ -163,51 +176,51 @@ def approx_drivers_per_season(spark: SparkSession, root: str) -> DataFrame:
 
 def race_fastest_laps(spark: SparkSession, root: str) -> DataFrame:
     """The fastest lap of every race, every car that set it."""
-    return laps.race_fastest_laps(Current(spark, root).lap_times)
+    return laps.race_fastest_laps(Current(spark, root).distinct_lap_times)
 
 
 def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
     """The all-time lap record of every circuit and who set it."""
     c = Current(spark, root)
-    return laps.circuit_lap_records(c.lap_times, c.races)
+    return laps.circuit_lap_records(c.distinct_lap_times, c.races)
 
 
 def laps_led(spark: SparkSession, root: str) -> DataFrame:
     """Laps each driver led in each race."""
-    return laps.laps_led(Current(spark, root).lap_times)
+    return laps.laps_led(Current(spark, root).distinct_lap_times)
 
 
 def position_changes(spark: SparkSession, root: str) -> DataFrame:
     """Places gained and lost lap by lap for every car in every race."""
-    return laps.position_changes(Current(spark, root).lap_times)
+    return laps.position_changes(Current(spark, root).distinct_lap_times)
 
 
 def gap_to_leader(spark: SparkSession, root: str) -> DataFrame:
     """Elapsed time and gap to the leader at the end of every lap."""
-    return laps.gap_to_leader(Current(spark, root).lap_times)
+    return laps.gap_to_leader(Current(spark, root).distinct_lap_times)
 
 
 def lap_time_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Spread of each car's racing laps (no opening lap, no pit-stop laps)."""
     c = Current(spark, root)
-    return laps.lap_time_consistency(c.lap_times, c.source.log("pit_stops"))
+    return laps.lap_time_consistency(c.distinct_lap_times, c.source.log("pit_stops"))
 
 
 def race_time_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Official race time against the sum of the car's timed laps."""
     c = Current(spark, root)
-    return laps.race_time_reconciliation(c.results, c.lap_times)
+    return laps.race_time_reconciliation(c.results, c.distinct_lap_times)
 
 
 def lap_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Results whose lap count disagrees with the laps timed."""
     c = Current(spark, root)
-    return laps.lap_count_reconciliation(c.results, c.lap_times)
+    return laps.lap_count_reconciliation(c.results, c.distinct_lap_times)
 
 
 def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
     """Stops per car and race with total, fastest and slowest time."""
-    return laps.pit_stop_summary(Current(spark, root).pit_stops)
+    return laps.pit_stop_summary(Current(spark, root).distinct_pit_stops)
 
 
 def pit_duration_check(spark: SparkSession, root: str) -> DataFrame:
@@ -218,23 +231,23 @@ def pit_duration_check(spark: SparkSession, root: str) -> DataFrame:
 def driver_stints(spark: SparkSession, root: str) -> DataFrame:
     """Each car's race split into stints between pit stops."""
     c = Current(spark, root)
-    return laps.driver_stints(c.lap_times, c.source.log("pit_stops"))
+    return laps.driver_stints(c.distinct_lap_times, c.source.log("pit_stops"))
 
 
 def qualifying_best_times(spark: SparkSession, root: str) -> DataFrame:
     """Qualifying session times in milliseconds and each car's best."""
-    return laps.qualifying_best_times(Current(spark, root).qualifying)
+    return laps.qualifying_best_times(Current(spark, root).distinct_qualifying)
 
 
 def approx_lap_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median and 90th percentile lap time per circuit."""
     c = Current(spark, root)
-    return laps.approx_lap_time_quantiles(c.lap_times, c.races)
+    return laps.approx_lap_time_quantiles(c.distinct_lap_times, c.races)
 
 
 def stratified_lap_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of about ``fraction`` of every race's laps."""
-    return laps.stratified_lap_sample(Current(spark, root).lap_times, fraction, seed)
+    return laps.stratified_lap_sample(Current(spark, root).distinct_lap_times, fraction, seed)
 
 
 def circuit_nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:

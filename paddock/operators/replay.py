@@ -35,11 +35,14 @@ def replay_upserts(
     keys: Sequence[str],
     version: str = VERSION,
     upto: str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Rows of the table after upserting each version of ``log`` in order.
 
     ``log`` holds the source rows of every load, tagged by ``version``; rows of
     one version are what that load upserted. Versions up to ``upto`` count.
+    With ``distinct`` each distinct row is returned once, which saves the
+    replication and a later de-duplication for reports that count repeats once.
     """
     keys = list(keys)
     if upto is not None:
@@ -57,9 +60,13 @@ def replay_upserts(
     staged = copies.withColumn("_first", F.min(v).over(by_key)).withColumn("_last", F.max(v).over(by_key))
     staged = staged.withColumn("_n_first", F.sum(F.when(v == F.col("_first"), F.col("_copies"))).over(by_key))
     kept = staged.where(v == F.col("_last"))
+    verdict = unambiguous(log.where(has_key), keys, version)
+    if distinct:
+        # Keyed rows left the copy count distinct already; keys null or not never coincide.
+        return require(kept.select(*cols).unionByName(unkeyed.distinct()), verdict)
     times = F.when(F.col("_last") == F.col("_first"), F.col("_copies")).otherwise(F.col("_n_first"))
     keyed = kept.select(*cols, F.explode(F.sequence(F.lit(1), times.cast("int"))).alias("_copy")).drop("_copy")
-    return require(keyed.unionByName(unkeyed), unambiguous(log.where(has_key), keys, version))
+    return require(keyed.unionByName(unkeyed), verdict)
 
 
 def unambiguous(log: DataFrame, keys: Sequence[str], version: str = VERSION) -> DataFrame:

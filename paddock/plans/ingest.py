@@ -186,11 +186,12 @@ def with_audit(df: DataFrame, load_time: Column) -> DataFrame:
     return df.withColumn("ingestion_date", load_time)
 
 
-def current_table(source, dataset: str, upto: str | None = None) -> DataFrame:
+def current_table(source, dataset: str, upto: str | None = None, distinct: bool = False) -> DataFrame:
     """A processed table as it stands after drop ``upto`` (default: the last).
 
     Dimensions: the rows of that drop. Facts: every drop up to it upserted in
-    date order, derived in one distributed pass (no ingestion_date column).
+    date order, derived in one distributed pass (no ingestion_date column);
+    with ``distinct``, exact repeated rows once.
     """
     spec = SPECS[dataset]
     if not spec.is_fact:
@@ -200,7 +201,7 @@ def current_table(source, dataset: str, upto: str | None = None) -> DataFrame:
             return processed_rows(source.log(dataset).limit(0), dataset)
         return processed_rows(source.drop(dataset, dates[-1]), dataset)
     log = processed_rows(source.log(dataset), dataset)
-    return replay.replay_upserts(log, spec.keys, upto=upto)
+    return replay.replay_upserts(log, spec.keys, upto=upto, distinct=distinct)
 
 
 def load_dataset(source, dataset: str, file_date: str, layer: tb.Layer, load_time: Column) -> str:

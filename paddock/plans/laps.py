@@ -1,7 +1,8 @@
 """Reports over lap timing, pit stops and qualifying.
 
-Inputs are processed tables as the loads leave them (see ``ingest``). Lap and
-pit stop reports count exact repeated rows once. Where a report needs the
+Inputs are processed tables as the loads leave them (see ``ingest``). Lap,
+pit stop and qualifying reports count exact repeated rows once: they take the
+distinct current rows (``ingest.current_table(..., distinct=True)``). Where a report needs the
 extreme of a group (fastest lap, lap record), it aggregates first and joins the
 small aggregate back: the aggregate combines map-side, and the join lets
 adaptive execution split a race or circuit holding a large share of the laps.
@@ -13,16 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import columns as fn
-from paddock.operators.dedup import distinct_rows
 
 CAR = ["race_id", "driver_id"]
 
 
-def distinct_laps(lap_times: DataFrame) -> DataFrame:
-    """Current laps with exact repeats counted once (load time ignored)."""
-    return distinct_rows(lap_times, exclude=("ingestion_date",))
-
-
 def single_row_cars(laps: DataFrame) -> DataFrame:
     """Drop cars holding two distinct rows for one lap (shared guest entries)."""
     doubled = (
@@ -37,7 +32,7 @@ def single_row_cars(laps: DataFrame) -> DataFrame:
 
 def race_fastest_laps(lap_times: DataFrame) -> DataFrame:
     """Every lap equal to its race's fastest timed lap."""
-    laps = distinct_laps(lap_times).where(F.col("milliseconds").isNotNull())
+    laps = lap_times.where(F.col("milliseconds").isNotNull())
     best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
     return laps.join(best, ["race_id", "milliseconds"]).select("race_id", "driver_id", "lap", "milliseconds")
 
@@ -45,7 +40,7 @@ def race_fastest_laps(lap_times: DataFrame) -> DataFrame:
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Every lap equal to its circuit's all-time fastest lap, with who set it."""
     laps = (
-        distinct_laps(lap_times)
+        lap_times
         .where(F.col("milliseconds").isNotNull())
         .join(races.select("race_id", "circuit_id", "race_year"), "race_id")
     )
@@ -57,7 +52,7 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
 
 def laps_led(lap_times: DataFrame) -> DataFrame:
     """Laps each driver ran in first place, per race."""
-    lead = distinct_laps(lap_times).where(F.col("position") == 1)
+    lead = lap_times.where(F.col("position") == 1)
     return lead.groupBy(*CAR).agg(
         F.count_distinct("lap").alias("laps_led"),
         F.min("lap").alias("first_lap_led"),
@@ -67,7 +62,7 @@ def laps_led(lap_times: DataFrame) -> DataFrame:
 
 def position_changes(lap_times: DataFrame) -> DataFrame:
     """Places gained and lost from lap to lap, with start and end position."""
-    laps = single_row_cars(distinct_laps(lap_times))
+    laps = single_row_cars(lap_times)
     by_lap = Window.partitionBy(*CAR).orderBy("lap")
     prev = laps.withColumn("_prev_lap", F.lag("lap").over(by_lap)).withColumn(
         "_prev_pos", F.lag("position").over(by_lap)
@@ -87,7 +82,7 @@ def gap_to_leader(lap_times: DataFrame) -> DataFrame:
 
     Elapsed time at lap n is defined only when laps 1..n all exist with a time.
     """
-    laps = single_row_cars(distinct_laps(lap_times)).where(F.col("lap") >= 1)
+    laps = single_row_cars(lap_times).where(F.col("lap") >= 1)
     running = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     timed = (
         laps.withColumn("elapsed_ms", F.sum(F.col("milliseconds").cast("bigint")).over(running))
@@ -115,7 +110,7 @@ def pit_laps(pit_stops_log: DataFrame) -> DataFrame:
 def lap_time_consistency(lap_times: DataFrame, pit_stops_log: DataFrame) -> DataFrame:
     """Spread of each car's racing laps: no opening lap, no pit-stop laps."""
     racing = (
-        distinct_laps(lap_times)
+        lap_times
         .where((F.col("lap") > 1) & F.col("milliseconds").isNotNull())
         .join(pit_laps(pit_stops_log), ["race_id", "driver_id", "lap"], "left_anti")
     )
@@ -131,7 +126,7 @@ def lap_time_consistency(lap_times: DataFrame, pit_stops_log: DataFrame) -> Data
 
 def race_time_reconciliation(results: DataFrame, lap_times: DataFrame) -> DataFrame:
     """Official race time against the sum of the car's timed laps."""
-    laps = single_row_cars(distinct_laps(lap_times))
+    laps = single_row_cars(lap_times)
     sums = laps.groupBy(*CAR).agg(
         F.sum(F.col("milliseconds").cast("bigint")).alias("lap_sum_ms"),
         F.count(F.lit(1)).alias("timed_laps"),
@@ -167,8 +162,7 @@ def lap_count_reconciliation(results: DataFrame, lap_times: DataFrame) -> DataFr
 
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     """Stops per car and race with total, fastest and slowest stationary time."""
-    stops = distinct_rows(pit_stops, exclude=("ingestion_date",))
-    return stops.groupBy(*CAR).agg(
+    return pit_stops.groupBy(*CAR).agg(
         F.count(F.lit(1)).alias("stops"),
         F.sum(F.col("milliseconds").cast("bigint")).alias("total_ms"),
         F.min("milliseconds").alias("fastest_ms"),
@@ -199,7 +193,7 @@ def pit_duration_check(pit_stops_log: DataFrame) -> DataFrame:
 
 def driver_stints(lap_times: DataFrame, pit_stops_log: DataFrame) -> DataFrame:
     """Stints between pit stops: laps 1..p1, p1+1..p2, ..., pk+1..last lap."""
-    laps = single_row_cars(distinct_laps(lap_times))
+    laps = single_row_cars(lap_times)
     last = laps.groupBy(*CAR).agg(F.max("lap").alias("_last"))
     pits = (
         pit_laps(pit_stops_log)
@@ -240,9 +234,8 @@ def driver_stints(lap_times: DataFrame, pit_stops_log: DataFrame) -> DataFrame:
 
 def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
     """Session times in milliseconds and each car's best of the three."""
-    rows = distinct_rows(qualifying, exclude=("ingestion_date",))
     q = {s: fn.lap_time_ms(s) for s in ("q1", "q2", "q3")}
-    return rows.select(
+    return qualifying.select(
         "qualify_id",
         "race_id",
         "driver_id",
@@ -259,7 +252,7 @@ def approx_lap_time_quantiles(lap_times: DataFrame, races: DataFrame, accuracy:
     ``accuracy`` bounds the rank error to 1/accuracy of the circuit's laps.
     """
     timed = (
-        distinct_laps(lap_times)
+        lap_times
         .where(F.col("milliseconds").isNotNull())
         .join(races.select("race_id", "circuit_id"), "race_id")
     )
@@ -281,7 +274,7 @@ def stratified_lap_sample(
     from a mergeable sketch, so no race is sorted in one task, and the same
     seed and input give the same rows.
     """
-    laps = distinct_laps(lap_times)
+    laps = lap_times
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in laps.columns]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double")
     keyed = laps.withColumn("_u", key / F.lit(float(2**63)))
     cut = keyed.groupBy("race_id").agg(F.percentile_approx("_u", fraction, accuracy).alias("_cut"))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import columns as fn
-from paddock.operators.dedup import distinct_rows
 
 
 def with_season(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -243,12 +242,10 @@ def pole_conversion(qualifying: DataFrame, results: DataFrame, races: DataFrame)
 
 
 def qualifying_race_correlation(qualifying: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
-    """Pearson correlation of grid-setting position with finishing position."""
-    q = (
-        distinct_rows(qualifying, exclude=("ingestion_date",))
-        .where(F.col("position").isNotNull())
-        .select("race_id", "driver_id", F.col("position").alias("qpos"))
-    )
+    """Pearson correlation of grid-setting position with finishing position.
+
+    ``qualifying`` holds the distinct current rows (repeats count once)."""
+    q = qualifying.where(F.col("position").isNotNull()).select("race_id", "driver_id", F.col("position").alias("qpos"))
     r = results.where(F.col("position").isNotNull()).select("race_id", "driver_id", F.col("position").alias("fpos"))
     pairs = q.join(r, ["race_id", "driver_id"]).join(races.select("race_id", "race_year"), "race_id")
     x, y = F.col("qpos").cast("double"), F.col("fpos").cast("double")
