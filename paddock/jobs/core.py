@@ -86,7 +86,6 @@ def _ingest_fact(spark: SparkSession, root: str, dataset: str, upto: str | None)
     if not wh.has(spark, dataset):
         empty = ingest.with_audit(ingest.processed_rows(source.log(dataset).limit(0), dataset), _now())
         return empty
-    tb.register(spark, wh.processed, dataset, partitioned=True)
     return wh.read(spark, dataset).select(*spec.output_columns, "file_date", "ingestion_date")
 
 

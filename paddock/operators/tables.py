@@ -51,13 +51,27 @@ def ensure_database(spark: SparkSession, layer: Layer) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer.database} LOCATION '{layer.root}'")
 
 
-def register(spark: SparkSession, layer: Layer, table: str, partitioned: bool = False) -> None:
-    """Make ``<database>.<table>`` name the table stored at its folder."""
+def register(
+    spark: SparkSession, layer: Layer, table: str, partitioned: bool = False, partitions: dict | None = None
+) -> None:
+    """Make ``<database>.<table>`` name the table stored at its folder.
+
+    A new partitioned table has its partitions discovered once; afterwards
+    only the partitions a load touched (``{column: [values]}``) are added, so
+    registration follows the load's size, not the table's.
+    """
     name = f"{layer.database}.{table}"
     if not spark.catalog.tableExists(name):
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{layer.path(table)}'")
-    if partitioned:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        if partitioned:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    elif partitioned and partitions:
+        for column, values in partitions.items():
+            specs = " ".join(
+                f"PARTITION ({column} = {v})" for v in values if v is not None and isinstance(v, int)
+            )
+            if specs:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
     spark.catalog.refreshTable(name)
 
 
@@ -67,6 +81,21 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+# Upper bound on rows per written file, so a large partition is split.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def _by_partition(df: DataFrame, partition_by: str) -> DataFrame:
+    """Rows of one partition value gathered in one task.
+
+    The task count is given explicitly (the session's shuffle parallelism):
+    left to adaptive execution, a small write would be coalesced into a single
+    task that writes every partition folder one after the other.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, partition_by)
+
+
 def _guard_target(spark: SparkSession, path: str) -> None:
     if fs.exists(spark, path) and not fs.is_table(spark, path):
         raise FileExistsError(f"{path} holds files that are not a table written here; refusing to replace it")
@@ -78,15 +107,21 @@ def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -
     _guard_target(spark, path)
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by)
-    writer.parquet(path)
+        writer = _by_partition(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
+    writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
 
 
 def create_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
     """First load of a partitioned table: one folder per partition value."""
     spark = df.sparkSession
     _guard_target(spark, path)
-    df.repartition(partition_by).write.mode("error").partitionBy(partition_by).parquet(path)
+    (
+        _by_partition(df, partition_by)
+        .write.mode("error")
+        .partitionBy(partition_by)
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .parquet(path)
+    )
 
 
 def _key_match(keys: Sequence[str], left: str, right: str, null_safe: bool) -> Column:
@@ -144,7 +179,13 @@ def _publish(spark: SparkSession, staged: str, path: str, partition_by: str | No
 def _stage(df: DataFrame, staged: str, partition_by: str | None) -> None:
     try:
         if partition_by:
-            df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(staged)
+            (
+                _by_partition(df, partition_by)
+                .write.mode("overwrite")
+                .partitionBy(partition_by)
+                .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+                .parquet(staged)
+            )
         else:
             df.write.mode("overwrite").parquet(staged)
     except Exception as exc:
@@ -153,12 +194,23 @@ def _stage(df: DataFrame, staged: str, partition_by: str | None) -> None:
         raise
 
 
-def _partition_filter(column: str, values: list) -> Column:
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_partitions(spark: SparkSession, path: str, column: str, values: list, schema) -> DataFrame:
+    """The rows of the given partitions (integer or plain-text values) only.
+
+    Only those partition folders are listed, so the cost follows what a load
+    touches, not the size of the table.
+    """
+    folders = []
+    for v in values:
+        folder = f"{path.rstrip('/')}/{column}={NULL_PARTITION if v is None else v}"
+        if fs.exists(spark, folder):
+            folders.append(folder)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
 def upsert(
@@ -187,11 +239,11 @@ def upsert(
         source.write.mode("overwrite").parquet(src_path)
         src = read_table(spark, src_path, schema)
         touched = [r[0] for r in src.select(partition_by).distinct().collect()]
-        target = read_table(spark, path, schema)
         if partition_by not in keys:
-            hit = target.join(src.select(*keys), list(keys), "left_semi").select(partition_by).distinct()
+            whole = read_table(spark, path, schema)
+            hit = whole.join(src.select(*keys), list(keys), "left_semi").select(partition_by).distinct()
             touched = sorted(set(touched) | {r[0] for r in hit.collect()}, key=lambda v: (v is None, v))
-        target = target.where(_partition_filter(partition_by, touched))
+        target = read_partitions(spark, path, partition_by, touched, schema)
         _stage(merge_replace(target, src, keys, null_safe), f"{staging}/merged", partition_by)
     _publish(spark, f"{staging}/merged", path, partition_by, source.schema)
     return "merged"

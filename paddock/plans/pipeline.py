@@ -255,7 +255,11 @@ def load_drop(
         )
     for table in ingest.DIMENSIONS + ingest.FACTS:
         if warehouse.has(spark, table):
-            tb.register(spark, proc, table, partitioned=table in ingest.FACTS)
+            touched = None
+            if table in ingest.FACTS and file_date in source.drop_dates(table):
+                drop = source.drop(table, file_date).select("raceId").distinct()
+                touched = {"race_id": [r[0] for r in drop.collect()]}
+            tb.register(spark, proc, table, partitioned=table in ingest.FACTS, partitions=touched)
     if all(warehouse.has(spark, t) for t in ("results", "races", "circuits", "drivers", "constructors")):
         earlier = [d for d in all_drop_dates(source, DATASETS) if d < file_date]
         if earlier and warehouse.has(spark, "race_results"):
