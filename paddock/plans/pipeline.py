@@ -162,15 +162,16 @@ def touched_seasons(spark: SparkSession, source, warehouse: Warehouse, file_date
     return named_years, all_years
 
 
-def refresh_seasons(spark: SparkSession, warehouse: Warehouse, years: list, file_date: str, now: Column) -> None:
+def refresh_seasons(spark: SparkSession, warehouse: Warehouse, years: list, file_date: str, now: Column) -> dict:
     """Rebuild the race report and both standings for ``years`` only.
 
     Only partitions of those seasons' races and of those seasons are
-    rewritten; whole seasons are re-ranked.
+    rewritten; whole seasons are re-ranked. Returns the partitions written,
+    per table.
     """
     pres = warehouse.presentation
     if not years:
-        return
+        return {}
     in_years = F.col("race_year").isin(years)
 
     def read(table: str) -> DataFrame:
@@ -198,6 +199,12 @@ def refresh_seasons(spark: SparkSession, warehouse: Warehouse, years: list, file
                 build(read("race_results").where(in_years)), pres.path(table), "race_year", pres.staging(table, file_date)
             ),
         )
+    race_ids = [r[0] for r in races.select("race_id").distinct().collect()]
+    return {
+        "race_results": {"race_id": race_ids},
+        "driver_standings": {"race_year": years},
+        "constructor_standings": {"race_year": years},
+    }
 
 
 def merge_calculated(spark: SparkSession, warehouse: Warehouse, file_date: str, now: Column) -> None:
@@ -262,14 +269,17 @@ def load_drop(
             tb.register(spark, proc, table, partitioned=table in ingest.FACTS, partitions=touched)
     if all(warehouse.has(spark, t) for t in ("results", "races", "circuits", "drivers", "constructors")):
         earlier = [d for d in all_drop_dates(source, DATASETS) if d < file_date]
+        written: dict = {}
         if earlier and warehouse.has(spark, "race_results"):
             _, years = touched_seasons(spark, source, warehouse, file_date, earlier[-1])
-            refresh_seasons(spark, warehouse, years, file_date, now)
+            written = refresh_seasons(spark, warehouse, years, file_date, now)
         else:
             refresh_marts(spark, warehouse, file_date, now)
         merge_calculated(spark, warehouse, file_date, now)
         for table in PRESENTATION_TABLES:
-            tb.register(spark, warehouse.presentation, table, partitioned=table in MART_PARTITIONS)
+            tb.register(
+                spark, warehouse.presentation, table, partitioned=table in MART_PARTITIONS, partitions=written.get(table)
+            )
     return table_counts(spark, warehouse)
 
 
