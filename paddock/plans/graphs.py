@@ -1,8 +1,8 @@
 """Driver graphs: team-mate communities and a head-to-head PageRank.
 
-Both are iterative DataFrame computations. Every few iterations the working
-DataFrame is checkpointed to the session's shared checkpoint folder, which
-cuts the lineage so a lost executor recomputes one step, not all of them.
+Both are iterative DataFrame computations. Every round's state is
+checkpointed to the session's shared checkpoint folder, which cuts the
+lineage, so a lost executor recomputes one round, not all of them.
 Neither materializes pairs of drivers: communities propagate labels through
 team-season groups, and PageRank's in-flow is a prefix sum over each race's
 finishing order.
@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 5
+def _keep(df: DataFrame) -> DataFrame:
+    """Materialize one round with a reliable checkpoint.
 
-
-def _keep(df: DataFrame, step: int) -> DataFrame:
-    """Materialize one iteration: a reliable checkpoint every few steps (cuts
-    the lineage), an in-memory copy otherwise."""
-    return df.checkpoint(eager=True) if step % CHECKPOINT_EVERY == 0 else df.cache()
+    A round's state is one row per driver, so the write is small, and cutting
+    the lineage every round keeps each round's plan the same size.
+    """
+    return df.checkpoint(eager=True)
 
 
 def teammate_components(results: DataFrame, races: DataFrame, max_iterations: int = 100) -> DataFrame:
@@ -35,7 +35,7 @@ def teammate_components(results: DataFrame, races: DataFrame, max_iterations: in
     )
     members = members.checkpoint(eager=True)
     labels = members.select("driver_id").distinct().withColumn("label", F.col("driver_id"))
-    for step in range(1, max_iterations + 1):
+    for _ in range(max_iterations):
         group_label = (
             members.join(labels, "driver_id")
             .groupBy("constructor_id", "race_year")
@@ -50,9 +50,8 @@ def teammate_components(results: DataFrame, races: DataFrame, max_iterations: in
             "driver_id", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
             (F.col("offered") < F.col("label")).alias("_changed"),
         )
-        updated = _keep(updated, step)
+        updated = _keep(updated)
         changed = updated.where(F.col("_changed")).limit(1).count()
-        labels.unpersist()
         labels = updated.select("driver_id", "label")
         if changed == 0:
             break
@@ -106,38 +105,50 @@ def driver_pagerank(
     weights = nodes.join(_out_weights(extents), "driver_id", "left").select(
         "driver_id", F.coalesce(F.col("out_weight"), F.lit(0)).alias("out_weight")
     ).checkpoint(eager=True)
-    ranks = weights.select("driver_id", F.lit(1.0 / n).alias("rank"))
+    ranks = weights.withColumn("rank", F.lit(1.0 / n))
+    dangling = weights.where(F.col("out_weight") == 0).count() / n
     running = Window.partitionBy("race_id").orderBy(F.desc("value"), "kind").rowsBetween(Window.unboundedPreceding, 0)
-    for step in range(1, max_iterations + 1):
-        share = ranks.join(weights, "driver_id").select(
-            "driver_id",
-            "rank",
-            F.when(F.col("out_weight") > 0, F.col("rank") / F.col("out_weight")).otherwise(0.0).alias("s"),
-            F.when(F.col("out_weight") == 0, F.col("rank")).otherwise(0.0).alias("dangling"),
-        )
-        dangling = share.agg(F.sum("dangling")).first()[0] or 0.0
-        rows = extents.join(share.select("driver_id", "s"), "driver_id")
-        sources = rows.select("race_id", "driver_id", F.col("hi").alias("value"), F.lit(1).alias("kind"), F.col("s").alias("w"))
-        targets = rows.select("race_id", "driver_id", F.col("lo").alias("value"), F.lit(0).alias("kind"), F.lit(0.0).alias("w"))
+    teleport = F.lit((1.0 - damping) / n)
+    for _ in range(max_iterations):
+        share = F.when(F.col("out_weight") > 0, F.col("rank") / F.col("out_weight")).otherwise(0.0)
+        rows = extents.join(ranks.select("driver_id", share.alias("s")), "driver_id")
+        # Each (race, driver) row is a source of weight s at its worst place and
+        # a target at its best place; a target receives the weight of every
+        # source strictly behind it, less its own when it appears on both sides.
+        events = rows.select(
+            "race_id",
+            F.explode(
+                F.array(
+                    F.struct(
+                        F.col("hi").alias("value"), F.lit(1).alias("kind"), F.col("driver_id").alias("driver_id"),
+                        F.col("s").alias("w"), F.lit(0.0).alias("own"),
+                    ),
+                    F.struct(
+                        F.col("lo").alias("value"), F.lit(0).alias("kind"), F.col("driver_id").alias("driver_id"),
+                        F.lit(0.0).alias("w"), F.when(F.col("hi") > F.col("lo"), F.col("s")).otherwise(0.0).alias("own"),
+                    ),
+                )
+            ).alias("e"),
+        ).select("race_id", "e.*")
         flow = (
-            sources.unionByName(targets)
-            .withColumn("ahead_sum", F.sum("w").over(running))
+            events.withColumn("behind", F.sum("w").over(running))
             .where(F.col("kind") == 0)
-            .join(rows.select("race_id", "driver_id", "lo", "hi", "s"), ["race_id", "driver_id"])
-            .select("driver_id", (F.col("ahead_sum") - F.when(F.col("hi") > F.col("lo"), F.col("s")).otherwise(0.0)).alias("inflow"))
             .groupBy("driver_id")
-            .agg(F.sum("inflow").alias("inflow"))
+            .agg(F.sum(F.col("behind") - F.col("own")).alias("inflow"))
         )
-        teleport = F.lit((1.0 - damping) / n)
         spread = F.lit(dangling / n)
-        new_ranks = nodes.join(flow, "driver_id", "left").select(
-            "driver_id", (teleport + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + spread)).alias("rank")
+        new_ranks = ranks.join(flow, "driver_id", "left").select(
+            "driver_id",
+            "out_weight",
+            F.col("rank").alias("_old"),
+            (teleport + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + spread)).alias("rank"),
         )
-        new_ranks = _keep(new_ranks, step)
-        old = ranks.select("driver_id", F.col("rank").alias("_old"))
-        change = new_ranks.join(old, "driver_id").agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks.unpersist()
-        ranks = new_ranks
+        new_ranks = _keep(new_ranks)
+        # One job per round: the L1 change and the mass of drivers without out-edges.
+        change, dangling = new_ranks.agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old"))), F.sum(F.when(F.col("out_weight") == 0, F.col("rank")).otherwise(0.0))
+        ).first()
+        ranks = new_ranks.drop("_old")
         if change is not None and change < tolerance:
             break
     return ranks.select("driver_id", F.col("rank").alias("score"))
