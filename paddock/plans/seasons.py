@@ -48,21 +48,57 @@ def season_calendar(races: DataFrame, circuits: DataFrame) -> DataFrame:
 
 
 def driver_form_rolling(results: DataFrame, races: DataFrame, window: int = 5) -> DataFrame:
-    """Points over each result and the driver's previous ``window - 1``."""
-    rows = with_season(results.where(F.col("driver_id").isNotNull()), races)
-    career = (
-        Window.partitionBy("driver_id")
-        .orderBy(F.asc_nulls_first("race_date"), F.asc_nulls_first("race_id"), F.asc_nulls_first("result_id"))
-        .rowsBetween(-(window - 1), 0)
-    )
-    return rows.select(
+    """Points over each result and the driver's previous ``window - 1``.
+
+    A driver's career is cut into chunks (the calendar year of the race date,
+    which follows the result order) so that one prolific entry, such as the
+    shared guest id, is spread over many tasks: each (driver, chunk) is
+    windowed on its own after receiving the ``window - 1`` results before it,
+    found among the last results of the driver's earlier chunks.
+    """
+    rows = with_season(results.where(F.col("driver_id").isNotNull()), races).select(
         "result_id",
         "driver_id",
         "race_id",
         "race_date",
-        F.sum(fn.points_or_zero()).over(career).alias("form_points"),
-        F.count(F.lit(1)).over(career).cast("int").alias("form_results"),
-    ).withColumn("form_avg", F.col("form_points") / F.col("form_results"))
+        F.coalesce(F.year("race_date"), F.lit(-1)).alias("_chunk"),
+        fn.points_or_zero().alias("_p"),
+    )
+    order = [F.asc_nulls_first(c) for c in ("race_date", "race_id", "result_id")]
+    reverse = [F.desc_nulls_last(c) for c in ("race_date", "race_id", "result_id")]
+    back = window - 1
+    # A chunk's last results: the only rows a later chunk can need.
+    tails = (
+        rows.withColumn("_k", F.row_number().over(Window.partitionBy("driver_id", "_chunk").orderBy(*reverse)))
+        .where(F.col("_k") <= back)
+        .drop("_k")
+    )
+    # For each chunk, the last ``back`` tail rows of the driver's earlier chunks.
+    chunks = rows.select("driver_id", F.col("_chunk").alias("_for")).distinct()
+    earlier = chunks.join(tails, "driver_id").where(F.col("_chunk") < F.col("_for"))
+    carried = (
+        earlier.withColumn("_k", F.row_number().over(Window.partitionBy("driver_id", "_for").orderBy(*reverse)))
+        .where(F.col("_k") <= back)
+        .drop("_k")
+        .withColumn("_own", F.lit(False))
+    )
+    own = rows.withColumn("_for", F.col("_chunk")).withColumn("_own", F.lit(True))
+    rolling = Window.partitionBy("driver_id", "_for").orderBy(*order).rowsBetween(-back, 0)
+    return (
+        own.unionByName(carried)
+        .select(
+            "result_id",
+            "driver_id",
+            "race_id",
+            "race_date",
+            "_own",
+            F.sum("_p").over(rolling).alias("form_points"),
+            F.count(F.lit(1)).over(rolling).cast("int").alias("form_results"),
+        )
+        .where(F.col("_own"))
+        .drop("_own")
+        .withColumn("form_avg", F.col("form_points") / F.col("form_results"))
+    )
 
 
 def grid_to_finish_gain(results: DataFrame, races: DataFrame) -> DataFrame:
