@@ -239,6 +239,12 @@ def qualifying_best_times(spark: SparkSession, root: str) -> DataFrame:
     return laps.qualifying_best_times(Current(spark, root).distinct_qualifying)
 
 
+def lap_time_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Laps abnormal for their car, race and lap: timing errors and outliers."""
+    c = Current(spark, root)
+    return laps.lap_time_anomalies(c.distinct_lap_times, c.source.log("pit_stops"))
+
+
 def approx_lap_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median and 90th percentile lap time per circuit."""
     c = Current(spark, root)

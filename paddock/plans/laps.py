@@ -279,3 +279,56 @@ def stratified_lap_sample(
     keyed = laps.withColumn("_u", key / F.lit(float(2**63)))
     cut = keyed.groupBy("race_id").agg(F.percentile_approx("_u", fraction, accuracy).alias("_cut"))
     return keyed.join(cut, "race_id").where(F.col("_u") <= F.col("_cut")).select(*laps.columns)
+
+
+def lap_time_anomalies(lap_times: DataFrame, pit_stops_log: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Laps that are abnormal for their car, race and lap.
+
+    * ``timing_mismatch``: the lap's text time and its milliseconds disagree,
+      or the milliseconds are not positive.
+    * ``slow`` / ``fast``: on a racing lap (not the opening lap, not a pit
+      in- or out-lap), the lap's ratio to the median of all cars on that lap
+      number (which absorbs safety-car and weather laps) is more than
+      ``threshold`` robust deviations (1.4826 x median absolute deviation of
+      the car's own ratios) from the car's median ratio.
+
+    Every statistic is an exact median over a car or a race lap, both bounded
+    groups; cars holding two rows for one lap are left out.
+    """
+    laps = single_row_cars(lap_times).where(F.col("lap").isNotNull())
+    text_ms = fn.lap_time_ms("time")
+    mismatch = (F.col("milliseconds") <= 0) | (text_ms.isNotNull() & (text_ms != F.col("milliseconds")))
+    pit = pit_laps(pit_stops_log)
+    around_pit = pit.unionByName(pit.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"))).distinct()
+    racing = (
+        laps.where((F.col("lap") > 1) & F.col("milliseconds").isNotNull() & ~F.coalesce(mismatch, F.lit(False)))
+        .join(around_pit, ["race_id", "driver_id", "lap"], "left_anti")
+    )
+    lap_median = racing.groupBy("race_id", "lap").agg(F.percentile("milliseconds", 0.5).alias("lap_median"))
+    ratios = racing.join(lap_median, ["race_id", "lap"]).withColumn("ratio", F.col("milliseconds") / F.col("lap_median"))
+    car_median = ratios.groupBy(*CAR).agg(F.percentile("ratio", 0.5).alias("car_ratio"))
+    spread = (
+        ratios.join(car_median, CAR)
+        .groupBy(*CAR)
+        .agg(F.percentile(F.abs(F.col("ratio") - F.col("car_ratio")), 0.5).alias("mad"), F.first("car_ratio").alias("car_ratio"))
+    )
+    scored = ratios.join(spread, CAR).withColumn(
+        "z_score", (F.col("ratio") - F.col("car_ratio")) / (F.lit(1.4826) * F.col("mad"))
+    )
+    outliers = scored.where(F.col("mad") > 0).where(F.abs(F.col("z_score")) > threshold).select(
+        *CAR,
+        "lap",
+        "milliseconds",
+        (F.col("lap_median") * F.col("car_ratio")).alias("expected_ms"),
+        "z_score",
+        F.when(F.col("z_score") > 0, "slow").otherwise("fast").alias("reason"),
+    )
+    timing = laps.where(F.coalesce(mismatch, F.lit(False))).select(
+        *CAR,
+        "lap",
+        "milliseconds",
+        text_ms.cast("double").alias("expected_ms"),
+        F.lit(None).cast("double").alias("z_score"),
+        F.lit("timing_mismatch").alias("reason"),
+    )
+    return outliers.unionByName(timing)
