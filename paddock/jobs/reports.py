@@ -7,12 +7,15 @@ drivers and teams are the last drop's snapshots.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock import session
 from paddock.jobs import core
+from paddock.operators import tables as tb
 from paddock.plans import circuits, graphs, ingest, laps, marts, quality, seasons
 from paddock.sources.landing import LandingTables
 from paddock.sources.schemas import DATASETS
@@ -281,9 +284,28 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_results(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
-    """Results rows of one drop (default: the first) that cannot be loaded."""
+    """Validate one results drop (default: the first): rows that cannot load
+    go to a quarantine table partitioned by drop, the rest to the results load.
+    Returns the quarantined rows with their reason."""
     source = LandingTables(spark, root)
-    return quality.quarantine_invalid_results(source, file_date or source.drop_dates("results")[0])
+    file_date = file_date or source.drop_dates("results")[0]
+    run = session.new_run_dir(spark, "quarantine")
+    accepted, rejected = quality.split_results_drop(source, file_date)
+    quarantine = f"{run}/processed/results_quarantine"
+    tb.overwrite_table(rejected, quarantine, "file_date")
+    now = F.lit(dt.datetime.now()).cast("timestamp")
+    rows = ingest.with_audit(ingest.processed_rows(accepted, "results"), now)
+    spec = ingest.SPECS["results"]
+    tb.upsert(rows, f"{run}/processed/results", spec.keys, spec.partition_by, f"{run}/staging/results")
+    stored = tb.read_table(spark, quarantine, rejected.schema)
+    return stored.select(
+        F.col("resultId").alias("result_id"),
+        F.col("raceId").alias("race_id"),
+        F.col("driverId").alias("driver_id"),
+        F.col("constructorId").alias("constructor_id"),
+        "file_date",
+        "reason",
+    )
 
 
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
@@ -307,8 +329,15 @@ def races_without_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_history(spark: SparkSession, root: str) -> DataFrame:
-    """A dated version of each driver's attributes per change across drops."""
-    return quality.driver_history(LandingTables(spark, root).log("drivers"))
+    """A dated version of each driver's attributes per change across drops,
+    kept in a stored history table updated drop by drop."""
+    source = LandingTables(spark, root)
+    run = session.new_run_dir(spark, "driver_history")
+    path = f"{run}/driver_history"
+    for file_date in source.drop_dates("drivers"):
+        quality.update_driver_history(spark, path, source.drop("drivers", file_date), file_date, f"{run}/staging/{file_date}")
+    columns = ["driver_id", *quality.DRIVER_ATTRIBUTES, "valid_from", "valid_to", "is_current"]
+    return tb.read_table(spark, path).select(*columns)
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:

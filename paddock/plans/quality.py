@@ -90,6 +90,14 @@ def quarantine_reasons(source, file_date: str) -> DataFrame:
     return checked.withColumn("reason", reason).drop("_race", "_driver", "_team")
 
 
+def split_results_drop(source, file_date: str) -> tuple[DataFrame, DataFrame]:
+    """One results drop split into rows that can load (raw columns) and rows
+    set aside with the reason (raw columns plus ``reason``)."""
+    checked = quarantine_reasons(source, file_date)
+    raw_columns = [c for c in checked.columns if c != "reason"]
+    return checked.where(F.col("reason").isNull()).select(*raw_columns), checked.where(F.col("reason").isNotNull())
+
+
 def quarantine_invalid_results(source, file_date: str) -> DataFrame:
     """The results rows of one drop that cannot be loaded, with the reason."""
     checked = quarantine_reasons(source, file_date)
@@ -244,6 +252,57 @@ def driver_history(drivers_log: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_OPEN = "open"
+
+
+def update_driver_history(spark, path: str, drivers_drop: DataFrame, file_date: str, staging: str) -> None:
+    """Apply one drivers drop to the stored history of driver attributes.
+
+    The table is partitioned by ``closed_by``: the drop that closed a version,
+    or ``open`` for current versions. A drop rewrites only the ``open``
+    partition and adds the partition of the versions it closed, so closed
+    versions are never rewritten. Drops must be applied in date order.
+    """
+    from paddock.operators import tables as tb
+    from paddock.sources import fs
+
+    incoming = driver_versions(drivers_drop).where(F.col("driver_id").isNotNull()).drop("file_date").distinct()
+    attrs = F.struct(*[F.col(c) for c in DRIVER_ATTRIBUTES])
+    if not fs.is_table(spark, path):
+        first = incoming.select(
+            "driver_id", *DRIVER_ATTRIBUTES, F.lit(file_date).alias("valid_from"), F.lit(None).cast("string").alias("valid_to"),
+            F.lit(True).alias("is_current"), F.lit(HISTORY_OPEN).alias("closed_by"),
+        )
+        tb.create_partitioned(first, path, "closed_by")
+        return
+    schema = tb.read_table(spark, path).schema
+    current = tb.read_partitions(spark, path, "closed_by", [HISTORY_OPEN], schema)
+    cur = current.select("driver_id", attrs.alias("_was"), "valid_from")
+    now = incoming.select("driver_id", attrs.alias("_now"), *DRIVER_ATTRIBUTES)
+    joined = cur.join(now, "driver_id", "full_outer")
+    changed = F.col("_was").isNotNull() & F.col("_now").isNotNull() & ~F.col("_was").eqNullSafe(F.col("_now"))
+    closed = (
+        joined.where(changed)
+        .select("driver_id", "_was.*", "valid_from")
+        .select(
+            "driver_id", *DRIVER_ATTRIBUTES, "valid_from", F.lit(file_date).alias("valid_to"),
+            F.lit(False).alias("is_current"), F.lit(file_date).alias("closed_by"),
+        )
+    )
+    # Absent drivers keep their open version; changed and new drivers open one.
+    kept = joined.where(F.col("_now").isNull() | ~changed).where(F.col("_was").isNotNull()).select(
+        "driver_id", "_was.*", "valid_from"
+    )
+    opened = joined.where(changed | F.col("_was").isNull()).select("driver_id", *DRIVER_ATTRIBUTES).withColumn(
+        "valid_from", F.lit(file_date)
+    )
+    still_open = kept.unionByName(opened).select(
+        "driver_id", *DRIVER_ATTRIBUTES, "valid_from", F.lit(None).cast("string").alias("valid_to"),
+        F.lit(True).alias("is_current"), F.lit(HISTORY_OPEN).alias("closed_by"),
+    )
+    tb.refresh_partitions(closed.unionByName(still_open), path, "closed_by", staging)
+
+
 def column_profile(source, datasets) -> DataFrame:
     """Type, snake_case name, null and distinct counts of every raw column."""
     out = []
