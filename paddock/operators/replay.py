@@ -94,9 +94,9 @@ def unambiguous(log: DataFrame, keys: Sequence[str], version: str = VERSION) ->
 def require(result: DataFrame, verdict: DataFrame) -> DataFrame:
     """``result``, evaluated only together with its one-row ``verdict``.
 
-    The verdict is joined in on its value, so no filter or projection of the
-    result can skip it: a query over a state that is undefined always fails,
-    not only when it touches the offending rows. The verdict side is one row
-    and is broadcast.
+    The verdict is a scalar subquery in a filter: Spark runs it once before
+    the query, and no filter or projection of the result can skip it, so a
+    query over a state that is undefined always fails, not only when it
+    touches the offending rows.
     """
-    return result.withColumn("_ok", F.lit(1)).join(F.broadcast(verdict), "_ok").drop("_ok")
+    return result.where(verdict.select("_ok").scalar() == F.lit(1))
