@@ -37,6 +37,7 @@ class LandingTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.suffix = suffix
+        self._dates: dict[str, list[str]] = {}
 
     def path(self, dataset: str) -> str:
         return f"{self.root}/{dataset}{self.suffix}"
@@ -51,9 +52,15 @@ class LandingTables:
         return self.log(dataset).where(F.col("file_date") == F.lit(file_date))
 
     def drop_dates(self, dataset: str) -> list[str]:
-        """Drop dates present for ``dataset``, ascending (one row per drop)."""
-        rows = self.log(dataset).select("file_date").distinct().collect()
-        return sorted(r.file_date for r in rows if r.file_date is not None)
+        """Drop dates present for ``dataset``, ascending (one row per drop).
+
+        Landed drops do not change under a running job, so the answer is kept
+        for the life of this object.
+        """
+        if dataset not in self._dates:
+            rows = self.log(dataset).select("file_date").distinct().collect()
+            self._dates[dataset] = sorted(r.file_date for r in rows if r.file_date is not None)
+        return list(self._dates[dataset])
 
 
 class RawDropFolders:
