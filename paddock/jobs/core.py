@@ -118,10 +118,9 @@ def load_drop(spark: SparkSession, root: str, file_date: str | None = None) -> D
     dates = all_drop_dates(source, DATASETS)
     file_date = file_date or dates[-1]
     wh = _warehouse(spark, "load_drop")
-    counts = None
     for d in [d for d in dates if d <= file_date]:
-        counts = pipeline.load_drop(spark, source, wh, d)
-    return counts if counts is not None else pipeline.table_counts(spark, wh)
+        pipeline.load_drop(spark, source, wh, d, report=False)
+    return pipeline.table_counts(spark, wh)
 
 
 def backfill_all_drops(spark: SparkSession, root: str) -> DataFrame:
@@ -139,9 +138,8 @@ def refresh_touched_seasons(spark: SparkSession, root: str, file_date: str | Non
     dates = all_drop_dates(source, DATASETS)
     file_date = file_date or dates[-1]
     wh = _warehouse(spark, "refresh_touched_seasons")
-    for d in [d for d in dates if d < file_date]:
-        pipeline.load_drop(spark, source, wh, d)
-    pipeline.load_drop(spark, source, wh, file_date)
+    for d in [d for d in dates if d <= file_date]:
+        pipeline.load_drop(spark, source, wh, d, report=False)
     earlier = [d for d in dates if d < file_date]
     named, _ = pipeline.touched_seasons(spark, source, wh, file_date, earlier[-1] if earlier else None)
     years = spark.createDataFrame([(y,) for y in named], "race_year INT")

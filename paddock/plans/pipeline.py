@@ -12,6 +12,7 @@ every drop found in the source.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -87,15 +88,23 @@ def ensure_calculated_table(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], schema).write.mode("error").parquet(path)
 
 
-def refresh_marts(spark: SparkSession, warehouse: Warehouse, file_date: str, now: Column) -> None:
+def _processed(spark: SparkSession, warehouse: Warehouse, tables: dict | None) -> dict:
+    """The processed tables, each read (and its folders listed) once."""
+    if tables is None:
+        tables = {t: warehouse.read(spark, t) for t in ingest.DIMENSIONS + ("results",)}
+    return tables
+
+
+def refresh_marts(spark: SparkSession, warehouse: Warehouse, file_date: str, now: Column, tables: dict | None = None) -> None:
     """Recompute the race report and both standings and publish them.
 
     A recomputed partition is whole, so it replaces the stored partition.
     """
     pres = warehouse.presentation
+    tables = _processed(spark, warehouse, tables)
 
     def read(table: str) -> DataFrame:
-        return warehouse.read(spark, table)
+        return tables[table] if table in tables else warehouse.read(spark, table)
 
     _step(
         spark,
@@ -135,15 +144,18 @@ def changed_ids(source, dataset: str, file_date: str, previous: str | None, key:
     return now.exceptAll(before).unionByName(before.exceptAll(now)).select(key).distinct()
 
 
-def touched_seasons(spark: SparkSession, source, warehouse: Warehouse, file_date: str, previous: str | None) -> tuple[list, list]:
+def touched_seasons(
+    spark: SparkSession, source, warehouse: Warehouse, file_date: str, previous: str | None, tables: dict | None = None
+) -> tuple[list, list]:
     """Seasons whose race report or standings can change with drop ``file_date``.
 
     Returns (named, all): ``named`` are the seasons of races named by the
     drop's results; ``all`` adds seasons reached through a dimension row that
     changed since the previous drop, so refreshing them equals a full rebuild.
     """
-    results = warehouse.read(spark, "results")
-    races = warehouse.read(spark, "races").select("race_id", "race_year", "circuit_id")
+    tables = tables or {t: warehouse.read(spark, t) for t in ("results", "races")}
+    results = tables["results"]
+    races = tables["races"].select("race_id", "race_year", "circuit_id")
     named = results.where(F.col("file_date") == file_date).select("race_id").distinct().join(races, "race_id")
     seasons = named.select("race_year")
     if previous is not None:
@@ -162,7 +174,9 @@ def touched_seasons(spark: SparkSession, source, warehouse: Warehouse, file_date
     return named_years, all_years
 
 
-def refresh_seasons(spark: SparkSession, warehouse: Warehouse, years: list, file_date: str, now: Column) -> dict:
+def refresh_seasons(
+    spark: SparkSession, warehouse: Warehouse, years: list, file_date: str, now: Column, tables: dict | None = None
+) -> dict:
     """Rebuild the race report and both standings for ``years`` only.
 
     Only partitions of those seasons' races and of those seasons are
@@ -173,9 +187,10 @@ def refresh_seasons(spark: SparkSession, warehouse: Warehouse, years: list, file
     if not years:
         return {}
     in_years = F.col("race_year").isin(years)
+    tables = _processed(spark, warehouse, tables)
 
     def read(table: str) -> DataFrame:
-        return warehouse.read(spark, table)
+        return tables[table] if table in tables else warehouse.read(spark, table)
 
     races = read("races").where(in_years)
     report = marts.race_results(read("results"), races, read("circuits"), read("drivers"), read("constructors"), now)
@@ -207,14 +222,14 @@ def refresh_seasons(spark: SparkSession, warehouse: Warehouse, years: list, file
     }
 
 
-def merge_calculated(spark: SparkSession, warehouse: Warehouse, file_date: str, now: Column) -> None:
+def merge_calculated(spark: SparkSession, warehouse: Warehouse, file_date: str, now: Column, tables: dict | None = None) -> None:
     pres = warehouse.presentation
     path = pres.path("calculated_race_results")
 
     def run():
         ensure_calculated_table(spark, path)
-        tables = {t: warehouse.read(spark, t) for t in ("results", "drivers", "constructors", "races")}
-        source = marts.calculated_source(tables["results"], tables["drivers"], tables["constructors"], tables["races"])
+        tables_ = _processed(spark, warehouse, tables)
+        source = marts.calculated_source(tables_["results"], tables_["drivers"], tables_["constructors"], tables_["races"])
         tb.merge_columns(
             source,
             path,
@@ -228,12 +243,18 @@ def merge_calculated(spark: SparkSession, warehouse: Warehouse, file_date: str,
 
 
 def table_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """One row per stored table: its name and current row count."""
-    rows = []
+    """One row per stored table: its name and current row count.
+
+    Lazy: one job counts every table when the result is read.
+    """
+    parts = []
     for table in STORED_TABLES:
-        count = warehouse.read(spark, table).count() if warehouse.has(spark, table) else 0
-        rows.append((table, count))
-    return spark.createDataFrame(rows, "table STRING, row_count BIGINT")
+        if warehouse.has(spark, table):
+            count = warehouse.read(spark, table).agg(F.count(F.lit(1)).alias("row_count"))
+        else:
+            count = spark.range(1).select(F.lit(0).cast("bigint").alias("row_count"))
+        parts.append(count.select(F.lit(table).alias("table"), "row_count"))
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def load_drop(
@@ -242,10 +263,12 @@ def load_drop(
     warehouse: Warehouse,
     file_date: str,
     load_time: dt.datetime | None = None,
-) -> DataFrame:
+    report: bool = True,
+) -> DataFrame | None:
     """Carry drop ``file_date`` from ``source`` into the warehouse.
 
-    Earlier drops must already be loaded. Returns table row counts after it.
+    Earlier drops must already be loaded. Returns table row counts after it
+    (a lazy DataFrame), or None without ``report``.
     """
     ensure_layers(spark, warehouse)
     now = F.lit(load_time or dt.datetime.now()).cast("timestamp")
@@ -268,24 +291,24 @@ def load_drop(
                 touched = {"race_id": [r[0] for r in drop.collect()]}
             tb.register(spark, proc, table, partitioned=table in ingest.FACTS, partitions=touched)
     if all(warehouse.has(spark, t) for t in ("results", "races", "circuits", "drivers", "constructors")):
+        tables = _processed(spark, warehouse, None)
         earlier = [d for d in all_drop_dates(source, DATASETS) if d < file_date]
         written: dict = {}
         if earlier and warehouse.has(spark, "race_results"):
-            _, years = touched_seasons(spark, source, warehouse, file_date, earlier[-1])
-            written = refresh_seasons(spark, warehouse, years, file_date, now)
+            _, years = touched_seasons(spark, source, warehouse, file_date, earlier[-1], tables)
+            written = refresh_seasons(spark, warehouse, years, file_date, now, tables)
         else:
-            refresh_marts(spark, warehouse, file_date, now)
-        merge_calculated(spark, warehouse, file_date, now)
+            refresh_marts(spark, warehouse, file_date, now, tables)
+        merge_calculated(spark, warehouse, file_date, now, tables)
         for table in PRESENTATION_TABLES:
             tb.register(
                 spark, warehouse.presentation, table, partitioned=table in MART_PARTITIONS, partitions=written.get(table)
             )
-    return table_counts(spark, warehouse)
+    return table_counts(spark, warehouse) if report else None
 
 
 def backfill(spark: SparkSession, source, warehouse: Warehouse, load_time: dt.datetime | None = None) -> DataFrame:
     """Load every drop found in ``source``, strictly in date order."""
-    counts = None
     for file_date in all_drop_dates(source, DATASETS):
-        counts = load_drop(spark, source, warehouse, file_date, load_time)
-    return counts if counts is not None else table_counts(spark, warehouse)
+        load_drop(spark, source, warehouse, file_date, load_time, report=False)
+    return table_counts(spark, warehouse)

@@ -33,9 +33,3 @@ def is_table(spark: SparkSession, path: str) -> bool:
     """True once a Spark write has committed at ``path``."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created earlier in the same run."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
