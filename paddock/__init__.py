@@ -1,0 +1 @@
+"""Racing results pipeline and reports on PySpark."""
