@@ -190,7 +190,8 @@ def _stage(df: DataFrame, staged: str, partition_by: str | None) -> None:
             df.write.mode("overwrite").parquet(staged)
     except Exception as exc:
         if "ambiguous upsert" in str(exc):
-            raise AmbiguousMatchError(str(exc).split("ambiguous upsert", 1)[1][:300]) from None
+            detail = str(exc).split("ambiguous upsert", 1)[1].split("SQLSTATE", 1)[0].strip()
+            raise AmbiguousMatchError(f"ambiguous upsert{detail}; the table was not changed") from None
         raise
 
 

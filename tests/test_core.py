@@ -11,7 +11,7 @@ from paddock.plans import ingest
 SCALES = ["sf0.001", "sf0.01"]
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", SCALES + ["odd"])
 def test_ingest_results_matches_replayed_state(spark, scale):
     df = core.ingest_results(spark, data_dir(scale))
     cols = [c for c in df.columns if c != "ingestion_date"]
@@ -54,13 +54,13 @@ def test_ingest_dimensions_take_one_drop(spark):
     assert_same_rows(drivers, con, ingest.DRIVERS_LAST_SQL, [c for c in drivers.columns if c != "ingestion_date"])
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", SCALES + ["odd"])
 def test_race_results(spark, scale):
     df = core.race_results(spark, data_dir(scale))
     assert_same_rows(df, duck(scale), core.RACE_RESULTS_SQL, [c for c in df.columns if c != "created_date"])
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", SCALES + ["odd"])
 def test_standings(spark, scale):
     con = duck(scale)
     assert_same_rows(core.driver_standings(spark, data_dir(scale)), con, core.DRIVER_STANDINGS_SQL)
@@ -89,6 +89,12 @@ def test_dominance(spark, scale):
     assert_same_rows(core.top_dominant_drivers(spark, root), con, core.TOP_DOMINANT_DRIVERS_SQL)
 
 
+def test_lap_times_load_refuses_an_ambiguous_resend(spark):
+    # the odd tables resend a stored lap key with two rows in a later drop
+    with pytest.raises(Exception, match="ambiguous upsert"):
+        core.ingest_lap_times(spark, data_dir("odd"))
+
+
 def test_dominance_with_low_threshold_keeps_groups(spark):
     root = data_dir("sf0.01")
     df = core.dominant_drivers(spark, root, min_races=2)
