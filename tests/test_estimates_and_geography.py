@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from conftest import data_dir, duck
+from sparkcheck import data_dir, duck
 
 from paddock.jobs import reports
 from paddock.plans import ingest

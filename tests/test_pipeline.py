@@ -7,7 +7,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck
+from sparkcheck import assert_same_rows, data_dir, duck
 
 from paddock.jobs import core
 from paddock.plans import ingest, marts, pipeline

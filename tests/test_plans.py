@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import data_dir
+from sparkcheck import data_dir
 
 from paddock.jobs import core, reports
 

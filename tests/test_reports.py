@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck, rows_of_sql
+from sparkcheck import assert_same_rows, data_dir, duck, rows_of_sql
 
 from paddock.jobs import core, reports
 from paddock.plans import ingest
