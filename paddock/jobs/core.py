@@ -40,9 +40,6 @@ def _dates_upto(source, dataset: str, upto: str | None) -> list[str]:
     return [d for d in source.drop_dates(dataset) if upto is None or d <= upto]
 
 
-def last_drop(source) -> str:
-    return all_drop_dates(source, DATASETS)[-1]
-
 
 # --- processed layer -------------------------------------------------------
 

@@ -18,7 +18,6 @@ not atomic across partitions, and one writer per table is assumed.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -320,8 +319,3 @@ def merge_columns(
         _stage(kept.unionByName(inserted), f"{staging}/merged", None)
     _publish(spark, f"{staging}/merged", path, None, None)
     return "merged"
-
-
-def new_tag() -> str:
-    """A unique name for one load's staging folder."""
-    return uuid.uuid4().hex[:12]

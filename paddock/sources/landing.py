@@ -95,8 +95,3 @@ def all_drop_dates(source, datasets) -> list[str]:
     for name in datasets:
         dates.update(source.drop_dates(name))
     return sorted(dates)
-
-
-def last_drop_date(source, dataset: str) -> str | None:
-    dates = source.drop_dates(dataset)
-    return dates[-1] if dates else None

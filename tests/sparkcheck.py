@@ -8,9 +8,6 @@ import os
 
 import duckdb
 
-RACING_TABLES = ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying")
-
-
 def data_dir(scale: str) -> str:
     """Folder of one scale of the test tables (``sf0.001``, ``sf0.01``, ``odd``)."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
