@@ -135,12 +135,23 @@ def refresh_marts(spark: SparkSession, warehouse: Warehouse, file_date: str, now
         )
 
 
+# Dimension columns the race report reads; edits elsewhere cannot change a mart.
+MART_INPUTS = {
+    "races": ("race_id", "race_year", "name", "race_timestamp", "circuit_id"),
+    "circuits": ("circuit_id", "location"),
+    "drivers": ("driver_id", "name", "number", "nationality"),
+    "constructors": ("constructor_id", "name"),
+}
+
+
 def changed_ids(source, dataset: str, file_date: str, previous: str | None, key: str) -> DataFrame:
-    """Ids of ``dataset`` whose processed row differs between two drops."""
-    now = ingest.processed_rows(source.drop(dataset, file_date), dataset).drop("file_date")
+    """Ids of ``dataset`` whose mart-relevant columns differ between two drops
+    (added and removed ids included)."""
+    columns = list(MART_INPUTS[dataset])
+    now = ingest.processed_rows(source.drop(dataset, file_date), dataset).select(*columns)
     if previous is None:
         return now.select(key).distinct()
-    before = ingest.processed_rows(source.drop(dataset, previous), dataset).drop("file_date")
+    before = ingest.processed_rows(source.drop(dataset, previous), dataset).select(*columns)
     return now.exceptAll(before).unionByName(before.exceptAll(now)).select(key).distinct()
 
 
