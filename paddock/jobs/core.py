@@ -138,7 +138,7 @@ def refresh_touched_seasons(spark: SparkSession, root: str, file_date: str | Non
     for d in [d for d in dates if d <= file_date]:
         pipeline.load_drop(spark, source, wh, d, report=False)
     earlier = [d for d in dates if d < file_date]
-    named, _ = pipeline.touched_seasons(spark, source, wh, file_date, earlier[-1] if earlier else None)
+    named = pipeline.touched(spark, source, wh, file_date, earlier[-1] if earlier else None).named_years
     years = spark.createDataFrame([(y,) for y in named], "race_year INT")
     counts = []
     for table, column in (("driver_standings", "driver_rows"), ("constructor_standings", "constructor_rows")):

@@ -135,101 +135,123 @@ def refresh_marts(spark: SparkSession, warehouse: Warehouse, file_date: str, now
         )
 
 
-# Dimension columns the race report reads; edits elsewhere cannot change a mart.
-MART_INPUTS = {
+# Dimension columns the race report reads; edits elsewhere cannot change it.
+REPORT_INPUTS = {
     "races": ("race_id", "race_year", "name", "race_timestamp", "circuit_id"),
     "circuits": ("circuit_id", "location"),
     "drivers": ("driver_id", "name", "number", "nationality"),
     "constructors": ("constructor_id", "name"),
 }
 
+# Dimension columns that decide which report rows exist and what standings
+# read from them (a circuit or driver appearing or vanishing changes the
+# rows; a changed car number does not change any standing).
+STANDINGS_INPUTS = {
+    "races": ("race_id", "race_year", "circuit_id"),
+    "circuits": ("circuit_id",),
+    "drivers": ("driver_id", "name", "nationality"),
+    "constructors": ("constructor_id", "name"),
+}
 
-def changed_ids(source, dataset: str, file_date: str, previous: str | None, key: str) -> DataFrame:
-    """Ids of ``dataset`` whose mart-relevant columns differ between two drops
-    (added and removed ids included)."""
-    columns = list(MART_INPUTS[dataset])
+
+def changed_ids(source, dataset: str, file_date: str, previous: str | None, columns) -> DataFrame:
+    """Ids (first of ``columns``) of ``dataset`` whose ``columns`` differ
+    between two drops, ids present in only one of them included."""
+    columns = list(columns)
     now = ingest.processed_rows(source.drop(dataset, file_date), dataset).select(*columns)
     if previous is None:
-        return now.select(key).distinct()
+        return now.select(columns[0]).distinct()
     before = ingest.processed_rows(source.drop(dataset, previous), dataset).select(*columns)
-    return now.exceptAll(before).unionByName(before.exceptAll(now)).select(key).distinct()
+    return now.exceptAll(before).unionByName(before.exceptAll(now)).select(columns[0]).distinct()
 
 
-def touched_seasons(
-    spark: SparkSession, source, warehouse: Warehouse, file_date: str, previous: str | None, tables: dict | None = None
-) -> tuple[list, list]:
-    """Seasons whose race report or standings can change with drop ``file_date``.
+@dataclass(frozen=True)
+class Touched:
+    """What drop ``file_date`` can change in the marts."""
 
-    Returns (named, all): ``named`` are the seasons of races named by the
-    drop's results; ``all`` adds seasons reached through a dimension row that
-    changed since the previous drop, so refreshing them equals a full rebuild.
-    """
+    named_years: list  # seasons of races named by the drop's results
+    report_races: list  # race report partitions to rebuild
+    standings_years: list  # standings seasons to rebuild and re-rank
+
+
+def _races_hit(source, file_date, previous, inputs, results, races) -> DataFrame:
+    """Race ids whose report rows can change through a dimension edit."""
+    hit = changed_ids(source, "races", file_date, previous, inputs["races"])
+    circuits = changed_ids(source, "circuits", file_date, previous, inputs["circuits"])
+    hit = hit.unionByName(races.join(circuits, "circuit_id").select("race_id"))
+    for dim in ("drivers", "constructors"):
+        ids = changed_ids(source, dim, file_date, previous, inputs[dim])
+        hit = hit.unionByName(results.join(ids, inputs[dim][0], "left_semi").select("race_id"))
+    return hit.distinct()
+
+
+def touched(
+    spark: SparkSession, source, warehouse: Warehouse, file_date: str, previous: str | None, tables: dict | None = None
+) -> Touched:
+    """Races and seasons whose marts can change with drop ``file_date``, so
+    that rebuilding just them equals a full rebuild."""
     tables = tables or {t: warehouse.read(spark, t) for t in ("results", "races")}
     results = tables["results"]
     races = tables["races"].select("race_id", "race_year", "circuit_id")
-    named = results.where(F.col("file_date") == file_date).select("race_id").distinct().join(races, "race_id")
-    seasons = named.select("race_year")
+    named = results.where(F.col("file_date") == file_date).select("race_id").distinct()
+    report = named
+    standings = named.join(races, "race_id").select("race_year")
+    named_years = sorted(r[0] for r in standings.distinct().collect() if r[0] is not None)
     if previous is not None:
+        report = report.unionByName(_races_hit(source, file_date, previous, REPORT_INPUTS, results, races))
+        moved = _races_hit(source, file_date, previous, STANDINGS_INPUTS, results, races)
         before = ingest.processed_rows(source.drop("races", previous), "races").select("race_id", "race_year")
-        race_changed = changed_ids(source, "races", file_date, previous, "race_id")
-        seasons = seasons.unionByName(races.join(race_changed, "race_id").select("race_year"))
-        seasons = seasons.unionByName(before.join(race_changed, "race_id").select("race_year"))
-        circuit_changed = changed_ids(source, "circuits", file_date, previous, "circuit_id")
-        seasons = seasons.unionByName(races.join(circuit_changed, "circuit_id").select("race_year"))
-        for dim, key in (("drivers", "driver_id"), ("constructors", "constructor_id")):
-            ids = changed_ids(source, dim, file_date, previous, key)
-            hit = results.join(ids, key, "left_semi").select("race_id").distinct().join(races, "race_id")
-            seasons = seasons.unionByName(hit.select("race_year"))
-    named_years = sorted(r[0] for r in named.select("race_year").distinct().collect() if r[0] is not None)
-    all_years = sorted({r[0] for r in seasons.distinct().collect() if r[0] is not None} | set(named_years))
-    return named_years, all_years
-
-
-def refresh_seasons(
-    spark: SparkSession, warehouse: Warehouse, years: list, file_date: str, now: Column, tables: dict | None = None
-) -> dict:
-    """Rebuild the race report and both standings for ``years`` only.
+        standings = standings.unionByName(races.join(moved, "race_id").select("race_year"))
+        standings = standings.unionByName(before.join(moved, "race_id").select("race_year"))
+    report_races = sorted(r[0] for r in report.distinct().collect() if r[0] is not None)
+    years = sorted({r[0] for r in standings.distinct().collect() if r[0] is not None} | set(named_years))
+    return Touched(named_years, report_races, years)
 
-    Only partitions of those seasons' races and of those seasons are
-    rewritten; whole seasons are re-ranked. Returns the partitions written,
-    per table.
-    """
+
+def refresh_touched(
+    spark: SparkSession, warehouse: Warehouse, change: Touched, file_date: str, now: Column, tables: dict | None = None
+) -> dict:
+    """Rebuild the race report for the touched races and both standings for
+    the touched seasons (whole seasons re-ranked); other partitions keep their
+    files. Returns the partitions written, per table."""
     pres = warehouse.presentation
-    if not years:
-        return {}
-    in_years = F.col("race_year").isin(years)
     tables = _processed(spark, warehouse, tables)
 
     def read(table: str) -> DataFrame:
         return tables[table] if table in tables else warehouse.read(spark, table)
 
-    races = read("races").where(in_years)
-    report = marts.race_results(read("results"), races, read("circuits"), read("drivers"), read("constructors"), now)
-    _step(
-        spark,
-        pres,
-        "race_results",
-        file_date,
-        lambda: tb.refresh_partitions(report, pres.path("race_results"), "race_id", pres.staging("race_results", file_date)),
-    )
-    for table, build in (
-        ("driver_standings", marts.driver_standings),
-        ("constructor_standings", marts.constructor_standings),
-    ):
+    if change.report_races:
+        races = read("races").where(F.col("race_id").isin(change.report_races))
+        report = marts.race_results(read("results"), races, read("circuits"), read("drivers"), read("constructors"), now)
         _step(
             spark,
             pres,
-            table,
+            "race_results",
             file_date,
-            lambda table=table, build=build: tb.refresh_partitions(
-                build(read("race_results").where(in_years)), pres.path(table), "race_year", pres.staging(table, file_date)
-            ),
+            lambda: tb.refresh_partitions(report, pres.path("race_results"), "race_id", pres.staging("race_results", file_date)),
         )
-    race_ids = [r[0] for r in races.select("race_id").distinct().collect()]
+    if change.standings_years:
+        in_years = F.col("race_year").isin(change.standings_years)
+        for table, build in (
+            ("driver_standings", marts.driver_standings),
+            ("constructor_standings", marts.constructor_standings),
+        ):
+            _step(
+                spark,
+                pres,
+                table,
+                file_date,
+                lambda table=table, build=build: tb.refresh_partitions(
+                    build(warehouse.read(spark, "race_results").where(in_years)),
+                    pres.path(table),
+                    "race_year",
+                    pres.staging(table, file_date),
+                ),
+            )
     return {
-        "race_results": {"race_id": race_ids},
-        "driver_standings": {"race_year": years},
-        "constructor_standings": {"race_year": years},
+        "race_results": {"race_id": change.report_races},
+        "driver_standings": {"race_year": change.standings_years},
+        "constructor_standings": {"race_year": change.standings_years},
     }
 
 
@@ -296,18 +318,18 @@ def load_drop(
         )
     for table in ingest.DIMENSIONS + ingest.FACTS:
         if warehouse.has(spark, table):
-            touched = None
+            loaded = None
             if table in ingest.FACTS and file_date in source.drop_dates(table):
                 drop = source.drop(table, file_date).select("raceId").distinct()
-                touched = {"race_id": [r[0] for r in drop.collect()]}
-            tb.register(spark, proc, table, partitioned=table in ingest.FACTS, partitions=touched)
+                loaded = {"race_id": [r[0] for r in drop.collect()]}
+            tb.register(spark, proc, table, partitioned=table in ingest.FACTS, partitions=loaded)
     if all(warehouse.has(spark, t) for t in ("results", "races", "circuits", "drivers", "constructors")):
         tables = _processed(spark, warehouse, None)
         earlier = [d for d in all_drop_dates(source, DATASETS) if d < file_date]
         written: dict = {}
         if earlier and warehouse.has(spark, "race_results"):
-            _, years = touched_seasons(spark, source, warehouse, file_date, earlier[-1], tables)
-            written = refresh_seasons(spark, warehouse, years, file_date, now, tables)
+            change = touched(spark, source, warehouse, file_date, earlier[-1], tables)
+            written = refresh_touched(spark, warehouse, change, file_date, now, tables)
         else:
             refresh_marts(spark, warehouse, file_date, now, tables)
         merge_calculated(spark, warehouse, file_date, now, tables)
