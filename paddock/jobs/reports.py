@@ -22,13 +22,24 @@ from paddock.sources.schemas import DATASETS
 
 
 class Current:
-    """The processed tables after drop ``upto`` (default: the last drop)."""
+    """The processed tables after drop ``upto`` (default: the last drop).
 
-    def __init__(self, spark: SparkSession, root: str, upto: str | None = None):
+    Derived from the landed drops by default. Given a ``warehouse`` that the
+    loads maintain (and no ``upto``), the stored processed tables are read
+    instead, which is what a deployment's reports do.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, upto: str | None = None, warehouse=None):
+        self.spark = spark
         self.source = LandingTables(spark, root)
         self.upto = upto
+        self.warehouse = warehouse
 
     def _table(self, name: str, distinct: bool = False) -> DataFrame:
+        if self.warehouse is not None and self.upto is None:
+            spec = ingest.SPECS[name]
+            stored = self.warehouse.read(self.spark, name).select(*spec.output_columns, "file_date")
+            return stored.distinct() if distinct else stored
         return ingest.current_table(self.source, name, self.upto, distinct)
 
     @cached_property

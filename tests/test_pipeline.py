@@ -83,3 +83,23 @@ def test_refresh_touched_seasons_counts(spark):
     c = dict(con.sql(f"SELECT race_year, count(*) FROM ({core.CONSTRUCTOR_STANDINGS_SQL}) GROUP BY race_year").fetchall())
     for year, (dr, cr) in got.items():
         assert (dr, cr) == (d.get(year, 0), c.get(year, 0))
+
+
+def test_reports_over_stored_tables_equal_derived(spark):
+    from paddock.jobs import reports
+    from paddock.plans import laps
+
+    source = LandingTables(spark, data_dir("sf0.001"))
+    wh = _warehouse("stored")
+    pipeline.backfill(spark, source, wh, CLOCK)
+    stored = reports.Current(spark, data_dir("sf0.001"), warehouse=wh)
+    derived = reports.Current(spark, data_dir("sf0.001"))
+    for build in (laps.race_fastest_laps, laps.laps_led, laps.position_changes):
+        a, b = build(stored.distinct_lap_times), build(derived.distinct_lap_times)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    from pyspark.sql import functions as F
+
+    now = F.lit(CLOCK).cast("timestamp")
+    a = marts.driver_standings(marts.race_results(stored.results, stored.races, stored.circuits, stored.drivers, stored.constructors, now))
+    b = marts.driver_standings(marts.race_results(derived.results, derived.races, derived.circuits, derived.drivers, derived.constructors, now))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
