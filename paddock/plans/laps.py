@@ -19,15 +19,15 @@ CAR = ["race_id", "driver_id"]
 
 
 def single_row_cars(laps: DataFrame) -> DataFrame:
-    """Drop cars holding two distinct rows for one lap (shared guest entries)."""
-    doubled = (
-        laps.groupBy("race_id", "driver_id", "lap")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(*CAR)
-        .distinct()
-    )
-    return laps.join(doubled, CAR, "left_anti")
+    """Drop cars holding two distinct rows for one lap (shared guest entries).
+
+    Counted with a window over the car, so a later per-car window or
+    aggregation reuses the same shuffle. A car's rows are bounded by its laps.
+    """
+    car = Window.partitionBy(*CAR)
+    laps_seen = F.size(F.collect_set("lap").over(car)) + F.max(F.when(F.col("lap").isNull(), 1).otherwise(0)).over(car)
+    counted = laps.withColumn("_rows", F.count(F.lit(1)).over(car)).withColumn("_laps", laps_seen)
+    return counted.where(F.col("_rows") == F.col("_laps")).drop("_rows", "_laps")
 
 
 def race_fastest_laps(lap_times: DataFrame) -> DataFrame:
