@@ -60,17 +60,17 @@ def replay_upserts(
     staged = copies.withColumn("_first", F.min(v).over(by_key)).withColumn("_last", F.max(v).over(by_key))
     staged = staged.withColumn("_n_first", F.sum(F.when(v == F.col("_first"), F.col("_copies"))).over(by_key))
     kept = staged.where(v == F.col("_last"))
-    verdict = unambiguous(log.where(has_key), keys, version)
+    check = unambiguous(log.where(has_key), keys, version)
     if distinct:
         # Keyed rows left the copy count distinct already; keys null or not never coincide.
-        return require(kept.select(*cols).unionByName(unkeyed.distinct()), verdict)
+        return require(kept.select(*cols).unionByName(unkeyed.distinct()), check)
     times = F.when(F.col("_last") == F.col("_first"), F.col("_copies")).otherwise(F.col("_n_first"))
     keyed = kept.select(*cols, F.explode(F.sequence(F.lit(1), times.cast("int"))).alias("_copy")).drop("_copy")
-    return require(keyed.unionByName(unkeyed), verdict)
+    return require(keyed.unionByName(unkeyed), check)
 
 
 def unambiguous(log: DataFrame, keys: Sequence[str], version: str = VERSION) -> DataFrame:
-    """A one-row verdict that fails if a non-first version of a key holds
+    """A one-row check that fails if a non-first version of a key holds
     several rows (an upsert of that version would be ambiguous).
 
     Two narrow aggregations over (key, version) only, both combined map-side.
@@ -91,12 +91,12 @@ def unambiguous(log: DataFrame, keys: Sequence[str], version: str = VERSION) ->
     return per_key.agg(F.coalesce(F.max(failure).cast("int"), F.lit(1)).alias("_ok"))
 
 
-def require(result: DataFrame, verdict: DataFrame) -> DataFrame:
-    """``result``, evaluated only together with its one-row ``verdict``.
+def require(result: DataFrame, check: DataFrame) -> DataFrame:
+    """``result``, evaluated only together with its one-row ``check``.
 
-    The verdict is a scalar subquery in a filter: Spark runs it once before
+    The check is a scalar subquery in a filter: Spark runs it once before
     the query, and no filter or projection of the result can skip it, so a
     query over a state that is undefined always fails, not only when it
     touches the offending rows.
     """
-    return result.where(verdict.select("_ok").scalar() == F.lit(1))
+    return result.where(check.select("_ok").scalar() == F.lit(1))

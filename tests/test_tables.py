@@ -1,4 +1,4 @@
-"""The upsert and history-merge contract on small made-up rows."""
+"""The upsert and history-merge rules on small made-up rows."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def _upsert(spark, path, rows, tag):
     return tb.upsert(src, path, ["k", "part"], "part", os.path.join(os.path.dirname(path), f"staging-{tag}"))
 
 
-def test_upsert_contract(spark):
+def test_upsert_rules(spark):
     path = os.path.join(_fresh(), "t")
     # missing table: created from the source, repeated keys included
     assert _upsert(spark, path, [(1, 1, "a", "d1"), (1, 1, "a2", "d1"), (2, 1, "b", "d1"), (None, 2, "n", "d1"), (3, 2, "c", "d1")], 1) == "created"
