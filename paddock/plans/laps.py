@@ -192,36 +192,44 @@ def pit_duration_check(pit_stops_log: DataFrame) -> DataFrame:
 
 
 def driver_stints(lap_times: DataFrame, pit_stops_log: DataFrame) -> DataFrame:
-    """Stints between pit stops: laps 1..p1, p1+1..p2, ..., pk+1..last lap."""
-    laps = single_row_cars(lap_times)
-    last = laps.groupBy(*CAR).agg(F.max("lap").alias("_last"))
-    pits = (
-        pit_laps(pit_stops_log)
-        .join(last, CAR)
-        .where((F.col("lap") >= 1) & (F.col("lap") <= F.col("_last")))
-        .select(*CAR, F.col("lap").alias("end_lap"))
-    )
-    # Stint ends: every pit lap, and the car's last lap.
-    ends = pits.unionByName(last.select(*CAR, F.col("_last").alias("end_lap"))).distinct()
-    by_end = Window.partitionBy(*CAR).orderBy("end_lap")
-    bounds = ends.withColumn("first_lap", F.coalesce(F.lag("end_lap").over(by_end) + 1, F.lit(1))).where(
-        F.col("first_lap") <= F.col("end_lap")
-    )
-    bounds = bounds.withColumn("stint", F.row_number().over(by_end)).select(
-        *CAR, "stint", "first_lap", F.col("end_lap").alias("last_lap")
-    )
-    # A lap's stint is 1 + the number of pit laps before it (only the last
-    # stint can be empty, so this matches the numbering of non-empty stints).
-    marks = laps.where(F.col("lap") >= 1).select(*CAR, "lap", "milliseconds", F.lit(0).alias("_pit")).unionByName(
-        pits.select(*CAR, F.col("end_lap").alias("lap"), F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("_pit"))
+    """Stints between pit stops: laps 1..p1, p1+1..p2, ..., pk+1..last lap.
+
+    A car's pit laps (a handful) are gathered into a sorted array; its stint
+    ends are those within 1..last lap plus the last lap. A lap belongs to
+    stint 1 + (number of ends before it). Everything after the per-car window
+    stays on the car's partition.
+    """
+    car = Window.partitionBy(*CAR)
+    laps = single_row_cars(lap_times).withColumn("_last", F.max("lap").over(car))
+    stops = pit_laps(pit_stops_log).groupBy(*CAR).agg(F.collect_set("lap").alias("_pits"))
+    last = F.col("_last")
+    ends = F.array_sort(
+        F.array_distinct(
+            F.concat(
+                F.filter(F.coalesce(F.col("_pits"), F.array().cast("array<int>")), lambda p: (p >= 1) & (p <= last)),
+                F.array(last),
+            )
+        )
     )
-    before = Window.partitionBy(*CAR).orderBy("lap", "_pit").rowsBetween(Window.unboundedPreceding, -1)
+    per_lap = laps.join(stops, CAR, "left").withColumn("_ends", ends)
     lap_stint = (
-        marks.withColumn("stint", F.coalesce(F.sum("_pit").over(before), F.lit(0)) + 1)
-        .where(F.col("_pit") == 0)
+        per_lap.where(F.col("lap") >= 1)
+        .withColumn("stint", F.size(F.filter("_ends", lambda e: e < F.col("lap"))) + 1)
         .groupBy(*CAR, "stint")
         .agg(F.count(F.lit(1)).alias("timed_laps"), F.avg("milliseconds").alias("avg_ms"))
     )
+    bounds = (
+        per_lap.groupBy(*CAR)
+        .agg(F.first("_ends").alias("_ends"))
+        .select(*CAR, "_ends", F.posexplode("_ends").alias("_i", "last_lap"))
+        .select(
+            *CAR,
+            (F.col("_i") + 1).cast("int").alias("stint"),
+            F.when(F.col("_i") == 0, F.lit(1)).otherwise(F.element_at("_ends", F.col("_i")) + 1).alias("first_lap"),
+            "last_lap",
+        )
+        .where(F.col("first_lap") <= F.col("last_lap"))
+    )
     return bounds.join(lap_stint, [*CAR, "stint"], "left").select(
         *CAR,
         "stint",
