@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import session
+from paddock.operators import replay
 from paddock.operators import tables as tb
 from paddock.plans import analysis, ingest, marts, pipeline
 from paddock.sources.landing import LandingTables, all_drop_dates
@@ -168,16 +169,33 @@ def race_results_at(spark: SparkSession, root: str, upto: str | None, created=No
 
 
 def calculated_at(spark: SparkSession, root: str, upto: str | None = None) -> DataFrame:
-    """The scored-results table after one merge run per drop up to ``upto``."""
+    """The scored-results table after one merge run per drop up to ``upto``.
+
+    All runs are one plan: every result version is tagged with the runs it can
+    belong to (its drop or later), every dimension snapshot with the runs it
+    serves, and the replay and joins carry the run as one more key. The drop
+    list is small, so the tags are literal arrays exploded per row.
+    """
     source = landing(spark, root)
-    runs = None
-    for d in _dates_upto(source, "results", upto):
-        t = {name: ingest.current_table(source, name, d) for name in ("results", "drivers", "constructors", "races")}
-        run = marts.calculated_source(t["results"], t["drivers"], t["constructors"], t["races"])
-        run = run.withColumn("_run", F.lit(d))
-        runs = run if runs is None else runs.unionByName(run)
+    runs = _dates_upto(source, "results", upto)
+    run_list = F.array(*[F.lit(r) for r in runs])
+    log = ingest.processed_rows(source.log("results"), "results").where(F.col("file_date") <= F.lit(runs[-1]))
+    tagged = log.withColumn("_run", F.explode(F.filter(run_list, lambda r: r >= F.col("file_date"))))
+    results = replay.replay_upserts(tagged, list(ingest.SPECS["results"].keys) + ["_run"])
+    dims = {}
+    for name in ("drivers", "constructors", "races"):
+        dates = source.drop_dates(name)
+        serves = {}
+        for r in runs:
+            snapshot = [d for d in dates if d <= r]
+            if snapshot:
+                serves.setdefault(snapshot[-1], []).append(r)
+        served = F.create_map(*[x for d, rs in serves.items() for x in (F.lit(d), F.array(*[F.lit(r) for r in rs]))])
+        rows = ingest.processed_rows(source.log(name), name).where(F.col("file_date").isin(list(serves)))
+        dims[name] = rows.withColumn("_run", F.explode(F.element_at(served, F.col("file_date"))))
+    source_rows = marts.calculated_source(results, dims["drivers"], dims["constructors"], dims["races"], by=("_run",))
     now = _now()
-    return marts.calculated_history(runs, lambda run: now)
+    return marts.calculated_history(source_rows, lambda run: now)
 
 
 # --- presentation layer --------------------------------------------------------

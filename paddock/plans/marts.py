@@ -117,20 +117,22 @@ def constructor_standings(race_results_df: DataFrame) -> DataFrame:
 
 
 def calculated_source(
-    results: DataFrame, drivers: DataFrame, constructors: DataFrame, races: DataFrame
+    results: DataFrame, drivers: DataFrame, constructors: DataFrame, races: DataFrame, by: tuple = ()
 ) -> DataFrame:
     """Top-ten finishes with era-neutral points (11 - position).
 
     ``points`` is stored as an integer, truncated toward zero (4.5 becomes 4).
     The circuit is not needed, so races at unknown circuits still count.
+    Columns in ``by`` (such as a run tag) are carried and joined on as well.
     """
+    by = list(by)
     top = results.where(F.col("position") <= 10).select(
-        "race_id", "driver_id", "constructor_id", "position", "points"
+        "race_id", "driver_id", "constructor_id", "position", "points", *by
     )
     joined = (
-        top.join(drivers.select("driver_id", F.col("name").alias("driver_name")), "driver_id")
-        .join(constructors.select("constructor_id", F.col("name").alias("team_name")), "constructor_id")
-        .join(races.select("race_id", "race_year"), "race_id")
+        top.join(drivers.select("driver_id", F.col("name").alias("driver_name"), *by), ["driver_id", *by])
+        .join(constructors.select("constructor_id", F.col("name").alias("team_name"), *by), ["constructor_id", *by])
+        .join(races.select("race_id", "race_year", *by), ["race_id", *by])
     )
     return joined.select(
         "race_year",
@@ -141,6 +143,7 @@ def calculated_source(
         "position",
         F.col("points").cast("int").alias("points"),
         fn.normalized_points("position").cast("int").alias("calculated_points"),
+        *by,
     )
 
 
