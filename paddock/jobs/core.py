@@ -137,7 +137,7 @@ def refresh_touched_seasons(spark: SparkSession, root: str, file_date: str | Non
     file_date = file_date or dates[-1]
     wh = _warehouse(spark, "refresh_touched_seasons")
     for d in [d for d in dates if d <= file_date]:
-        pipeline.load_drop(spark, source, wh, d, report=False)
+        pipeline.load_drop(spark, source, wh, d, report=False, scored=False)
     earlier = [d for d in dates if d < file_date]
     named = pipeline.touched(spark, source, wh, file_date, earlier[-1] if earlier else None).named_years
     years = spark.createDataFrame([(y,) for y in named], "race_year INT")

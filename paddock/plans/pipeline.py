@@ -297,11 +297,14 @@ def load_drop(
     file_date: str,
     load_time: dt.datetime | None = None,
     report: bool = True,
+    scored: bool = True,
 ) -> DataFrame | None:
     """Carry drop ``file_date`` from ``source`` into the warehouse.
 
     Earlier drops must already be loaded. Returns table row counts after it
-    (a lazy DataFrame), or None without ``report``.
+    (a lazy DataFrame), or None without ``report``. Without ``scored`` the
+    scored-results merge is left out (for jobs that need only the report and
+    standings).
     """
     ensure_layers(spark, warehouse)
     now = F.lit(load_time or dt.datetime.now()).cast("timestamp")
@@ -332,8 +335,9 @@ def load_drop(
             written = refresh_touched(spark, warehouse, change, file_date, now, tables)
         else:
             refresh_marts(spark, warehouse, file_date, now, tables)
-        merge_calculated(spark, warehouse, file_date, now, tables)
-        for table in PRESENTATION_TABLES:
+        if scored:
+            merge_calculated(spark, warehouse, file_date, now, tables)
+        for table in [t for t in PRESENTATION_TABLES if warehouse.has(spark, t)]:
             tb.register(
                 spark, warehouse.presentation, table, partitioned=table in MART_PARTITIONS, partitions=written.get(table)
             )
