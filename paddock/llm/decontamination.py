@@ -156,8 +156,8 @@ def find_leaks(
     docs = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     scanned = _stretches(docs, bitmap, sizes).withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
-    placed = scanned.select("row", "id", "n_words", F.explode_outer("stretches").alias("stretch"))
-    stretches = placed.where("stretch is not null").groupBy("stretch").count().withColumn("words", F.split("stretch", " "))
+    placed = scanned.select("row", F.explode("stretches").alias("stretch"))
+    stretches = placed.groupBy("stretch").count().withColumn("words", F.split("stretch", " "))
     parts = [
         stretches.where(F.size("words") >= size).select(
             "stretch", "words", "count", F.posexplode(_shingles(F.col("words"), size)).alias("at", "shingle")
@@ -191,11 +191,12 @@ def find_leaks(
     hits = found.select("stretch", "item", place.alias("word")).groupBy("stretch").agg(
         F.count_distinct("word").alias("hit"), F.collect_set("item").alias("items")
     )
-    return (
-        placed.join(hits, "stretch", "left")
-        .groupBy("row", "id", "n_words")
-        .agg(F.coalesce(F.sum("hit"), F.lit(0)).alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-        .select(F.col("id").alias(id_column), "n_words", "n_hit", "items")
+    leaks = placed.join(hits, "stretch").groupBy("row").agg(
+        F.sum("hit").alias("hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
+    )
+    return scanned.join(leaks, "row", "left").select(
+        F.col("id").alias(id_column), "n_words", F.coalesce("hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
 
 
