@@ -38,8 +38,10 @@ _GREEK_LATIN = "ovipaABEZHIKMNOPTYX"
 _LOOKALIKES = dict(zip(_CYRILLIC + _GREEK, _CYRILLIC_LATIN + _GREEK_LATIN))
 _LOOKALIKES |= {chr(0xFF01 + i): chr(0x21 + i) for i in range(94)}  # full-width ASCII
 _LOOKALIKES |= {chr(zero + i): str(i) for zero in (0x660, 0x6F0, 0x966) for i in range(10)}  # Arabic, Persian, Devanagari digits
-_LOOKALIKES |= dict.fromkeys("۔。․", ".") | dict.fromkeys("‐‑–", "-") | dict.fromkeys("\xa0  ", " ")
-_LOOKALIKES |= dict.fromkeys("​‌‍⁠﻿\xad", "")  # invisible
+_LOOKALIKES |= dict.fromkeys(map(chr, (0x6D4, 0x2024, 0x3002)), ".")
+_LOOKALIKES |= dict.fromkeys(map(chr, (0x2010, 0x2011, 0x2013)), "-")
+_LOOKALIKES |= dict.fromkeys(map(chr, (0xA0, 0x2009, 0x202F)), " ")
+_LOOKALIKES |= dict.fromkeys(map(chr, (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)), "")  # invisible
 _LOOKALIKE = re.compile("[" + re.escape("".join(_LOOKALIKES)) + "]")
 
 _DIGITS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789")) | {"oh": "0"}
