@@ -166,7 +166,7 @@ def encode_documents(
         for batch in batches:
             for part in slices(batch, "text"):
                 ids = coder.encode([t or "" for t in part.column("text").to_pylist()])
-                lists = [np.array(x.split(",") if x else [], dtype=np.int32) for x in ids]
+                lists = [np.fromstring(x, dtype=np.int32, sep=",") for x in ids]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(lists, pa.list_(pa.int32()))], ["id", "ids"])
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
