@@ -133,14 +133,14 @@ def refresh_touched_seasons(spark: SparkSession, root: str, file_date: str | Non
     rebuild the marts only for the seasons it touched; rows per touched season
     in both standings afterwards."""
     source = landing(spark, root)
-    dates = all_drop_dates(source, DATASETS)
+    inputs = pipeline.REPORT_DATASETS
+    dates = all_drop_dates(source, inputs)
     file_date = file_date or dates[-1]
     wh = _warehouse(spark, "refresh_touched_seasons")
     for d in [d for d in dates if d <= file_date]:
-        pipeline.load_drop(spark, source, wh, d, report=False, scored=False)
-    earlier = [d for d in dates if d < file_date]
-    named = pipeline.touched(spark, source, wh, file_date, earlier[-1] if earlier else None).named_years
-    years = spark.createDataFrame([(y,) for y in named], "race_year INT")
+        pipeline.load_drop(spark, source, wh, d, report=False, scored=False, datasets=inputs)
+    races = source.drop("races", file_date).select("raceId", F.col("year").alias("race_year")).where("race_year IS NOT NULL")
+    years = races.join(source.drop("results", file_date).select("raceId"), "raceId", "left_semi").select("race_year").distinct()
     counts = []
     for table, column in (("driver_standings", "driver_rows"), ("constructor_standings", "constructor_rows")):
         counts.append(wh.read(spark, table).groupBy("race_year").agg(F.count(F.lit(1)).alias(column)))
@@ -235,7 +235,6 @@ def calculated_race_results(spark: SparkSession, root: str, upto: str | None = N
     source = landing(spark, root)
     wh = _warehouse(spark, "calculated_race_results")
     path = wh.presentation.path("calculated_race_results")
-    pipeline.ensure_calculated_table(spark, path)
     for d in _dates_upto(source, "results", upto):
         t = {name: ingest.current_table(source, name, d) for name in ("results", "drivers", "constructors", "races")}
         run = marts.calculated_source(t["results"], t["drivers"], t["constructors"], t["races"])
@@ -246,6 +245,7 @@ def calculated_race_results(spark: SparkSession, root: str, upto: str | None = N
             marts.CALCULATED_UPDATED,
             wh.presentation.staging("calculated_race_results", d),
             _now(),
+            pipeline.CALCULATED_SCHEMA,
         )
     return wh.read(spark, "calculated_race_results").select(*marts.CALCULATED_COLUMNS)
 

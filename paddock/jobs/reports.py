@@ -303,7 +303,7 @@ def quarantine_invalid_results(spark: SparkSession, root: str, file_date: str |
     run = session.new_run_dir(spark, "quarantine")
     accepted, rejected = quality.split_results_drop(source, file_date)
     quarantine = f"{run}/processed/results_quarantine"
-    tb.overwrite_table(rejected, quarantine, "file_date")
+    tb.overwrite_table(rejected, quarantine, f"{run}/staging/quarantine", "file_date", gather=False)
     now = F.lit(dt.datetime.now()).cast("timestamp")
     rows = ingest.with_audit(ingest.processed_rows(accepted, "results"), now)
     spec = ingest.SPECS["results"]

@@ -11,9 +11,15 @@ DataFrame plan over the affected partitions and published in two phases:
    partition overwrite, which leaves untouched partitions' files alone.
 
 Phase 1 never changes the table, so any failure there (including an ambiguous
-match) leaves it unchanged. Phase 2 is idempotent, so a load that stops during
-it is finished by running it again from the same staging folder. Publishing is
-not atomic across partitions, and one writer per table is assumed.
+match) leaves it unchanged. Phase 2 can be repeated. A first load, and a load
+that replaces a whole table, write it directly.
+
+Every load has a staging folder of its own, where it notes how far it came. A
+load that stopped is started again with the same folder: it finishes publishing
+what it staged, writes a half-written first load anew, and does nothing if only
+the caller did not learn that it was done. A new load, even of an old drop, takes
+a new folder. Publishing is not atomic across partitions, and one writer per
+table is assumed.
 """
 
 from __future__ import annotations
@@ -100,27 +106,63 @@ def _guard_target(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds files that are not a table written here; refusing to replace it")
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace a stored table whole; rows absent from ``df`` disappear."""
-    spark = df.sparkSession
-    _guard_target(spark, path)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = _by_partition(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
+class Load:
+    """How far one load of a table came, noted in its staging folder."""
+
+    def __init__(self, spark: SparkSession, staging: str):
+        self.spark, self.folder = spark, staging.rstrip("/")
+        self.merged, self.source = f"{self.folder}/merged", f"{self.folder}/source"
+        self.made: list[str] = []
+
+    def _reached(self, mark: str) -> bool:
+        return fs.exists(self.spark, f"{self.folder}/{mark}")
+
+    @property
+    def published(self) -> bool:
+        return self._reached("published")
+
+    @property
+    def staged(self) -> bool:
+        return fs.is_table(self.spark, self.merged)
+
+    def replaces(self, path: str) -> None:
+        """Note that this load writes the table whole, so that it may do so again."""
+        if not self._reached("replacing"):
+            _guard_target(self.spark, path)
+            fs.touch(self.spark, f"{self.folder}/replacing")
+
+    def creates(self, path: str) -> bool:
+        """Whether this load is the table's first one, also if it has been started before."""
+        if not self._reached("replacing") and (self.staged or fs.is_table(self.spark, path)):
+            return False
+        self.replaces(path)
+        return True
+
+    def finish(self) -> None:
+        """Note that the table is complete, and remove what this run staged."""
+        fs.touch(self.spark, f"{self.folder}/published")
+        for folder in self.made:
+            fs.remove(self.spark, folder)
+
+
+def _write(df: DataFrame, path: str, partition_by: str | None, gather: bool = True) -> None:
+    """Write a table; without ``gather``, every task writes its rows of each partition value.
+
+    Gathering keeps files few where there are many values, and would send all
+    rows through a few tasks where there are few.
+    """
+    writer = (_by_partition(df, partition_by) if partition_by and gather else df).write.mode("overwrite")
+    writer = writer.partitionBy(partition_by) if partition_by else writer
     writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
 
 
-def create_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
-    """First load of a partitioned table: one folder per partition value."""
-    spark = df.sparkSession
-    _guard_target(spark, path)
-    (
-        _by_partition(df, partition_by)
-        .write.mode("error")
-        .partitionBy(partition_by)
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .parquet(path)
-    )
+def overwrite_table(df: DataFrame, path: str, staging: str, partition_by: str | None = None, gather: bool = True) -> None:
+    """Replace a stored table whole; rows absent from ``df`` disappear."""
+    load = Load(df.sparkSession, staging)
+    if not load.published:
+        load.replaces(path)
+        _write(df, path, partition_by, gather)
+        load.finish()
 
 
 def _key_match(keys: Sequence[str], left: str, right: str, null_safe: bool) -> Column:
@@ -143,23 +185,17 @@ def merge_replace(
     """
     cols = target.columns
     src = source.select(*cols).withColumn("_src_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    t, s = target.alias("t"), src.alias("s")
+    t, s = target.withColumn("_stored", F.lit(True)).alias("t"), src.alias("s")
     matched = F.col("s._src_rows").isNotNull()
     message = F.concat(
         F.lit("ambiguous upsert: several source rows match stored key "),
         F.to_json(F.struct(*[F.col(f"t.{k}") for k in keys])),
     )
-    guard = F.when(matched & (F.col("s._src_rows") > 1), F.raise_error(message))
-    kept = t.join(s, _key_match(keys, "t", "s", null_safe), "left").select(
-        *[
-            F.when(matched, F.coalesce(guard, F.col(f"s.{c}"))).otherwise(F.col(f"t.{c}")).alias(c)
-            if c == cols[0]
-            else F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-            for c in cols
-        ]
-    )
-    inserted = s.join(t, _key_match(keys, "s", "t", null_safe), "left_anti").select(*cols)
-    return kept.unionByName(inserted)
+    guard = F.when(F.col("t._stored") & (F.col("s._src_rows") > 1), F.raise_error(message))
+    joined = t.join(s, _key_match(keys, "t", "s", null_safe), "full_outer")
+    value = lambda c: F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
+    first = F.coalesce(guard.cast(target.schema[cols[0]].dataType), value(cols[0])).alias(cols[0])
+    return joined.select(first, *[value(c).alias(c) for c in cols[1:]])
 
 
 def _publish(spark: SparkSession, staged: str, path: str, partition_by: str | None, schema) -> None:
@@ -175,18 +211,10 @@ def _publish(spark: SparkSession, staged: str, path: str, partition_by: str | No
         df.write.mode("overwrite").parquet(path)
 
 
-def _stage(df: DataFrame, staged: str, partition_by: str | None) -> None:
+def _stage(df: DataFrame, load: Load, partition_by: str | None, gather: bool = True) -> None:
+    load.made.append(load.merged)
     try:
-        if partition_by:
-            (
-                _by_partition(df, partition_by)
-                .write.mode("overwrite")
-                .partitionBy(partition_by)
-                .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-                .parquet(staged)
-            )
-        else:
-            df.write.mode("overwrite").parquet(staged)
+        _write(df, load.merged, partition_by, gather)
     except Exception as exc:
         if "ambiguous upsert" in str(exc):
             detail = str(exc).split("ambiguous upsert", 1)[1].split("SQLSTATE", 1)[0].strip()
@@ -224,45 +252,60 @@ def upsert(
     """Keyed upsert of ``source`` into the partitioned table at ``path``.
 
     A missing table is created from ``source`` (the key is not used). Later
-    loads rewrite only the partitions the source touches. ``staging`` is a
-    fresh folder owned by this load. Returns "created" or "merged".
+    loads rewrite only the partitions the source touches. ``staging`` is this
+    load's own folder. Returns "created" or "merged".
     """
     spark = source.sparkSession
-    _guard_target(spark, path)
-    if not fs.is_table(spark, path):
-        create_partitioned(source, path, partition_by)
+    load = Load(spark, staging)
+    if load.published:
+        return "merged"
+    if load.creates(path):
+        _write(source, path, partition_by)
+        load.finish()
         return "created"
-    if not fs.is_table(spark, f"{staging}/merged"):
+    if not load.staged:
         schema = source.schema
         # The source is read several times: materialize it once.
-        src_path = f"{staging}/source"
-        source.write.mode("overwrite").parquet(src_path)
-        src = read_table(spark, src_path, schema)
+        load.made.append(load.source)
+        source.write.mode("overwrite").parquet(load.source)
+        src = read_table(spark, load.source, schema)
         touched = [r[0] for r in src.select(partition_by).distinct().collect()]
         if partition_by not in keys:
             whole = read_table(spark, path, schema)
             hit = whole.join(src.select(*keys), list(keys), "left_semi").select(partition_by).distinct()
             touched = sorted(set(touched) | {r[0] for r in hit.collect()}, key=lambda v: (v is None, v))
         target = read_partitions(spark, path, partition_by, touched, schema)
-        _stage(merge_replace(target, src, keys, null_safe), f"{staging}/merged", partition_by)
-    _publish(spark, f"{staging}/merged", path, partition_by, source.schema)
+        _stage(merge_replace(target, src, keys, null_safe), load, partition_by)
+    _publish(spark, load.merged, path, partition_by, source.schema)
+    load.finish()
     return "merged"
 
 
-def refresh_partitions(df: DataFrame, path: str, partition_by: str, staging: str) -> str:
-    """Replace exactly the partitions ``df`` holds rows for; keep all others.
+def refresh_partitions(
+    df: DataFrame, path: str, partition_by: str, staging: str, touched: Sequence = (), gather: bool = True
+) -> str:
+    """Replace the partitions ``df`` holds rows for, and empty the other ``touched`` ones; keep the rest.
 
     For marts recomputed from their inputs: a recomputed partition is whole,
-    so it replaces the stored one instead of being merged row by row.
+    so it replaces the stored one instead of being merged row by row, and one
+    that was recomputed without any rows has none any more.
     """
     spark = df.sparkSession
-    _guard_target(spark, path)
-    if not fs.is_table(spark, path):
-        create_partitioned(df, path, partition_by)
+    load = Load(spark, staging)
+    if load.published:
+        return "refreshed"
+    if load.creates(path):
+        _write(df, path, partition_by, gather)
+        load.finish()
         return "created"
-    if not fs.is_table(spark, f"{staging}/merged"):
-        _stage(df, f"{staging}/merged", partition_by)
-    _publish(spark, f"{staging}/merged", path, partition_by, df.schema)
+    if not load.staged:
+        _stage(df, load, partition_by, gather)
+    _publish(spark, load.merged, path, partition_by, df.schema)
+    emptied = {f"{partition_by}={v}" for v in touched} & set(fs.list_dirs(spark, path)) - set(fs.list_dirs(spark, load.merged))
+    for folder in sorted(emptied):
+        # A file without rows takes the place of the old ones.
+        df.drop(partition_by).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+    load.finish()
     return "refreshed"
 
 
@@ -273,10 +316,11 @@ def merge_columns(
     update: Sequence[str],
     staging: str,
     now: Column,
+    schema: str | None = None,
     created: str = "created_date",
     updated: str = "updated_date",
 ) -> str:
-    """History-keeping merge into an unpartitioned table.
+    """History-keeping merge into an unpartitioned table, created with ``schema`` if it is missing.
 
     A stored row matched by one source row gets the ``update`` columns from it
     and ``updated`` set to ``now``; other columns keep their first values. An
@@ -285,37 +329,40 @@ def merge_columns(
     row make the merge fail with the table unchanged.
     """
     spark = source.sparkSession
-    _guard_target(spark, path)
-    if not fs.is_table(spark, f"{staging}/merged"):
-        target = read_table(spark, path)
+    load = Load(spark, staging)
+    if load.published:
+        return "merged"
+    first = load.creates(path)
+    if first or not load.staged:
+        target = spark.createDataFrame([], schema or source.schema) if first else read_table(spark, path)
         cols = target.columns
         src = source.withColumn("_src_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-        t, s = target.alias("t"), src.alias("s")
-        matched = F.col("s._src_rows").isNotNull()
+        t, s = target.withColumn("_stored", F.lit(True)).alias("t"), src.alias("s")
+        stored, matched = F.col("t._stored").isNotNull(), F.col("s._src_rows").isNotNull()
         message = F.concat(
             F.lit("ambiguous upsert: several source rows match stored key "),
             F.to_json(F.struct(*[F.col(f"t.{k}") for k in keys])),
         )
-        guard = F.when(matched & (F.col("s._src_rows") > 1), F.raise_error(message))
+        guard = F.when(stored & (F.col("s._src_rows") > 1), F.raise_error(message))
 
-        def kept_value(c: str) -> Column:
-            if c in update:
-                value = F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
+        def value(c: str) -> Column:
+            if c == created:
+                new = F.when(stored, F.col(f"t.{c}")).otherwise(now)
             elif c == updated:
-                value = F.when(matched, now).otherwise(F.col(f"t.{c}"))
+                new = F.when(stored & matched, now).otherwise(F.col(f"t.{c}"))
+            elif c in update:
+                new = F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
             else:
-                value = F.col(f"t.{c}")
-            if c == cols[0]:
-                value = F.coalesce(guard.cast(target.schema[c].dataType), value)
-            return value.cast(target.schema[c].dataType).alias(c)
-
-        kept = t.join(s, _key_match(keys, "t", "s", False), "left").select(*[kept_value(c) for c in cols])
-        inserted = (
-            s.join(t, _key_match(keys, "s", "t", False), "left_anti")
-            .withColumn(created, now)
-            .withColumn(updated, F.lit(None))
-            .select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols])
-        )
-        _stage(kept.unionByName(inserted), f"{staging}/merged", None)
-    _publish(spark, f"{staging}/merged", path, None, None)
+                new = F.when(stored, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}"))
+            kind = target.schema[c].dataType
+            return (F.coalesce(guard.cast(kind), new.cast(kind)) if c == cols[0] else new.cast(kind)).alias(c)
+
+        merged = t.join(s, _key_match(keys, "t", "s", False), "full_outer").select(*[value(c) for c in cols])
+        if first:
+            _write(merged, path, None)
+            load.finish()
+            return "created"
+        _stage(merged, load, None)
+    _publish(spark, load.merged, path, None, None)
+    load.finish()
     return "merged"

@@ -22,7 +22,7 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def teammate_components(results: DataFrame, races: DataFrame, max_iterations: int = 100) -> DataFrame:
+def teammate_components(results: DataFrame, races: DataFrame) -> DataFrame:
     """Drivers linked by sharing a team in a season, grouped into components.
 
     ``component_id`` is the smallest driver id of the component.
@@ -35,7 +35,7 @@ def teammate_components(results: DataFrame, races: DataFrame, max_iterations: in
     )
     members = members.checkpoint(eager=True)
     labels = members.select("driver_id").distinct().withColumn("label", F.col("driver_id"))
-    for _ in range(max_iterations):
+    while True:
         group_label = (
             members.join(labels, "driver_id")
             .groupBy("constructor_id", "race_year")
@@ -50,7 +50,13 @@ def teammate_components(results: DataFrame, races: DataFrame, max_iterations: in
             "driver_id", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
             (F.col("offered") < F.col("label")).alias("_changed"),
         )
-        updated = _keep(updated)
+        # A label is a driver of the same component, so its own label may be smaller still: long chains halve.
+        ahead = labels.select(F.col("driver_id").alias("label"), F.col("label").alias("_ahead"))
+        updated = _keep(
+            updated.join(ahead, "label").select(
+                "driver_id", F.least("label", "_ahead").alias("label"), (F.col("_changed") | (F.col("_ahead") < F.col("label"))).alias("_changed")
+            )
+        )
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("driver_id", "label")
         if changed == 0:
@@ -64,7 +70,7 @@ def teammate_components(results: DataFrame, races: DataFrame, max_iterations: in
 def _race_extents(results: DataFrame) -> DataFrame:
     """Per race and driver: best and worst classified position."""
     return (
-        results.where(F.col("driver_id").isNotNull() & F.col("position").isNotNull())
+        results.where("race_id IS NOT NULL AND driver_id IS NOT NULL AND position IS NOT NULL")
         .groupBy("race_id", "driver_id")
         .agg(F.min("position").alias("lo"), F.max("position").alias("hi"))
     )
@@ -89,7 +95,7 @@ def _out_weights(extents: DataFrame) -> DataFrame:
 
 
 def driver_pagerank(
-    results: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 1000
+    results: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """PageRank over the head-to-head graph of classified finishes.
 
@@ -98,7 +104,8 @@ def driver_pagerank(
     spread uniformly. Iterates until the L1 change is below ``tolerance``.
     """
     extents = _race_extents(results).checkpoint(eager=True)
-    nodes = extents.select("driver_id").distinct()
+    # A finish without a known race beats nobody, but its driver is still ranked.
+    nodes = results.where("driver_id IS NOT NULL AND position IS NOT NULL").select("driver_id").distinct().checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
@@ -109,7 +116,7 @@ def driver_pagerank(
     dangling = weights.where(F.col("out_weight") == 0).count() / n
     running = Window.partitionBy("race_id").orderBy(F.desc("value"), "kind").rowsBetween(Window.unboundedPreceding, 0)
     teleport = F.lit((1.0 - damping) / n)
-    for _ in range(max_iterations):
+    while True:
         share = F.when(F.col("out_weight") > 0, F.col("rank") / F.col("out_weight")).otherwise(0.0)
         rows = extents.join(ranks.select("driver_id", share.alias("s")), "driver_id")
         # Each (race, driver) row is a source of weight s at its worst place and

@@ -13,6 +13,7 @@ is what the reports read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -204,21 +205,23 @@ def current_table(source, dataset: str, upto: str | None = None, distinct: bool
     return replay.replay_upserts(log, spec.keys, upto=upto, distinct=distinct)
 
 
-def load_dataset(source, dataset: str, file_date: str, layer: tb.Layer, load_time: Column) -> str:
+def load_dataset(
+    source, dataset: str, file_date: str, layer: tb.Layer, load_time: Column, delivery: str | None = None
+) -> str:
     """Store one drop of ``dataset`` into the processed layer.
 
     Dimensions overwrite the table; facts upsert into it (creating it,
-    partitioned by race, on the first load). The staging folder is named by
-    the drop, so a load stopped while publishing is finished by running it
-    again. Returns what was done.
+    partitioned by race, on the first load). ``delivery`` names this load of the
+    drop: a load that stopped is finished by running it again with the same
+    name. Without one, it is a new load. Returns what was done.
     """
     spec = SPECS[dataset]
     rows = with_audit(processed_rows(source.drop(dataset, file_date), dataset), load_time)
     path = layer.path(dataset)
+    staging = layer.staging(dataset, f"{file_date}-{delivery or uuid.uuid4().hex}")
     if not spec.is_fact:
-        tb.overwrite_table(rows, path)
+        tb.overwrite_table(rows, path, staging)
         return "overwritten"
-    staging = layer.staging(dataset, file_date)
     return tb.upsert(rows, path, spec.keys, spec.partition_by, staging)
 
 

@@ -2,18 +2,19 @@
 
 ``load_drop`` runs, for one drop: the four dimension loads, the four fact
 loads, then the race report, both standings and the scored results. Every
-step records a completion marker named by the drop; a run that stopped part
-way is started again with the same arguments and skips completed steps, while
-a step that stopped while publishing finishes from its staged output (see
-``tables``). Drops must be loaded in date order; ``backfill`` does that for
-every drop found in the source.
+step records a completion marker named by the drop and its delivery; a run that
+stopped part way is started again with the same arguments, skips completed steps
+and finishes the one it stopped in (see ``tables``). Drops must be loaded in date
+order; ``backfill`` does that for every drop found in the source. A drop that is
+delivered again with corrections is loaded as another delivery, on top of what
+later drops brought.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,11 @@ from paddock.sources.schemas import DATASETS
 
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
 STORED_TABLES = DATASETS + PRESENTATION_TABLES
+REPORT_DATASETS = ingest.DIMENSIONS + ("results",)
+CALCULATED_SCHEMA = (
+    "race_year INT, team_name STRING, driver_id BIGINT, driver_name STRING, race_id BIGINT, "
+    "position INT, points INT, calculated_points INT, created_date TIMESTAMP, updated_date TIMESTAMP"
+)
 MART_PARTITIONS = {"race_results": "race_id", "driver_standings": "race_year", "constructor_standings": "race_year"}
 
 
@@ -58,17 +64,24 @@ class Warehouse:
         return fs.is_table(spark, self.path(table))
 
 
-def _marker(layer: tb.Layer, step: str, file_date: str) -> str:
-    return f"{layer.root.rstrip('/')}/_progress/{step}/{file_date}"
+@dataclass(frozen=True)
+class Delivery:
+    """One delivery of a drop: its date, and a name that tells it from repeats."""
+
+    file_date: str
+    name: str = "first"
 
+    def __str__(self) -> str:
+        return f"{self.file_date}-{self.name}"
 
-def _step(spark: SparkSession, layer: tb.Layer, step: str, file_date: str, run: Callable[[], object]) -> bool:
-    """Run ``run`` unless this step already completed for this drop."""
-    marker = _marker(layer, step, file_date)
-    if fs.is_table(spark, marker):
+
+def _step(spark: SparkSession, layer: tb.Layer, step: str, drop: Delivery, run: Callable[[], object]) -> bool:
+    """Run ``run`` unless this step already completed for this delivery."""
+    marker = f"{layer.root.rstrip('/')}/_progress/{step}/{drop}"
+    if fs.exists(spark, marker):
         return False
     run()
-    spark.range(1).write.mode("overwrite").parquet(marker)
+    fs.touch(spark, marker)
     return True
 
 
@@ -77,25 +90,14 @@ def ensure_layers(spark: SparkSession, warehouse: Warehouse) -> None:
     tb.ensure_database(spark, warehouse.presentation)
 
 
-def ensure_calculated_table(spark: SparkSession, path: str) -> None:
-    """Create the empty, typed scored-results table if it is missing."""
-    if fs.is_table(spark, path):
-        return
-    schema = (
-        "race_year INT, team_name STRING, driver_id BIGINT, driver_name STRING, race_id BIGINT, "
-        "position INT, points INT, calculated_points INT, created_date TIMESTAMP, updated_date TIMESTAMP"
-    )
-    spark.createDataFrame([], schema).write.mode("error").parquet(path)
-
-
 def _processed(spark: SparkSession, warehouse: Warehouse, tables: dict | None) -> dict:
     """The processed tables, each read (and its folders listed) once."""
     if tables is None:
-        tables = {t: warehouse.read(spark, t) for t in ingest.DIMENSIONS + ("results",)}
+        tables = {t: warehouse.read(spark, t) for t in REPORT_DATASETS}
     return tables
 
 
-def refresh_marts(spark: SparkSession, warehouse: Warehouse, file_date: str, now: Column, tables: dict | None = None) -> None:
+def refresh_marts(spark: SparkSession, warehouse: Warehouse, drop: Delivery, now: Column, tables: dict | None = None) -> None:
     """Recompute the race report and both standings and publish them.
 
     A recomputed partition is whole, so it replaces the stored partition.
@@ -110,14 +112,14 @@ def refresh_marts(spark: SparkSession, warehouse: Warehouse, file_date: str, now
         spark,
         pres,
         "race_results",
-        file_date,
+        drop,
         lambda: tb.refresh_partitions(
             marts.race_results(
                 read("results"), read("races"), read("circuits"), read("drivers"), read("constructors"), now
             ),
             pres.path("race_results"),
             "race_id",
-            pres.staging("race_results", file_date),
+            pres.staging("race_results", str(drop)),
         ),
     )
     for table, build in (
@@ -128,9 +130,9 @@ def refresh_marts(spark: SparkSession, warehouse: Warehouse, file_date: str, now
             spark,
             pres,
             table,
-            file_date,
+            drop,
             lambda table=table, build=build: tb.refresh_partitions(
-                build(read("race_results")), pres.path(table), "race_year", pres.staging(table, file_date)
+                build(read("race_results")), pres.path(table), "race_year", pres.staging(table, str(drop))
             ),
         )
 
@@ -209,7 +211,7 @@ def touched(
 
 
 def refresh_touched(
-    spark: SparkSession, warehouse: Warehouse, change: Touched, file_date: str, now: Column, tables: dict | None = None
+    spark: SparkSession, warehouse: Warehouse, change: Touched, drop: Delivery, now: Column, tables: dict | None = None
 ) -> dict:
     """Rebuild the race report for the touched races and both standings for
     the touched seasons (whole seasons re-ranked); other partitions keep their
@@ -227,8 +229,10 @@ def refresh_touched(
             spark,
             pres,
             "race_results",
-            file_date,
-            lambda: tb.refresh_partitions(report, pres.path("race_results"), "race_id", pres.staging("race_results", file_date)),
+            drop,
+            lambda: tb.refresh_partitions(
+                report, pres.path("race_results"), "race_id", pres.staging("race_results", str(drop)), change.report_races
+            ),
         )
     if change.standings_years:
         in_years = F.col("race_year").isin(change.standings_years)
@@ -240,12 +244,13 @@ def refresh_touched(
                 spark,
                 pres,
                 table,
-                file_date,
+                drop,
                 lambda table=table, build=build: tb.refresh_partitions(
                     build(warehouse.read(spark, "race_results").where(in_years)),
                     pres.path(table),
                     "race_year",
-                    pres.staging(table, file_date),
+                    pres.staging(table, str(drop)),
+                    change.standings_years,
                 ),
             )
     return {
@@ -255,12 +260,11 @@ def refresh_touched(
     }
 
 
-def merge_calculated(spark: SparkSession, warehouse: Warehouse, file_date: str, now: Column, tables: dict | None = None) -> None:
+def merge_calculated(spark: SparkSession, warehouse: Warehouse, drop: Delivery, now: Column, tables: dict | None = None) -> None:
     pres = warehouse.presentation
     path = pres.path("calculated_race_results")
 
     def run():
-        ensure_calculated_table(spark, path)
         tables_ = _processed(spark, warehouse, tables)
         source = marts.calculated_source(tables_["results"], tables_["drivers"], tables_["constructors"], tables_["races"])
         tb.merge_columns(
@@ -268,11 +272,12 @@ def merge_calculated(spark: SparkSession, warehouse: Warehouse, file_date: str,
             path,
             marts.CALCULATED_KEYS,
             marts.CALCULATED_UPDATED,
-            pres.staging("calculated_race_results", file_date),
+            pres.staging("calculated_race_results", str(drop)),
             now,
+            CALCULATED_SCHEMA,
         )
 
-    _step(spark, pres, "calculated_race_results", file_date, run)
+    _step(spark, pres, "calculated_race_results", drop, run)
 
 
 def table_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -298,45 +303,48 @@ def load_drop(
     load_time: dt.datetime | None = None,
     report: bool = True,
     scored: bool = True,
+    datasets: Sequence[str] = ingest.DIMENSIONS + ingest.FACTS,
+    delivery: str = "first",
 ) -> DataFrame | None:
     """Carry drop ``file_date`` from ``source`` into the warehouse.
 
     Earlier drops must already be loaded. Returns table row counts after it
     (a lazy DataFrame), or None without ``report``. Without ``scored`` the
-    scored-results merge is left out (for jobs that need only the report and
-    standings).
+    scored-results merge is left out, and only ``datasets`` are loaded (for jobs
+    that need only the report and standings). A corrected drop is loaded again
+    under another ``delivery`` name.
     """
     ensure_layers(spark, warehouse)
     now = F.lit(load_time or dt.datetime.now()).cast("timestamp")
-    proc = warehouse.processed
-    for dataset in ingest.DIMENSIONS + ingest.FACTS:
+    proc, drop = warehouse.processed, Delivery(file_date, delivery)
+    for dataset in datasets:
         if file_date not in source.drop_dates(dataset):
             continue
         _step(
             spark,
             proc,
             dataset,
-            file_date,
-            lambda dataset=dataset: ingest.load_dataset(source, dataset, file_date, proc, now),
+            drop,
+            lambda dataset=dataset: ingest.load_dataset(source, dataset, file_date, proc, now, delivery),
         )
-    for table in ingest.DIMENSIONS + ingest.FACTS:
+    for table in datasets:
         if warehouse.has(spark, table):
             loaded = None
             if table in ingest.FACTS and file_date in source.drop_dates(table):
-                drop = source.drop(table, file_date).select("raceId").distinct()
-                loaded = {"race_id": [r[0] for r in drop.collect()]}
+                races = source.drop(table, file_date).select("raceId").distinct()
+                loaded = {"race_id": [r[0] for r in races.collect()]}
             tb.register(spark, proc, table, partitioned=table in ingest.FACTS, partitions=loaded)
-    if all(warehouse.has(spark, t) for t in ("results", "races", "circuits", "drivers", "constructors")):
+    if all(warehouse.has(spark, t) for t in REPORT_DATASETS):
         tables = _processed(spark, warehouse, None)
-        earlier = [d for d in all_drop_dates(source, DATASETS) if d < file_date]
+        earlier = [d for d in all_drop_dates(source, datasets) if d < file_date]
         written: dict = {}
-        if earlier and warehouse.has(spark, "race_results"):
-            change = touched(spark, source, warehouse, file_date, earlier[-1], tables)
-            written = refresh_touched(spark, warehouse, change, file_date, now, tables)
+        if warehouse.has(spark, "race_results") and (earlier or delivery != "first"):
+            change = touched(spark, source, warehouse, file_date, earlier[-1] if earlier else None, tables)
+            written = refresh_touched(spark, warehouse, change, drop, now, tables)
         else:
-            refresh_marts(spark, warehouse, file_date, now, tables)
+            refresh_marts(spark, warehouse, drop, now, tables)
         if scored:
-            merge_calculated(spark, warehouse, file_date, now, tables)
+            merge_calculated(spark, warehouse, drop, now, tables)
         for table in [t for t in PRESENTATION_TABLES if warehouse.has(spark, t)]:
             tb.register(
                 spark, warehouse.presentation, table, partitioned=table in MART_PARTITIONS, partitions=written.get(table)

@@ -273,7 +273,7 @@ def update_driver_history(spark, path: str, drivers_drop: DataFrame, file_date:
             "driver_id", *DRIVER_ATTRIBUTES, F.lit(file_date).alias("valid_from"), F.lit(None).cast("string").alias("valid_to"),
             F.lit(True).alias("is_current"), F.lit(HISTORY_OPEN).alias("closed_by"),
         )
-        tb.create_partitioned(first, path, "closed_by")
+        tb.refresh_partitions(first, path, "closed_by", staging, gather=False)
         return
     schema = tb.read_table(spark, path).schema
     current = tb.read_partitions(spark, path, "closed_by", [HISTORY_OPEN], schema)
@@ -300,7 +300,7 @@ def update_driver_history(spark, path: str, drivers_drop: DataFrame, file_date:
         "driver_id", *DRIVER_ATTRIBUTES, "valid_from", F.lit(None).cast("string").alias("valid_to"),
         F.lit(True).alias("is_current"), F.lit(HISTORY_OPEN).alias("closed_by"),
     )
-    tb.refresh_partitions(closed.unionByName(still_open), path, "closed_by", staging)
+    tb.refresh_partitions(closed.unionByName(still_open), path, "closed_by", staging, gather=False)
 
 
 def column_profile(source, datasets) -> DataFrame:

@@ -8,6 +8,7 @@ when the session names none (local runs and tests).
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -15,7 +16,11 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, created locally if unset."""
+    """The session's shared checkpoint folder.
+
+    With none set, a local session gets a temporary folder. A cluster has no
+    folder that its machines share by default, so there it is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -23,6 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not re.match(r"local(\[|$)", sc.master):
+        raise ValueError(f"set spark.checkpoint.dir to storage that all machines of {sc.master} share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-checkpoints-"))
     return sc.getCheckpointDir()

@@ -33,3 +33,16 @@ def is_table(spark: SparkSession, path: str) -> bool:
     """True once a Spark write has committed at ``path``."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it, unless it exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        fs.create(hpath).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its content; for folders the caller has just made."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
