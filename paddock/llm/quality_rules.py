@@ -135,14 +135,12 @@ def judge_quality(
     Repeated rows are judged each, and other columns are ignored.
     """
     spark = documents.sparkSession
-    references = language_references(documents, text_column, lang_column)
     # At most 501 short rows. As a local table its size is known, so Spark broadcasts it.
-    known = spark.createDataFrame(references.collect(), references.schema)
-    overall = known.where(F.col("lang") == EVERY_LANGUAGE).select(*[F.col(c).alias(f"any_{c}") for c in ("common", "word_bins", "class_bins")])
-    own = known.where(F.col("lang") != EVERY_LANGUAGE).withColumnRenamed("lang", "own")
-    rows = _counted(documents, id_column, text_column, lang_column)
-    rows = rows.join(own, F.col("lang") == F.col("own"), "left").join(overall, F.lit(True), "left")
-    rows = rows.select("*", *[F.coalesce(c, f"any_{c}").alias(f"its_{c}") for c in ("common", "word_bins", "class_bins")])
+    references = language_references(documents, text_column, lang_column).toArrow()
+    own = spark.createDataFrame(references).withColumnRenamed("lang", "own")
+    overall = next((r for r in references.to_pylist() if r["lang"] == EVERY_LANGUAGE), {"common": [""], "word_bins": [0.0], "class_bins": [0.0]})
+    rows = _counted(documents, id_column, text_column, lang_column).join(own, F.col("lang") == F.col("own"), "left")
+    rows = rows.select("*", *[F.coalesce(c, F.lit(overall[c])).alias(f"its_{c}") for c in ("common", "word_bins", "class_bins")])
     n = F.col("n_words")
     times = [n - F.size(F.array_remove("words", F.coalesce(F.get("its_common", F.lit(k)), F.lit("")))) for k in range(COMMON_WORDS)]
     rows = rows.select("*", F.array(*times).alias("times"))
@@ -153,12 +151,13 @@ def judge_quality(
     word_distance = F.when(n >= min_words, divergence(word_shares, its("its_word_bins", COMMON_WORDS + 1)))
     class_distance = F.when(F.col("n_chars") >= min_chars, divergence(class_shares, its("its_class_bins", len(class_shares))))
     failed = (n < 10) | (100 * F.col("n_repeat_words") > 20 * n)
-    rows = rows.select(
-        F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        class_distance.alias("class_distance"), word_distance.alias("word_distance"),
-    )
     strays = (F.coalesce("class_distance", F.lit(0.0)) > max_class_distance) | (F.coalesce("word_distance", F.lit(0.0)) > max_word_distance)
-    return rows.select(*rows.columns[:7], (~F.col("base_failed") & ~strays).alias("kept"), "class_distance", "word_distance")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = F.struct(*counts, failed.alias("base_failed"), class_distance.alias("class_distance"), word_distance.alias("word_distance"))
+    # A generator, so that a later filter on the verdict is not moved below and everything computed twice.
+    rows = rows.select("id", F.inline(F.array(judged)))
+    kept = ~F.col("base_failed") & ~strays
+    return rows.select(F.col("id").alias(id_column), *counts, "base_failed", kept.alias("kept"), "class_distance", "word_distance")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
