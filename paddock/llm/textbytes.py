@@ -44,7 +44,7 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     before = np.empty_like(inside)
     before[:1] = False
     before[1:] = inside[:-1]
-    edges = offsets[1:-1][offsets[1:-1] < len(inside)]
+    edges = np.unique(offsets[1:-1][offsets[1:-1] < len(inside)])
     crossing = edges[before[edges] & inside[edges]]
     before[edges] = False
     starts = np.flatnonzero(inside & ~before)
