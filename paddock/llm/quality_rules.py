@@ -118,7 +118,7 @@ def divergence(p: list[Column], q: list[Column]) -> Column:
 
 def judge_quality(
     documents: DataFrame,
-    max_class_distance: float = 0.2,
+    max_class_distance: float = 0.25,
     max_word_distance: float = 0.4,
     min_chars: int = 200,
     min_words: int = 50,
