@@ -15,9 +15,10 @@ derive it straight from the landed drops instead of replaying loads one by one:
   (several source rows match one stored row) and the derivation fails, as the
   load itself would.
 
-Plan shape: exact copies are first collapsed with a count (combined map-side,
-so a large group of copies never reaches one task whole), then one shuffle on
-the key feeds every window. Null keys bypass the shuffle.
+Plan shape: keyed rows are shuffled once, by the leading key columns that the
+caller names (race and driver, say). The copy count, the windows over the key and
+any later window over those columns all work within that partitioning. Null keys
+bypass the shuffle. The ambiguity check is a second pass over key columns only.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def replay_upserts(
     version: str = VERSION,
     upto: str | None = None,
     distinct: bool = False,
+    cluster: Sequence[str] = (),
 ) -> DataFrame:
     """Rows of the table after upserting each version of ``log`` in order.
 
@@ -43,6 +45,8 @@ def replay_upserts(
     one version are what that load upserted. Versions up to ``upto`` count.
     With ``distinct`` each distinct row is returned once, which saves the
     replication and a later de-duplication for reports that count repeats once.
+    ``cluster`` names key columns to shuffle by, with many values and no hot one;
+    without it, copies are combined before the shuffle.
     """
     keys = list(keys)
     if upto is not None:
@@ -54,7 +58,10 @@ def replay_upserts(
 
     unkeyed = log.where(~has_key)
 
-    copies = log.where(has_key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    keyed_log = log.where(has_key)
+    if cluster:
+        keyed_log = keyed_log.repartition(*cluster)
+    copies = keyed_log.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     by_key = Window.partitionBy(*keys)
     v = F.col(version)
     staged = copies.withColumn("_first", F.min(v).over(by_key)).withColumn("_last", F.max(v).over(by_key))

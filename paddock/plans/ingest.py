@@ -202,7 +202,8 @@ def current_table(source, dataset: str, upto: str | None = None, distinct: bool
             return processed_rows(source.log(dataset).limit(0), dataset)
         return processed_rows(source.drop(dataset, dates[-1]), dataset)
     log = processed_rows(source.log(dataset), dataset)
-    return replay.replay_upserts(log, spec.keys, upto=upto, distinct=distinct)
+    cluster = [k for k in spec.keys if k in ("race_id", "driver_id")]
+    return replay.replay_upserts(log, spec.keys, upto=upto, distinct=distinct, cluster=cluster)
 
 
 def load_dataset(
