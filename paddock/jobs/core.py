@@ -202,11 +202,11 @@ def calculated_at(spark: SparkSession, root: str, upto: str | None = None) -> Da
 
 
 def race_results(spark: SparkSession, root: str, upto: str | None = None) -> DataFrame:
-    """Build the race report for drop ``upto`` and upsert it into a new table."""
+    """Build the race report for drop ``upto`` and store it: a race's new rows replace all its stored ones."""
     wh = _warehouse(spark, "race_results")
     mart = race_results_at(spark, root, upto)
     path = wh.presentation.path("race_results")
-    tb.upsert(mart, path, ("driver_name", "race_id"), "race_id", wh.presentation.staging("race_results", "run"))
+    tb.refresh_partitions(mart, path, "race_id", wh.presentation.staging("race_results", "run"), touched=None)
     return wh.read(spark, "race_results").select(*marts.RACE_RESULTS_COLUMNS)
 
 
@@ -371,6 +371,7 @@ src AS (
   JOIN constructors k ON k.file_date = s.con AND k.constructorId = c.constructor_id
   JOIN races ra ON ra.file_date = s.rac AND ra.raceId = c.race_id
   WHERE c.position <= 10
+  QUALIFY row_number() OVER (PARTITION BY c.run, c.driver_id, c.race_id ORDER BY c.file_date DESC) = 1
 ),
 h AS (
   SELECT *, min(run) OVER w AS _first, max(run) OVER w AS _last,

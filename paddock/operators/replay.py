@@ -11,14 +11,14 @@ derive it straight from the landed drops instead of replaying loads one by one:
     all, even when several share the key);
   - otherwise drop L holds exactly one row for the key and it has replaced each
     of the rows F inserted, so it appears as often as the key did in F;
-* if a drop after F holds two or more rows for the key, that load is ambiguous
-  (several source rows match one stored row) and the derivation fails, as the
-  load itself would.
+* if a drop after F holds two or more different rows for the key, that load is
+  ambiguous (they match one stored row) and the derivation fails, as the load
+  itself would; exact copies of a row match as one.
 
 Plan shape: keyed rows are shuffled once, by the leading key columns that the
 caller names (race and driver, say). The copy count, the windows over the key and
 any later window over those columns all work within that partitioning. Null keys
-bypass the shuffle. The ambiguity check is a second pass over key columns only.
+bypass the shuffle. The ambiguity check is a second pass that shuffles keys and hashes only.
 """
 
 from __future__ import annotations
@@ -78,18 +78,21 @@ def replay_upserts(
 
 def unambiguous(log: DataFrame, keys: Sequence[str], version: str = VERSION) -> DataFrame:
     """A one-row check that fails if a non-first version of a key holds
-    several rows (an upsert of that version would be ambiguous).
+    different rows (an upsert of that version would be ambiguous).
 
-    Two narrow aggregations over (key, version) only, both combined map-side.
+    Two narrow aggregations by (key, version), both combined map-side; a hash
+    stands for the rest of a row.
     """
     keys = list(keys)
-    per_version = log.groupBy(*keys, version).agg(F.count(F.lit(1)).alias("_n"))
+    rest = [F.col(c) for c in log.columns if c not in (*keys, version)]
+    row = F.xxhash64(*rest, *[c.isNull() for c in rest]) if rest else F.lit(0)
+    per_version = log.groupBy(*keys, version).agg((F.min(row) != F.max(row)).alias("_differ"))
     per_key = per_version.groupBy(*keys).agg(
         F.min(version).alias("_first"),
-        F.max(F.when(F.col("_n") > 1, F.col(version))).alias("_multi"),
+        F.max(F.when(F.col("_differ"), F.col(version))).alias("_multi"),
     )
     message = F.concat(
-        F.lit("ambiguous upsert: a later load holds several rows for key "),
+        F.lit("ambiguous upsert: a later load holds different rows for key "),
         F.to_json(F.struct(*[F.col(k) for k in keys])),
         F.lit(" in "),
         F.col("_multi"),

@@ -178,13 +178,14 @@ def merge_replace(
 ) -> DataFrame:
     """Rows of ``target`` after a keyed upsert of ``source`` (columns by name).
 
-    A stored row matched by one source row is replaced whole; a stored row
-    matched by several makes evaluation fail; unmatched source rows are
-    inserted, even several with one key; unmatched stored rows stay. Without
-    ``null_safe`` a null key never matches.
+    A stored row matched by one source row, or by copies of one, is replaced
+    whole; a stored row matched by different ones makes evaluation fail;
+    unmatched source rows are all inserted, even several with one key; unmatched
+    stored rows stay. Without ``null_safe`` a null key never matches.
     """
     cols = target.columns
-    src = source.select(*cols).withColumn("_src_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    src = source.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    src = src.withColumn("_src_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     t, s = target.withColumn("_stored", F.lit(True)).alias("t"), src.alias("s")
     matched = F.col("s._src_rows").isNotNull()
     message = F.concat(
@@ -195,7 +196,8 @@ def merge_replace(
     joined = t.join(s, _key_match(keys, "t", "s", null_safe), "full_outer")
     value = lambda c: F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
     first = F.coalesce(guard.cast(target.schema[cols[0]].dataType), value(cols[0])).alias(cols[0])
-    return joined.select(first, *[value(c).alias(c) for c in cols[1:]])
+    times = F.when(F.col("t._stored").isNull(), F.sequence(F.lit(1), F.col("s._copies"))).otherwise(F.array(F.lit(1)))
+    return joined.select(first, *[value(c).alias(c) for c in cols[1:]], F.explode(times).alias("_copy")).drop("_copy")
 
 
 def _publish(spark: SparkSession, staged: str, path: str, partition_by: str | None, schema) -> None:
@@ -282,10 +284,12 @@ def upsert(
 
 
 def refresh_partitions(
-    df: DataFrame, path: str, partition_by: str, staging: str, touched: Sequence = (), gather: bool = True
+    df: DataFrame, path: str, partition_by: str, staging: str, touched: Sequence | None = (), gather: bool = True
 ) -> str:
     """Replace the partitions ``df`` holds rows for, and empty the other ``touched`` ones; keep the rest.
 
+    With ``touched`` None, ``df`` is the whole table, and all others are emptied.
+
     For marts recomputed from their inputs: a recomputed partition is whole,
     so it replaces the stored one instead of being merged row by row, and one
     that was recomputed without any rows has none any more.
@@ -301,7 +305,9 @@ def refresh_partitions(
     if not load.staged:
         _stage(df, load, partition_by, gather)
     _publish(spark, load.merged, path, partition_by, df.schema)
-    emptied = {f"{partition_by}={v}" for v in touched} & set(fs.list_dirs(spark, path)) - set(fs.list_dirs(spark, load.merged))
+    stored = {name for name in fs.list_dirs(spark, path) if name.startswith(f"{partition_by}=")}
+    emptied = stored if touched is None else stored & {f"{partition_by}={v}" for v in touched}
+    emptied -= set(fs.list_dirs(spark, load.merged))
     for folder in sorted(emptied):
         # A file without rows takes the place of the old ones.
         df.drop(partition_by).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")

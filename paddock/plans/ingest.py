@@ -274,10 +274,11 @@ k AS (
   WINDOW w AS (PARTITION BY race_id, driver_id, lap)
 ),
 n AS (SELECT *, sum(CASE WHEN file_date = _first THEN 1 ELSE 0 END) OVER (PARTITION BY race_id, driver_id, lap) AS _n_first FROM k)
+SELECT * EXCLUDE (_first, _last, _n_first) FROM n WHERE _last = _first
+UNION ALL
 SELECT * EXCLUDE (_r) FROM (
-  SELECT * EXCLUDE (_first, _last, _n_first),
-         unnest(range(CAST(CASE WHEN _last = _first THEN 1 ELSE _n_first END AS BIGINT))) AS _r
-  FROM n WHERE file_date = _last
+  SELECT * EXCLUDE (_first, _last, _n_first), unnest(range(CAST(_n_first AS BIGINT))) AS _r
+  FROM (SELECT DISTINCT * FROM n WHERE file_date = _last AND _last > _first)
 )
 UNION ALL
 SELECT * FROM p WHERE race_id IS NULL OR driver_id IS NULL OR lap IS NULL

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import columns as fn
-from paddock.operators import replay
 
 RACE_RESULTS_COLUMNS = (
     "race_id",
@@ -121,29 +120,32 @@ def calculated_source(
 ) -> DataFrame:
     """Top-ten finishes with era-neutral points (11 - position).
 
-    ``points`` is stored as an integer, truncated toward zero (4.5 becomes 4).
+    A driver with several such results in one race keeps that of the latest
+    drop. ``points`` is stored as an integer, truncated toward zero (4.5 becomes 4).
     The circuit is not needed, so races at unknown circuits still count.
     Columns in ``by`` (such as a run tag) are carried and joined on as well.
     """
     by = list(by)
     top = results.where(F.col("position") <= 10).select(
-        "race_id", "driver_id", "constructor_id", "position", "points", *by
+        "race_id", "driver_id", "constructor_id", "position", "points", "file_date", *by
     )
     joined = (
         top.join(drivers.select("driver_id", F.col("name").alias("driver_name"), *by), ["driver_id", *by])
         .join(constructors.select("constructor_id", F.col("name").alias("team_name"), *by), ["constructor_id", *by])
         .join(races.select("race_id", "race_year", *by), ["race_id", *by])
     )
-    return joined.select(
+    scored = F.struct(
         "race_year",
         "team_name",
-        "driver_id",
         "driver_name",
-        "race_id",
         "position",
         F.col("points").cast("int").alias("points"),
         fn.normalized_points("position").cast("int").alias("calculated_points"),
-        *by,
+    )
+    latest = joined.groupBy("driver_id", "race_id", *by).agg(F.max_by(scored, "file_date").alias("_latest"))
+    return latest.select(
+        "_latest.race_year", "_latest.team_name", "driver_id", "_latest.driver_name", "race_id",
+        "_latest.position", "_latest.points", "_latest.calculated_points", *by,
     )
 
 
@@ -154,31 +156,19 @@ CALCULATED_UPDATED = ("position", "points", "calculated_points")
 def calculated_history(runs: DataFrame, run_time: Column) -> DataFrame:
     """The scored-results table after merging each run's source in run order.
 
-    ``runs`` holds every run's source rows tagged by a sortable ``_run``;
-    ``run_time`` maps a ``_run`` column to that run's timestamp. Per key, the
-    rows of its first run are kept with their first values, the updated
-    columns take the last run's values, ``created_date`` is the first run's
-    time and ``updated_date`` the last run's (null if only one run had it). A
-    later run holding several rows for a key fails, as the merge would.
+    ``runs`` holds every run's source rows tagged by a sortable ``_run``, one per
+    key and run; ``run_time`` maps a ``_run`` column to that run's timestamp. A
+    key keeps the values of its first run, except that the updated columns take
+    the last run's. ``created_date`` is the first run's time and
+    ``updated_date`` the last run's (null if only one run had it).
     """
-    keys = list(CALCULATED_KEYS)
-    run = F.col("_run")
-    copies = runs.groupBy(*runs.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    by_key = Window.partitionBy(*keys)
-    staged = copies.withColumn("_first", F.min(run).over(by_key)).withColumn("_last", F.max(run).over(by_key))
-    latest = F.struct(*[F.col(c) for c in CALCULATED_UPDATED])
-    staged = staged.withColumn("_latest", F.max_by(latest, run).over(by_key))
-    first_rows = staged.where(run == F.col("_first"))
-    changed = F.col("_last") > F.col("_first")
-    out = first_rows.select(
-        "race_year",
-        "team_name",
-        "driver_id",
-        "driver_name",
-        "race_id",
-        *[F.when(changed, F.col(f"_latest.{c}")).otherwise(F.col(c)).alias(c) for c in CALCULATED_UPDATED],
+    run, kept = F.col("_run"), ("race_year", "team_name", "driver_name")
+    spans = runs.groupBy(*CALCULATED_KEYS).agg(
+        F.min_by(F.struct(*kept), run).alias("_was"), F.max_by(F.struct(*CALCULATED_UPDATED), run).alias("_now"),
+        F.min(run).alias("_first"), F.max(run).alias("_last"),
+    )
+    return spans.select(
+        "_was.race_year", "_was.team_name", "driver_id", "_was.driver_name", "race_id", "_now.*",
         run_time(F.col("_first")).alias("created_date"),
-        F.when(changed, run_time(F.col("_last"))).cast("timestamp").alias("updated_date"),
-        F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
+        F.when(F.col("_last") > F.col("_first"), run_time(F.col("_last"))).cast("timestamp").alias("updated_date"),
     )
-    return replay.require(out.drop("_copy"), replay.unambiguous(runs, keys, "_run"))

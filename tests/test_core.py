@@ -77,7 +77,8 @@ def test_calculated_race_results_sequential_and_derived(spark, scale):
     assert stored.select(*cols).exceptAll(derived.select(*cols)).count() == 0
     assert derived.select(*cols).exceptAll(stored.select(*cols)).count() == 0
     # a finish seen in one run only was never updated
-    assert stored.where("updated_date IS NOT NULL").count() <= stored.count()
+    assert stored.exceptAll(stored.dropDuplicates(["driver_id", "race_id"])).count() == 0
+    assert derived.where("updated_date IS NOT NULL").count() == stored.where("updated_date IS NOT NULL").count()
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -89,10 +90,10 @@ def test_dominance(spark, scale):
     assert_same_rows(core.top_dominant_drivers(spark, root), con, core.TOP_DOMINANT_DRIVERS_SQL)
 
 
-def test_lap_times_load_refuses_an_ambiguous_resend(spark):
-    # the odd tables resend a stored lap key with two rows in a later drop
-    with pytest.raises(Exception, match="ambiguous upsert"):
-        core.ingest_lap_times(spark, data_dir("odd"))
+def test_copies_of_a_resent_lap_match_as_one_row(spark):
+    # the odd tables resend stored lap keys as repeated rows in a later drop
+    df = core.ingest_lap_times(spark, data_dir("odd")).drop("ingestion_date")
+    assert_same_rows(df, duck("odd"), ingest.LAP_TIMES_CURRENT_SQL, df.columns)
 
 
 def test_dominance_with_low_threshold_keeps_groups(spark):

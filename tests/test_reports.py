@@ -50,31 +50,10 @@ CASES = [
 ]
 
 
-# Reports over current lap times: the odd tables resend a lap with two rows
-# for one stored key, which the lap times load must refuse.
-LAP_REPORTS = {
-    "race_fastest_laps",
-    "circuit_lap_records",
-    "laps_led",
-    "position_changes",
-    "gap_to_leader",
-    "lap_time_consistency",
-    "race_time_reconciliation",
-    "lap_count_reconciliation",
-    "driver_stints",
-    # the scoring merge of the odd tables is ambiguous as well
-    "reconcile_calculated_counts",
-}
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, scale, name, sql):
     df = getattr(reports, name)(spark, data_dir(scale))
-    if scale == "odd" and name in LAP_REPORTS:
-        with pytest.raises(Exception, match="ambiguous upsert"):
-            df.collect()
-        return
     assert_same_rows(df, duck(scale), sql)
 
 
