@@ -611,7 +611,8 @@ _LAPS = "(SELECT DISTINCT * FROM lap_times_current)"
 _SINGLE_ROW_CARS = f"""
 laps AS {_LAPS},
 doubled AS (SELECT DISTINCT race_id, driver_id FROM laps GROUP BY race_id, driver_id, lap HAVING count(*) > 1),
-cars AS (SELECT laps.* FROM laps ANTI JOIN doubled ON laps.race_id = doubled.race_id AND laps.driver_id = doubled.driver_id)
+cars AS (SELECT laps.* FROM laps ANTI JOIN doubled
+         ON laps.race_id = doubled.race_id AND laps.driver_id IS NOT DISTINCT FROM doubled.driver_id)
 """
 
 RACE_FASTEST_LAPS_SQL = f"""
@@ -915,7 +916,7 @@ ORDER BY race_year DESC, standings
 RECONCILE_CALCULATED_COUNTS_SQL = f"""
 WITH {_C}
 SELECT
-  (SELECT count(*) FROM results_current r
+  (SELECT count(DISTINCT (r.driver_id, r.race_id)) FROM results_current r
      JOIN drivers_last d ON r.driver_id = d.driver_id
      JOIN constructors_last k ON r.constructor_id = k.constructor_id
      JOIN races_last ra ON r.race_id = ra.race_id

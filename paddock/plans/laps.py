@@ -44,8 +44,10 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
         .where(F.col("milliseconds").isNotNull())
         .join(races.select("race_id", "circuit_id", "race_year"), "race_id")
     )
-    best = laps.groupBy("circuit_id").agg(F.min("milliseconds").alias("milliseconds"))
-    return laps.join(best, ["circuit_id", "milliseconds"]).select(
+    best = laps.groupBy(F.col("circuit_id").alias("_circuit")).agg(F.min("milliseconds").alias("_record"))
+    # Races without a circuit form a group of their own.
+    record = F.col("circuit_id").eqNullSafe(F.col("_circuit")) & (F.col("milliseconds") == F.col("_record"))
+    return laps.join(best, record).select(
         "circuit_id", "race_id", "race_year", "driver_id", "lap", "milliseconds"
     )
 
