@@ -10,6 +10,7 @@ stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from paddock import session
 from paddock.operators import replay
 from paddock.operators import tables as tb
 from paddock.plans import analysis, ingest, marts, pipeline
-from paddock.sources.landing import LandingTables, all_drop_dates
+from paddock.sources.landing import LandingTables, Redelivered, all_drop_dates
 from paddock.sources.schemas import DATASETS
 
 
@@ -128,6 +129,42 @@ def backfill_all_drops(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.backfill(spark, source, wh)
 
 
+def reload_results(spark: SparkSession, root: str, corrected: DataFrame, file_date: str) -> DataFrame:
+    """The results table after every drop, and then ``corrected``, a new delivery of drop ``file_date``.
+
+    Corrected rows replace the stored ones they name; what only later drops
+    brought stays.
+    """
+    source = landing(spark, root)
+    wh = _warehouse(spark, "reload_results")
+    for d in source.drop_dates("results"):
+        pipeline.load_drop(spark, source, wh, d, report=False, datasets=("results",))
+    again = Redelivered(source, "results", file_date, corrected)
+    pipeline.load_drop(spark, again, wh, file_date, report=False, datasets=("results",), delivery="corrected")
+    return wh.read(spark, "results").select(
+        "result_id", "race_id", "driver_id", "constructor_id", "position", "position_text", "points", "file_date"
+    )
+
+
+def load_and_profile(spark: SparkSession, source, file_date: str) -> DataFrame:
+    """Load one drop into empty processed tables; rows, nulls and distinct values of every column."""
+    wh = _warehouse(spark, "load_and_profile")
+    profiles, names = [], []
+    for dataset in DATASETS:
+        ingest.load_dataset(source, dataset, file_date, wh.processed, _now())
+        table = wh.read(spark, dataset).drop("ingestion_date")
+        names += [(dataset, c) for c in table.columns]
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in table.columns]))
+        profiles.append(table.select(F.lit(dataset).alias("table"), cells.alias("cell")).select("table", "cell.*"))
+    counted = functools.reduce(DataFrame.unionByName, profiles).groupBy("table", "column_name").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("null_count"),
+        F.count_distinct("value").alias("distinct_count"),
+    )
+    listed = spark.createDataFrame(names, "table STRING, column_name STRING")
+    return listed.join(counted, ["table", "column_name"], "left").na.fill(0)
+
+
 def refresh_touched_seasons(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
     """Load drop ``file_date`` (default: the last) over the earlier drops and
     rebuild the marts only for the seasons it touched; rows per touched season

@@ -237,6 +237,12 @@ def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
     return laps.pit_stop_summary(Current(spark, root).distinct_pit_stops)
 
 
+def pit_stop_loss_by_circuit(spark: SparkSession, root: str) -> DataFrame:
+    """How much race time a pit stop costs at each circuit."""
+    c = Current(spark, root)
+    return laps.pit_stop_loss_by_circuit(c.distinct_lap_times, c.source.log("pit_stops"), c.races)
+
+
 def pit_duration_check(spark: SparkSession, root: str) -> DataFrame:
     """Raw pit stop duration text parsed and checked against milliseconds."""
     return laps.pit_duration_check(LandingTables(spark, root).log("pit_stops"))
@@ -705,6 +711,30 @@ x AS (
 SELECT * FROM x WHERE result_laps <> timed_laps
 """
 
+PIT_STOP_LOSS_BY_CIRCUIT_SQL = f"""
+WITH {_C}, {_SINGLE_ROW_CARS},
+stop_laps AS (SELECT DISTINCT raceId AS race_id, driverId AS driver_id, lap FROM pit_stops WHERE lap IS NOT NULL),
+flagged AS (
+  SELECT c.*, EXISTS (FROM stop_laps s WHERE s.race_id = c.race_id AND s.driver_id = c.driver_id AND s.lap = c.lap) AS stopped,
+         EXISTS (FROM stop_laps s WHERE s.race_id = c.race_id AND s.driver_id = c.driver_id AND s.lap = c.lap - 1) AS after_stop,
+         EXISTS (FROM stop_laps s WHERE s.race_id = c.race_id AND s.driver_id = c.driver_id AND s.lap = c.lap + 1) AS stops_again
+  FROM cars c
+),
+normal AS (
+  SELECT race_id, driver_id, median(milliseconds) AS ms FROM flagged
+  WHERE lap > 1 AND NOT stopped AND NOT after_stop GROUP BY race_id, driver_id
+),
+losses AS (
+  SELECT ra.circuit_id, a.milliseconds + b.milliseconds - 2 * n.ms AS loss
+  FROM flagged a JOIN cars b ON a.race_id = b.race_id AND a.driver_id = b.driver_id AND b.lap = a.lap + 1
+  JOIN normal n ON a.race_id = n.race_id AND a.driver_id = n.driver_id
+  JOIN races_last ra ON ra.race_id = a.race_id
+  WHERE a.stopped AND a.lap > 1 AND NOT a.stops_again
+)
+SELECT circuit_id, count(*) AS stops, avg(loss) AS mean_loss_ms, median(loss) AS median_loss_ms
+FROM losses WHERE loss IS NOT NULL AND circuit_id IS NOT NULL GROUP BY circuit_id
+"""
+
 PIT_STOP_SUMMARY_SQL = f"""
 WITH {_C}
 SELECT race_id, driver_id, count(*) AS stops, CAST(sum(milliseconds) AS BIGINT) AS total_ms,

@@ -242,6 +242,31 @@ def driver_stints(lap_times: DataFrame, pit_stops_log: DataFrame) -> DataFrame:
     )
 
 
+def pit_stop_loss_by_circuit(lap_times: DataFrame, pit_stops_log: DataFrame, races: DataFrame) -> DataFrame:
+    """Race time that a pit stop costs at each circuit.
+
+    A stop's loss is the time of its lap and the next one beyond two normal laps
+    of the same car. Normal is the median of its laps that are neither the first,
+    nor a stop lap, nor the one after. Back-to-back stops don't count.
+    """
+    stops = pit_laps(pit_stops_log).groupBy(*CAR).agg(F.collect_set("lap").alias("_stops"))
+    car = Window.partitionBy(*CAR)
+    following = car.orderBy("lap")
+    stop = lambda shift: F.coalesce(F.array_contains("_stops", F.col("lap") + shift), F.lit(False))
+    normal = F.when((F.col("lap") > 1) & ~stop(0) & ~stop(-1), F.col("milliseconds"))
+    laps = single_row_cars(lap_times).join(stops, CAR, "left").where(F.col("lap").isNotNull())
+    laps = laps.select(
+        *CAR, "lap", "milliseconds", stop(0).alias("_stop"), stop(1).alias("_again"), F.median(normal).over(car).alias("_normal"),
+        F.when(F.lead("lap").over(following) == F.col("lap") + 1, F.lead("milliseconds").over(following)).alias("_next"),
+    )
+    loss = F.col("milliseconds") + F.col("_next") - 2 * F.col("_normal")
+    counted = laps.where("_stop AND lap > 1 AND NOT _again").select("race_id", loss.alias("_loss")).where("_loss IS NOT NULL")
+    placed = counted.join(races.where("circuit_id IS NOT NULL").select("race_id", "circuit_id"), "race_id")
+    return placed.groupBy("circuit_id").agg(
+        F.count(F.lit(1)).alias("stops"), F.avg("_loss").alias("mean_loss_ms"), F.median("_loss").alias("median_loss_ms")
+    )
+
+
 def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
     """Session times in milliseconds and each car's best of the three."""
     q = {s: fn.lap_time_ms(s) for s in ("q1", "q2", "q3")}

@@ -89,6 +89,19 @@ class RawDropFolders:
         return functools.reduce(DataFrame.unionByName, drops)
 
 
+class Redelivered:
+    """``source`` with one dataset of one drop replaced by the rows of a new delivery."""
+
+    def __init__(self, source, dataset: str, file_date: str, rows: DataFrame):
+        self.source, self.replaced, self.rows = source, (dataset, file_date), rows
+
+    def drop(self, dataset: str, file_date: str) -> DataFrame:
+        return self.rows if (dataset, file_date) == self.replaced else self.source.drop(dataset, file_date)
+
+    def drop_dates(self, dataset: str) -> list[str]:
+        return self.source.drop_dates(dataset)
+
+
 def all_drop_dates(source, datasets) -> list[str]:
     """Every drop date found in any of ``datasets``, ascending."""
     dates: set[str] = set()

@@ -20,6 +20,7 @@ CASES = [
     ("nationality_points_by_season", reports.NATIONALITY_POINTS_BY_SEASON_SQL),
     ("finish_position_matrix", reports.FINISH_POSITION_MATRIX_SQL),
     ("points_rollup", reports.POINTS_ROLLUP_SQL),
+    ("pit_stop_loss_by_circuit", reports.PIT_STOP_LOSS_BY_CIRCUIT_SQL),
     ("teammate_head_to_head", reports.TEAMMATE_HEAD_TO_HEAD_SQL),
     ("pole_conversion", reports.POLE_CONVERSION_SQL),
     ("qualifying_race_correlation", reports.QUALIFYING_RACE_CORRELATION_SQL),
