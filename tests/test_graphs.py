@@ -73,3 +73,18 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for d, i in index.items():
         assert abs(got[d] - rank[i]) < 1e-9, d
+
+
+def test_long_chains_are_one_component(spark):
+    from paddock.plans import graphs
+
+    # Driver i and i + 1 share team i, so the chain has 130 links.
+    results = spark.createDataFrame([(1, d, t) for t in range(130) for d in (t, t + 1)], "race_id INT, driver_id INT, constructor_id INT")
+    races = spark.createDataFrame([(1, 2020)], "race_id INT, race_year INT")
+    rows = graphs.teammate_components(results, races).collect()
+    assert {(r.component_id, r.component_size) for r in rows} == {(0, 131)} and len(rows) == 131
+
+
+def test_pagerank_scores_sum_to_one_with_null_races(spark):
+    scores = [r.score for r in reports.driver_pagerank(spark, data_dir("odd")).collect()]
+    assert abs(sum(scores) - 1) < 1e-9
