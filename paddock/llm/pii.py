@@ -46,14 +46,13 @@ _LOOKALIKE = re.compile("[" + re.escape("".join(_LOOKALIKES)) + "]")
 
 _DIGITS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789")) | {"oh": "0"}
 _NUMBER = rf"(?:{'|'.join(_DIGITS)})"
-_SPELLED = re.compile(rf"\b{_NUMBER}(?:[\s,-]+{_NUMBER}){{3,}}\b", re.I)
+_SPELLED = re.compile(rf"(?=[zotfsen])\b{_NUMBER}(?:[\s,-]+{_NUMBER}){{3,}}\b", re.I)
 _PLUS = re.compile(r"\bplus\s+(?=[0-9])", re.I)
 _OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
-_DOT = re.compile(rf"(?<=\w)(?:{_OPEN}(?:dot|\.){_CLOSE}|\s+dot\s+)(?=\w)", re.I)
-_AT = re.compile(rf"(?<=\w)(?:{_OPEN}(?:at|@){_CLOSE}|\s+@\s*|\s*@\s+)(?=\w)", re.I)
+_DOT = re.compile(rf"(?=[\s\[({{<])(?<=\w)(?:{_OPEN}(?:dot|\.){_CLOSE}|\s+dot\s+)(?=\w)", re.I)
+_AT = re.compile(rf"(?=[\s\[({{<@])(?<=\w)(?:{_OPEN}(?:at|@){_CLOSE}|\s+@\s*|\s*@\s+)(?=\w)", re.I)
 #: A bare "at" counts only before a domain whose dots are spelled, too.
 _BARE_AT = re.compile(rf"(?<=\w)\s+at\s+(?=[A-Za-z0-9-]+(?:{_OPEN}dot{_CLOSE}|\s+dot\s+)[A-Za-z])", re.I)
-_HINT = re.compile(r"\bdot\b|[\[({<]\s*(?:at|@)\s*[\])}>]|\s@|@\s")
 
 
 class Rewritten:
@@ -120,16 +119,12 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
 
 def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that only the rewritten text shows, as places in ``text``."""
-    lookalike = not text.isascii() and _LOOKALIKE.search(text)
-    lower = text.lower()
-    spelled = ("dot" in lower or "@" in lower or "at" in lower) and _HINT.search(lower)
-    numbers = ("one" in lower or "two" in lower or "five" in lower or "zero" in lower) and _SPELLED.search(lower)
-    if not (lookalike or spelled or numbers):
-        return []
     clear = Rewritten(text).rewrite(_LOOKALIKE, _LOOKALIKES.__getitem__)
-    clear = clear.rewrite(_SPELLED, lambda run: "".join(_DIGITS[w] for w in re.split(r"[\s,-]+", run.lower())))
+    clear = clear.rewrite(_SPELLED, lambda run: "".join(_DIGITS[w] for w in re.split(r"[\s,-]+", run.casefold())))
     clear = clear.rewrite(_PLUS, lambda _: "+")
     clear = clear.rewrite(_BARE_AT, lambda _: "@").rewrite(_AT, lambda _: "@").rewrite(_DOT, lambda _: ".")
+    if not clear.before:  # nothing was rewritten
+        return []
     found = []
     for kind, start, end in plain_spans(clear.text):
         start, end = clear.source(start, end)

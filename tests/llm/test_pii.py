@@ -50,6 +50,11 @@ def test_plain_spans_equal_the_patterns():
         ("call plus one two oh two five five five oh one two three ok", "phone", "plus one two oh two five five five oh one two three"),
         ("card four" + " one" * 15 + ".", "card", "four" + " one" * 15),
         ("at 192 dot 168 dot 1 dot 20 ", "ip", "192 dot 168 dot 1 dot 20"),
+        ("mail john@example[.]com", "email", "john@example[.]com"),
+        ("host 192[.]168[.]1[.]20", "ip", "192[.]168[.]1[.]20"),
+        ("plus four four seven nine three three eight six four nine", "phone", "plus four four seven nine three three eight six four nine"),
+        ("ring plus 44 20 7946 0958", "phone", "plus 44 20 7946 0958"),
+        ("plus \u017fix \u017fix four four seven nine three three", "phone", "plus \u017fix \u017fix four four seven nine three three"),
     ],
 )
 def test_disguises_are_found_at_their_source(text, kind, source):
