@@ -2,7 +2,7 @@
 
 Beside two plain rules (too few words, too much repeated text), a document is
 compared with its language. Two histograms describe it: its characters by
-class, and its words by the language's most common short words. The references
+class, and its words by how common they are in the language. The references
 are the same histograms over all documents of that language, and the measure is
 the Jensen-Shannon distance, from 0 (same shares) to 1 (nothing in common). Short
 texts stray from any average by chance, so each comparison has a minimum length.
@@ -15,13 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.session import new_run_dir
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-EVERY_LANGUAGE = "*"
 #: Characters counted by class; spaces, symbols and all others have classes of their own.
 CLASSES = {"upper": r"\p{Lu}", "digit": r"[0-9]", "mark": r"[.,;:!?'\"()-]"}
-COMMON_WORDS = 8
-COMMON_WORD_LETTERS = 5
+#: The most common words of a language, in groups by rank: 1, 2, 3-4, 5-8 and so on. Group 0 is all other words.
+COMMON_WORDS = 256
+GROUPS = COMMON_WORDS.bit_length() + 1
+#: Words are told apart by a hash with so many values, which makes finding a word's group one look-up.
+SLOTS = 8192
 WINDOW = 5
 
 
@@ -71,42 +75,35 @@ def _class_counts() -> list[Column]:
     return [*known, F.col("n_chars") - sum(known[1:], known[0])]
 
 
-def language_references(documents: DataFrame, text_column: str = "text", lang_column: str = "lang", most: int = 500) -> DataFrame:
-    """Per language: ``common`` (its most common short words), and the shares ``word_bins`` and ``class_bins``.
+def _slot(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(SLOTS)).cast("int")
 
-    They cover all documents. Beyond the ``most`` largest languages the rest
-    share one reference, the row of the language ``*``, made from every document.
-    """
+
+def language_references(documents: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+    """Per language: ``groups`` (each word slot's group), and the shares ``word_bins`` and ``class_bins`` over all its documents."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = documents.select(F.coalesce(F.col(lang_column), F.lit("")).alias("lang"), text.alias("text"))
     words = rows.select("lang", F.explode(F.split("text", WHITE_SPACE)).alias("word")).where("word != ''")
-    short = F.when(F.length("word") <= COMMON_WORD_LETTERS, F.col("word"))
-    counts = words.groupBy("lang", short.alias("word")).count()
+    counts = words.groupBy("lang", _slot(F.col("word")).alias("slot")).count()
     classes = rows.select(
         "lang", F.length("text").alias("n_chars"), F.length(F.regexp_replace("text", WHITE_SPACE, "")).alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"),
         *[F.regexp_count("text", F.lit(pattern)).alias(name) for name, pattern in CLASSES.items()],
     ).select("lang", *[c.cast("double").alias(f"c{i}") for i, c in enumerate(_class_counts())])
     names = [c for c in classes.columns if c != "lang"]
-    classes = classes.groupBy("lang").agg(*[F.sum(c).alias(c) for c in names]).checkpoint()
-    counts = counts.checkpoint()
-    everything = lambda df, *keys: df.withColumn("lang", F.lit(EVERY_LANGUAGE)).groupBy("lang", *keys)
-    counts = counts.union(everything(counts, "word").agg(F.sum("count")))
-    classes = classes.union(everything(classes).agg(*[F.sum(c) for c in names]))
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    top = counts.where("word is not null").withColumn("at", F.row_number().over(order)).where(F.col("at") <= COMMON_WORDS)
-    common = top.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("at", "word", "count"))).alias("top"))
-    size = sum((F.col(c) for c in names[1:]), F.col(names[0]))
-    share = F.transform("top.count", lambda n: n / F.col("total"))
-    return (
-        totals.join(common, "lang").join(classes, "lang")
-        .select(
-            "lang", F.col("top.word").alias("common"), F.array_append(share, 1 - F.aggregate(share, F.lit(0.0), lambda a, x: a + x)).alias("word_bins"),
-            F.array(*[F.col(c) / size for c in names]).alias("class_bins"),
-        )
-        .orderBy(F.col("lang") != EVERY_LANGUAGE, F.desc("total")).limit(most + 1)
+    classes = classes.groupBy("lang").agg(*[F.sum(c).alias(c) for c in names])
+    before = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "slot")) - 1
+    group = F.when(F.col("before") >= COMMON_WORDS, 0).when(F.col("before") == 0, 1).otherwise(F.length(F.bin("before")) + 1)
+    ranked = counts.withColumn("before", before).withColumn("group", group.cast("tinyint"))
+    share = lambda k: F.sum(F.when(F.col("group") == k, F.col("count")).otherwise(0)) / F.sum("count")
+    common = ranked.groupBy("lang").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("group") > 0, F.struct("slot", "group")))).alias("known"),
+        F.array(*[share(k) for k in range(GROUPS)]).alias("word_bins"),
     )
+    groups = F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.coalesce(F.try_element_at("known", i), F.lit(0).cast("tinyint")))
+    size = sum((F.col(c) for c in names[1:]), F.col(names[0]))
+    bins = F.when(size > 0, F.array(*[F.col(c) / F.greatest(size, F.lit(1.0)) for c in names]))
+    return classes.join(common, "lang", "left").select("lang", groups.alias("groups"), "word_bins", bins.alias("class_bins"))
 
 
 def divergence(p: list[Column], q: list[Column]) -> Column:
@@ -135,21 +132,20 @@ def judge_quality(
     Repeated rows are judged each, and other columns are ignored.
     """
     spark = documents.sparkSession
-    # At most 501 short rows. As a local table its size is known, so Spark broadcasts it.
-    references = language_references(documents, text_column, lang_column).toArrow()
-    own = spark.createDataFrame(references).withColumnRenamed("lang", "own")
-    overall = next((r for r in references.to_pylist() if r["lang"] == EVERY_LANGUAGE), {"common": [""], "word_bins": [0.0], "class_bins": [0.0]})
+    # Written, so that Spark knows the table's size and broadcasts it only if it is small.
+    folder = new_run_dir(spark, "references")
+    language_references(documents, text_column, lang_column).write.parquet(folder)
+    own = spark.read.parquet(folder).select(F.col("lang").alias("own"), "groups", "word_bins", "class_bins")
     rows = _counted(documents, id_column, text_column, lang_column).join(own, F.col("lang") == F.col("own"), "left")
-    rows = rows.select("*", *[F.coalesce(c, F.lit(overall[c])).alias(f"its_{c}") for c in ("common", "word_bins", "class_bins")])
     n = F.col("n_words")
-    times = [n - F.size(F.array_remove("words", F.coalesce(F.get("its_common", F.lit(k)), F.lit("")))) for k in range(COMMON_WORDS)]
+    rows = rows.withColumn("found", F.transform("words", lambda word: F.get("groups", _slot(word)))).drop("groups", "words")
+    times = [n - F.size(F.array_remove("found", F.lit(k).cast("tinyint"))) for k in range(GROUPS)]
     rows = rows.select("*", F.array(*times).alias("times"))
-    counts = [F.get("times", F.lit(k)) for k in range(COMMON_WORDS)]
     its = lambda name, size: [F.coalesce(F.get(name, F.lit(k)), F.lit(0.0)) for k in range(size)]
-    word_shares = [c / n for c in [*counts, n - sum(counts[1:], counts[0])]]
+    word_shares = [F.get("times", F.lit(k)) / n for k in range(GROUPS)]
     class_shares = [c / F.col("n_chars") for c in _class_counts()]
-    word_distance = F.when(n >= min_words, divergence(word_shares, its("its_word_bins", COMMON_WORDS + 1)))
-    class_distance = F.when(F.col("n_chars") >= min_chars, divergence(class_shares, its("its_class_bins", len(class_shares))))
+    word_distance = F.when(n >= min_words, divergence(word_shares, its("word_bins", GROUPS)))
+    class_distance = F.when(F.col("n_chars") >= min_chars, divergence(class_shares, its("class_bins", len(class_shares))))
     failed = (n < 10) | (100 * F.col("n_repeat_words") > 20 * n)
     strays = (F.coalesce("class_distance", F.lit(0.0)) > max_class_distance) | (F.coalesce("word_distance", F.lit(0.0)) > max_word_distance)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -46,6 +46,18 @@ def test_unusual_texts_are_rejected_and_usual_ones_kept(spark):
     assert kept == {i: i < 60 for i in range(63)}
 
 
+def test_texts_without_their_languages_common_words_are_rejected(spark):
+    random.seed(9)
+    invented = lambda: "".join(random.choices("abcdefghijklmnop", k=random.randint(2, 8)))
+    text = lambda common: " ".join(random.choice([*common, invented(), invented()]) for _ in range(120)) + "."
+    english, german = ["the", "of", "and", "to"], ["der", "die", "und", "zu"]
+    rows = [(text(english), "en", True) for _ in range(60)] + [(text(german), "de", True) for _ in range(60)]
+    rows += [(text([]), "en", False), (text([]), "de", False), (text(german), "en", False), (text(english), "de", False)]
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang, _) in enumerate(rows)], "doc_id BIGINT, text STRING, lang STRING")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs).collect()}
+    assert kept == {i: good for i, (_, _, good) in enumerate(rows)}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id BIGINT, text STRING, lang STRING")
     assert quality_rules.judge_quality(docs).collect() == []
