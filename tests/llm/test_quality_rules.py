@@ -58,6 +58,18 @@ def test_texts_without_their_languages_common_words_are_rejected(spark):
     assert kept == {i: good for i, (_, _, good) in enumerate(rows)}
 
 
+def test_verdicts_do_not_depend_on_other_languages(spark):
+    random.seed(10)
+    text = lambda size, letters: " ".join("".join(random.choices(letters, k=3)) for _ in range(size))
+    small = [(i, text(60, "abc"), "small") for i in range(5)]
+    others = [(100 + i, text(400, "XYZ12"), f"l{i}") for i in range(510)]
+    judged = lambda rows: {
+        r.doc_id: (r.kept, round(r.class_distance, 9), round(r.word_distance, 9))
+        for r in quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")).where("doc_id < 100").collect()
+    }
+    assert judged(small + others) == judged(small)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id BIGINT, text STRING, lang STRING")
     assert quality_rules.judge_quality(docs).collect() == []
