@@ -3,7 +3,7 @@
 Beside two plain rules (too few words, too much repeated text), a document is
 compared with its language. Two histograms describe it: its characters by
 class, and its words by how common they are in the language. The references
-are the same histograms over all documents of that language, and the measure is
+are the same histograms over all different texts of that language, and the measure is
 the Jensen-Shannon distance, from 0 (same shares) to 1 (nothing in common). Short
 texts stray from any average by chance, so each comparison has a minimum length.
 
@@ -26,6 +26,8 @@ COMMON_WORDS = 256
 GROUPS = COMMON_WORDS.bit_length() + 1
 #: Words are told apart by a hash with so many values, which makes finding a word's group one look-up.
 SLOTS = 8192
+#: A word counts as common only if at least about so many different texts have it.
+MIN_HOLDERS = 5
 WINDOW = 5
 
 
@@ -80,27 +82,39 @@ def _slot(word: Column) -> Column:
 
 
 def language_references(documents: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
-    """Per language: ``groups`` (each word slot's group), and the shares ``word_bins`` and ``class_bins`` over all its documents."""
+    """Per language: ``groups`` (each word slot's group), and the shares ``word_bins`` and ``class_bins`` over all its different texts.
+
+    Copies of a text count once. A word is common only if several texts have it,
+    so a small language's rare words stay rare however often one text repeats them.
+    """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = documents.select(F.coalesce(F.col(lang_column), F.lit("")).alias("lang"), text.alias("text"))
-    words = rows.select("lang", F.explode(F.split("text", WHITE_SPACE)).alias("word")).where("word != ''")
-    counts = words.groupBy("lang", _slot(F.col("word")).alias("slot")).count()
-    classes = rows.select(
-        "lang", F.length("text").alias("n_chars"), F.length(F.regexp_replace("text", WHITE_SPACE, "")).alias("word_chars"),
+    rows = rows.select(
+        "lang", F.xxhash64("text").alias("digest"),
+        F.transform(F.array_remove(F.split("text", WHITE_SPACE), ""), lambda word: _slot(word).cast("smallint")).alias("slots"),
+        F.length("text").alias("n_chars"), F.length(F.regexp_replace("text", WHITE_SPACE, "")).alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"),
         *[F.regexp_count("text", F.lit(pattern)).alias(name) for name, pattern in CLASSES.items()],
-    ).select("lang", *[c.cast("double").alias(f"c{i}") for i, c in enumerate(_class_counts())])
-    names = [c for c in classes.columns if c != "lang"]
-    classes = classes.groupBy("lang").agg(*[F.sum(c).alias(c) for c in names])
-    before = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "slot")) - 1
-    group = F.when(F.col("before") >= COMMON_WORDS, 0).when(F.col("before") == 0, 1).otherwise(F.length(F.bin("before")) + 1)
+    )
+    names = [f"c{i}" for i in range(len(CLASSES) + 3)]
+    described = F.struct("slots", *[c.cast("double").alias(name) for c, name in zip(_class_counts(), names)])
+    # One column holds all, so that both counts below read the same shuffled rows.
+    different = rows.select("lang", "digest", described.alias("of")).groupBy("lang", "digest").agg(F.any_value("of").alias("of"))
+    holder = F.expr("shiftleft(1L, cast(pmod(digest, 64) as int))")
+    words = different.select("lang", holder.alias("holder"), F.explode("of.slots").alias("slot"))
+    counts = words.groupBy("lang", "slot").agg(F.count("*").alias("count"), F.bit_count(F.bit_or("holder")).alias("holders"))
+    classes = different.groupBy("lang").agg(*[F.sum(f"of.{name}").alias(name) for name in names])
+    shared = F.col("holders") >= MIN_HOLDERS
+    before = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc(shared), F.desc("count"), "slot")) - 1
+    group = F.when(~shared | (F.col("before") >= COMMON_WORDS), 0).when(F.col("before") == 0, 1).otherwise(F.length(F.bin("before")) + 1)
     ranked = counts.withColumn("before", before).withColumn("group", group.cast("tinyint"))
     share = lambda k: F.sum(F.when(F.col("group") == k, F.col("count")).otherwise(0)) / F.sum("count")
     common = ranked.groupBy("lang").agg(
         F.map_from_entries(F.collect_list(F.when(F.col("group") > 0, F.struct("slot", "group")))).alias("known"),
         F.array(*[share(k) for k in range(GROUPS)]).alias("word_bins"),
     )
-    groups = F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.coalesce(F.try_element_at("known", i), F.lit(0).cast("tinyint")))
+    slots = F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: i.cast("smallint"))
+    groups = F.transform(slots, lambda i: F.coalesce(F.try_element_at("known", i), F.lit(0).cast("tinyint")))
     size = sum((F.col(c) for c in names[1:]), F.col(names[0]))
     bins = F.when(size > 0, F.array(*[F.col(c) / F.greatest(size, F.lit(1.0)) for c in names]))
     return classes.join(common, "lang", "left").select("lang", groups.alias("groups"), "word_bins", bins.alias("class_bins"))

@@ -73,3 +73,14 @@ def test_verdicts_do_not_depend_on_other_languages(spark):
 def test_an_empty_table_gives_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id BIGINT, text STRING, lang STRING")
     assert quality_rules.judge_quality(docs).collect() == []
+
+
+def test_copies_do_not_make_their_words_common(spark):
+    random.seed(11)
+    rare = lambda: "".join(random.choices("abcdefghijklmnop", k=7))
+    text = lambda: " ".join(random.choice(["the", "of", "and", "to", rare(), rare()]) for _ in range(120)) + "."
+    copied = text()
+    texts = [text() for _ in range(20)] + [copied] * 20 + [copied + " End."]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id BIGINT, text STRING, lang STRING")
+    judged = quality_rules.judge_quality(docs).collect()
+    assert all(r.kept for r in judged) and len({r.word_distance for r in judged if 20 <= r.doc_id < 40}) == 1
