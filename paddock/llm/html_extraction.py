@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from paddock.llm import crf
 from paddock.llm.textbytes import slices
 
+#: The attributes of a tag. A quote opens a value only right after ``=``; elsewhere it is a character like others.
+_VALUE = r"\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+"
+_REST = rf"(?:[\s/]++|[^\s/>][^\s/>=]*+(?:{_VALUE})?+)*+"
 #: Elements whose content is never text of the page, comments, and tags.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|select|iframe|svg|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    rf"|<(script|style|title|noscript|template|textarea|select|iframe|svg|object)(?=[\s/>]){_REST}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_REST})>"
     r"|</?[a-z!?][^>]*(?:>|\Z)",
     re.I | re.S,
 )
@@ -117,9 +120,11 @@ def train_extractor(pages: DataFrame, max_pages: int = 1000, id_column: str = "p
     A block is main text if it lies in the article but not in a menu, form,
     advert, notice or comment there. Without such pages, all labels are as likely.
     """
-    marked = pages.where(F.col(html_column).rlike(r"(?i)<(article|main)[\s>]"))
-    order = F.xxhash64(F.col(id_column), F.col(html_column))
-    sample = marked.select(F.col(html_column).alias("html"), order.alias("order")).orderBy("order").limit(max_pages).toArrow()
+    rows = pages.select(F.xxhash64(F.col(id_column), F.col(html_column)).alias("order"), F.col(html_column).alias("html"))
+    # The pages are chosen by their hashes first, so that only chosen pages leave their task whole.
+    marked = rows.where(F.col("html").rlike(r"(?i)<(article|main)[\s>]")).select("order").distinct()
+    chosen = F.broadcast(marked.orderBy("order").limit(max_pages))
+    sample = rows.join(chosen, "order").dropDuplicates(["order"]).toArrow().sort_by("order")
     features, labels, lengths = [], [], []
     for html in sample["html"].to_pylist():
         _, x = blocks(html)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from html.parser import HTMLParser
+
 import numpy as np
 
 from paddock.llm import html_extraction
@@ -34,6 +37,28 @@ def test_blocks_of_broken_markup():
     assert len(texts) == 20_000
 
 
+class _Texts(HTMLParser):
+    """The page's text as the standard library reads it."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.found = ""
+        self.feed(html)
+        self.close()
+
+    def handle_data(self, data):
+        self.found += data
+
+
+def test_no_text_is_lost_in_broken_markup():
+    random.seed(3)
+    parts = ["<p", "<b", "<a", "</p>", "</b>", ">", " title=it's", ' x="a>b"', " y='c>d'", " z= e", ' "', " '", " =", " w=", " word", " don't", ' say "so"', " 1 > 0"]
+    for _ in range(20_000):
+        html = "<p>" + "".join(random.choices(parts, k=random.randint(1, 12))) + "> end"
+        texts, _ = html_extraction.blocks(html)
+        assert "".join(" ".join(texts).split()) == "".join(_Texts(html).found.split()), html
+
+
 def test_no_marked_pages_and_no_pages(spark):
     model = html_extraction.train_extractor(_pages(spark, ["<p>x</p>"]))
     assert np.allclose(model.weights, 0)
