@@ -49,6 +49,8 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes = span_hashes(data, word_starts, word_ends)
     again = np.zeros(len(hashes), dtype=bool)
     again[1:] = hashes[1:] == hashes[:-1]
+    text_starts = np.searchsorted(word_starts, offsets[:-1])
+    again[text_starts[text_starts < len(again)]] = False  # the word before belongs to another text
     signs = (~np.isin(data[word_ends - 1], np.r_[48:58, 65:91, 97:123, 128:256, ord("."), ord(",")])).astype(float)
     lines = span_hashes(data, starts, ends)
     text = np.searchsorted(where, np.arange(len(lines)), side="right")
@@ -115,8 +117,8 @@ def train_quality(
     order = F.xxhash64(F.col(id_column))
     chosen = [labels.where(F.col("quality") == k).orderBy(order, id_column).limit(max_per_label) for k in (0, 1)]
     picked = chosen[0].union(chosen[1]).select(F.col(id_column).alias("picked"), "quality")
-    rows = documents.join(picked, F.col(id_column) == F.col("picked")).select(F.col(text_column).alias("text"), "quality", "picked")
-    table = rows.toArrow().sort_by("picked")
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    table = texts.join(picked, F.col("id") == F.col("picked")).select("text", "quality", "picked").toArrow().sort_by("picked")
     return QualityModel(table["text"].combine_chunks(), table["quality"].to_numpy().astype(np.int64))
 
 

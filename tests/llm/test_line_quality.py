@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from sparkcheck import data_dir
 
@@ -28,6 +30,19 @@ def test_odd_rows(spark):
     assert got[1] == got[7] > 0.7 > got[2] and got[3] == got[4] == got[5] == 0
 
 
+def test_a_score_does_not_depend_on_other_rows():
+    texts = ["of one thing", "of another of", "of words\nof lines", "", "x of", None, "of"] * 3
+    model = line_quality.QualityModel(pa.array(texts), np.arange(len(texts)) % 2)
+    alone = [model.score(pa.array([text], pa.string()))[0] for text in texts]
+    assert np.allclose(model.score(pa.array(texts)), alone, rtol=1e-9)
+
+
+def test_columns_with_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "a b c", 3, "x"), (2, "d !!", 4, "y")], "doc_id BIGINT, text STRING, quality INT, picked STRING")
+    model = line_quality.train_quality(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id BIGINT, quality INT"))
+    assert line_quality.score_quality(docs, model).count() == 2
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id BIGINT, text STRING")
     labels = spark.createDataFrame([], "doc_id BIGINT, quality INT")
