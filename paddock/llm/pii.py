@@ -47,10 +47,13 @@ _LOOKALIKE = re.compile("[" + re.escape("".join(_LOOKALIKES)) + "]")
 _DIGITS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789")) | {"oh": "0"}
 _NUMBER = rf"(?:{'|'.join(_DIGITS)})"
 _SPELLED = re.compile(rf"(?=[zotfsen])\b{_NUMBER}(?:[\s,-]+{_NUMBER}){{3,}}\b", re.I)
-_PLUS = re.compile(r"\bplus\s+(?=[0-9])", re.I)
+#: "plus" before spelled digits, ten digits or more, or before a country code and further groups that don't make one number such as 25 000 000.
+_THOUSANDS = r"[0-9]{1,3}(?:[\x20.][0-9]{3})+(?![0-9])(?![\x20().-]+[0-9])"
+_PLUS = re.compile(rf"\bplus\s+(?={_NUMBER}(?:[\s,-]+{_NUMBER}){{3}}|[0-9]{{10}}|(?!{_THOUSANDS})[0-9]{{1,3}}[\x20().-]+[0-9])", re.I)
 _OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 _DOT = re.compile(rf"(?=[\s\[({{<])(?<=\w)(?:{_OPEN}(?:dot|\.){_CLOSE}|\s+dot\s+)(?=\w)", re.I)
-_AT = re.compile(rf"(?=[\s\[({{<@])(?<=\w)(?:{_OPEN}(?:at|@){_CLOSE}|\s+@\s*|\s*@\s+)(?=\w)", re.I)
+#: A sign with a space before it only is a mention, such as @news.
+_AT = re.compile(rf"(?=[\s\[({{<@])(?<=\w)(?:{_OPEN}(?:at|@){_CLOSE}|\s*@\s+)(?=\w)", re.I)
 #: A bare "at" counts only before a domain whose dots are spelled, too.
 _BARE_AT = re.compile(rf"(?<=\w)\s+at\s+(?=[A-Za-z0-9-]+(?:{_OPEN}dot{_CLOSE}|\s+dot\s+)[A-Za-z])", re.I)
 
@@ -120,17 +123,15 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
 def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that only the rewritten text shows, as places in ``text``."""
     clear = Rewritten(text).rewrite(_LOOKALIKE, _LOOKALIKES.__getitem__)
-    clear = clear.rewrite(_SPELLED, lambda run: "".join(_DIGITS[w] for w in re.split(r"[\s,-]+", run.casefold())))
     clear = clear.rewrite(_PLUS, lambda _: "+")
+    clear = clear.rewrite(_SPELLED, lambda run: "".join(_DIGITS[w] for w in re.split(r"[\s,-]+", run.casefold())))
     clear = clear.rewrite(_BARE_AT, lambda _: "@").rewrite(_AT, lambda _: "@").rewrite(_DOT, lambda _: ".")
     if not clear.before:  # nothing was rewritten
         return []
-    found = []
-    for kind, start, end in plain_spans(clear.text):
-        start, end = clear.source(start, end)
-        if not any(a <= start and end <= b for _, a, b in plain):
-            found.append((kind, start, end))
-    return found
+    known = [([a for k, a, _ in plain if k == kind], [b for k, _, b in plain if k == kind]) for kind in range(len(KINDS))]
+    inside = lambda starts, ends, a, b: (i := bisect_right(starts, a)) > 0 and b <= ends[i - 1]
+    found = [(kind, *clear.source(start, end)) for kind, start, end in plain_spans(clear.text)]
+    return [(kind, a, b) for kind, a, b in found if not any(inside(starts, ends, a, b) for starts, ends in known)]
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -63,11 +63,25 @@ def test_disguises_are_found_at_their_source(text, kind, source):
     assert pii.redacted(text) == text.replace(source, f"<{kind.upper()}>")
 
 
-@pytest.mark.parametrize("text", ["look at google.com and dot the i", "one two three", "meet me at home", "Это просто текст. И всё.", "1.2.3"])
+CLEAN = [
+    "look at google.com and dot the i", "one two three", "meet me at home", "Это просто текст. И всё.", "1.2.3", "thanks @news.bbc for it",
+    "costs 5 plus 25000000 dollars", "5 plus 25 000 000 dollars", "plus 3 more, 2 less",
+]
+
+
+@pytest.mark.parametrize("text", CLEAN)
 def test_clean_texts_stay(text):
     assert pii.redacted(text) == text
 
 
+def test_disguises_beside_plain_ones():
+    # Each address is found once, however many there are.
+    text = "\u00a0" + " ".join(f"u{i}@mail.example" for i in range(30_000)) + " jo at example dot com"
+    spans = pii.plain_spans(text)
+    assert len(spans) == 30_000
+    assert [text[a:b] for _, a, b in pii.disguised_spans(text, spans)] == ["jo at example dot com"]
+
+
 def test_documents_with_odd_rows(spark):
     texts = ["a@b.co", "a@b.co", None, "", "1" * 200_000, "a" * 200_000 + "@", "+" * 50_000]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id BIGINT, text STRING, spans STRING")
