@@ -25,7 +25,9 @@ from paddock.llm.textbytes import slices
 
 #: A word with the spaces before it; the last one also takes those that end the text.
 PRE_TOKEN = re.compile(r" *[^ ]+(?: +\Z)?")
+#: What a task remembers at most: so many pre-tokens, none of them longer. Writing without spaces makes whole texts one pre-token.
 MAX_KNOWN = 400_000
+MAX_KNOWN_CHARS = 60
 
 
 class PieceCounter:
@@ -40,8 +42,8 @@ class PieceCounter:
             raise ValueError(f"pieces such as {inner[0]!r} cross the start of a word")
         self.known: dict[str, int] = {}
 
-    def learn(self, pre_tokens: set[str]) -> None:
-        """Have the library count each pre-token that is not known yet."""
+    def learn(self, pre_tokens: set[str]) -> list[str]:
+        """Have the library count each pre-token that is not known yet; returns the new ones too long to be remembered."""
         new = [p for p in pre_tokens if p not in self.known]
         if len(self.known) + len(new) > MAX_KNOWN:
             self.known = {}
@@ -50,11 +52,12 @@ class PieceCounter:
         for first in range(0, len(new), 20_000):
             part = new[first : first + 20_000]
             self.known.update(zip(part, map(len, self.processor.encode([p[1:] for p in part], num_threads=1))))
+        return [p for p in new if len(p) > MAX_KNOWN_CHARS]
 
     def counts(self, texts: list[str]) -> list[int]:
         # The library writes a space as this sign, so a text's own signs are spaces to it.
         split = [PRE_TOKEN.findall(" " + t.replace("▁", " ")) if t else [] for t in texts]
-        self.learn(set().union(*split))
+        long = self.learn(set().union(*split))
         known = self.known
         out = []
         for text, pre_tokens in zip(texts, split):
@@ -64,6 +67,8 @@ class PieceCounter:
                 out.append(sum(map(known.__getitem__, pre_tokens)))
             else:
                 out.append(sum(known[p] * n for p, n in Counter(pre_tokens).items()))
+        for pre_token in long:
+            del known[pre_token]
         return out
 
 

@@ -41,3 +41,10 @@ def test_forgetting_pre_tokens_does_not_change_counts(model, monkeypatch):
     counter = token_counts.PieceCounter(model)
     texts = ["one two three four five", "six seven eight", "one two nine"]
     assert [counter.counts([t])[0] for t in texts] == [len(counter.processor.encode(t)) for t in texts]
+
+
+def test_long_pre_tokens_are_not_remembered(model):
+    counter = token_counts.PieceCounter(model)
+    texts = ["\u8a9e" * 5000 + str(i) for i in range(20)] + ["short words"]
+    assert counter.counts(texts) == [len(counter.processor.encode(text)) for text in texts]
+    assert set(counter.known) == {" short", " words"}
