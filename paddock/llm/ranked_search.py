@@ -222,8 +222,10 @@ def _search_block(documents: DataFrame, block: Block, k: int) -> DataFrame:
     matched = counted.where("size(terms) > 0")
     args = (block, rarity, n_documents, max(1, length or 0), k)
     floor = np.zeros(len(block.ids), dtype=np.int64)
-    seeds = matched.orderBy(F.xxhash64("id", "n"), "id", "n").limit(SEED_DOCUMENTS)
-    weakest = _best(_searched(seeds, *args, floor), k).where(F.col("rank") == k).toArrow()
+    # Only hashes are sorted to choose the first documents.
+    order = F.xxhash64("id", "n")
+    last = matched.select(order.alias("order")).orderBy("order").limit(SEED_DOCUMENTS).agg(F.max("order")).first()[0]
+    weakest = _best(_searched(matched.where(order <= F.lit(last)), *args, floor), k).where(F.col("rank") == k).toArrow()
     floor[weakest["item"].to_numpy()] = weakest["score"].to_numpy()
     return _best(_searched(matched, *args, floor), k)
 
