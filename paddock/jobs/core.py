@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import session
-from paddock.operators import replay
+from paddock.operators import history
 from paddock.operators import tables as tb
 from paddock.plans import analysis, ingest, marts, pipeline
 from paddock.sources.landing import LandingTables, Redelivered, all_drop_dates
@@ -205,34 +205,37 @@ def race_results_at(spark: SparkSession, root: str, upto: str | None, created=No
     )
 
 
+#: What the scored results and the standings read from each dimension.
+SCORED_INPUTS = {"drivers": ("driver_id", "name"), "constructors": ("constructor_id", "name"), "races": ("race_id", "race_year")}
+STANDINGS_INPUTS = {
+    "races": ("race_id", "race_year", "circuit_id"), "circuits": ("circuit_id",), "drivers": ("driver_id", "name", "nationality"),
+    "constructors": ("constructor_id",),
+}
+
+
+def _with_spans(source, runs: list[str], inputs: dict) -> dict[str, DataFrame]:
+    """The results and the named columns of dimensions, with the runs in which each row holds."""
+    log = ingest.processed_rows(source.log("results"), "results")
+    spans = {"results": history.upsert_spans(log, ingest.SPECS["results"].keys, runs, cluster=("race_id",))}
+    for name, columns in inputs.items():
+        rows = ingest.processed_rows(source.log(name), name)
+        spans[name] = history.snapshot_spans(rows, columns, source.drop_dates(name), runs)
+    return spans
+
+
 def calculated_at(spark: SparkSession, root: str, upto: str | None = None) -> DataFrame:
-    """The scored-results table after one merge run per drop up to ``upto``.
+    """The scored-results table after one merge run per drop up to ``upto``, derived in one plan."""
+    source = landing(spark, root)
+    t = _with_spans(source, _dates_upto(source, "results", upto), SCORED_INPUTS)
+    return marts.calculated_history(t["results"], t["drivers"], t["constructors"], t["races"], _now())
 
-    All runs are one plan: every result version is tagged with the runs it can
-    belong to (its drop or later), every dimension snapshot with the runs it
-    serves, and the replay and joins carry the run as one more key. The drop
-    list is small, so the tags are literal arrays exploded per row.
-    """
+
+def standings_drop_changes(spark: SparkSession, root: str) -> DataFrame:
+    """After each drop but the first: whose season points, wins or rank it changed in the driver standings."""
     source = landing(spark, root)
-    runs = _dates_upto(source, "results", upto)
-    run_list = F.array(*[F.lit(r) for r in runs])
-    log = ingest.processed_rows(source.log("results"), "results").where(F.col("file_date") <= F.lit(runs[-1]))
-    tagged = log.withColumn("_run", F.explode(F.filter(run_list, lambda r: r >= F.col("file_date"))))
-    results = replay.replay_upserts(tagged, list(ingest.SPECS["results"].keys) + ["_run"])
-    dims = {}
-    for name in ("drivers", "constructors", "races"):
-        dates = source.drop_dates(name)
-        serves = {}
-        for r in runs:
-            snapshot = [d for d in dates if d <= r]
-            if snapshot:
-                serves.setdefault(snapshot[-1], []).append(r)
-        served = F.create_map(*[x for d, rs in serves.items() for x in (F.lit(d), F.array(*[F.lit(r) for r in rs]))])
-        rows = ingest.processed_rows(source.log(name), name).where(F.col("file_date").isin(list(serves)))
-        dims[name] = rows.withColumn("_run", F.explode(F.element_at(served, F.col("file_date"))))
-    source_rows = marts.calculated_source(results, dims["drivers"], dims["constructors"], dims["races"], by=("_run",))
-    now = _now()
-    return marts.calculated_history(source_rows, lambda run: now)
+    runs = all_drop_dates(source, pipeline.REPORT_DATASETS)
+    t = _with_spans(source, runs, STANDINGS_INPUTS)
+    return marts.standings_changes(t["results"], t["races"], t["circuits"], t["drivers"], t["constructors"], runs)
 
 
 # --- presentation layer --------------------------------------------------------
