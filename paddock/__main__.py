@@ -3,14 +3,18 @@
     spark-submit -m paddock load-drop  --landing L --warehouse W --date 2021-04-18
     spark-submit -m paddock backfill   --landing L --warehouse W
     spark-submit -m paddock report NAME --landing L --output O
+    spark-submit -m paddock report dominant_drivers --warehouse W --first 2010 --last 2020 --output O
 
 ``--raw`` reads delivered CSV/JSON drop folders instead of landed Parquet.
-Reports are written as Parquet to ``--output`` (which must not exist yet).
+Reports are written as Parquet to ``--output`` (which must not exist yet). Era
+reports and one season's standings take years, and read the stored tables of a
+warehouse if one is named.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -44,13 +48,24 @@ def main(argv=None) -> int:
             p.add_argument("--date", required=True)
     p = sub.add_parser("report")
     p.add_argument("name")
-    p.add_argument("--landing", required=True)
+    p.add_argument("--landing")
+    p.add_argument("--warehouse")
+    p.add_argument("--first", type=int, help="first season")
+    p.add_argument("--last", type=int, help="last season")
+    p.add_argument("--year", type=int, help="the season")
     p.add_argument("--output", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"paddock {args.command}").getOrCreate()
     if args.command == "report":
-        _report(args.name)(spark, args.landing).write.mode("error").parquet(args.output)
+        chosen = {name: getattr(args, name) for name in ("first", "last", "year") if getattr(args, name) is not None}
+        if args.warehouse:
+            chosen["warehouse"] = pipeline.Warehouse.at(args.warehouse)
+        job = _report(args.name)
+        unknown = chosen.keys() - inspect.signature(job).parameters.keys()
+        if unknown or not (args.landing or args.warehouse):
+            parser.error(f"{args.name} does not take {', '.join(sorted(unknown))}" if unknown else "name a landing folder or a warehouse")
+        job(spark, args.landing, **chosen).write.mode("error").parquet(args.output)
         return 0
     warehouse = pipeline.Warehouse.at(args.warehouse)
     source = _source(spark, args)

@@ -146,6 +146,23 @@ def reload_results(spark: SparkSession, root: str, corrected: DataFrame, file_da
     )
 
 
+def reload_older_drop(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
+    """The stored race report after every drop, and then drop ``file_date`` (default: the first) once more.
+
+    The dimensions then hold the older snapshots, and the report and both
+    standings follow them, also for races that only later drops knew.
+    """
+    source = landing(spark, root)
+    dates = all_drop_dates(source, pipeline.REPORT_DATASETS)
+    wh = _warehouse(spark, "reload_older_drop")
+    for d in dates:
+        pipeline.load_drop(spark, source, wh, d, report=False, scored=False, datasets=pipeline.REPORT_DATASETS)
+    pipeline.load_drop(
+        spark, source, wh, file_date or dates[0], report=False, scored=False, datasets=pipeline.REPORT_DATASETS, delivery="again"
+    )
+    return wh.read(spark, "race_results").select(*[c for c in marts.RACE_RESULTS_COLUMNS if c != "created_date"])
+
+
 def load_and_profile(spark: SparkSession, source, file_date: str) -> DataFrame:
     """Load one drop into empty processed tables; rows, nulls and distinct values of every column."""
     wh = _warehouse(spark, "load_and_profile")
@@ -197,9 +214,11 @@ def current(spark: SparkSession, root: str, dataset: str, upto: str | None = Non
     return ingest.current_table(landing(spark, root), dataset, upto)
 
 
-def race_results_at(spark: SparkSession, root: str, upto: str | None, created=None) -> DataFrame:
+def race_results_at(spark: SparkSession, root: str, upto: str | None, created=None, races: DataFrame | None = None) -> DataFrame:
+    """The race report after drop ``upto``, derived from the landed drops; of ``races`` only, if given."""
     source = landing(spark, root)
     t = {name: ingest.current_table(source, name, upto) for name in ingest.DIMENSIONS + ("results",)}
+    t["races"] = t["races"] if races is None else races
     return marts.race_results(
         t["results"], t["races"], t["circuits"], t["drivers"], t["constructors"], created if created is not None else _now()
     )
@@ -286,6 +305,7 @@ def calculated_race_results(spark: SparkSession, root: str, upto: str | None = N
             wh.presentation.staging("calculated_race_results", d),
             _now(),
             pipeline.CALCULATED_SCHEMA,
+            pipeline.MART_PARTITIONS["calculated_race_results"],
         )
     return wh.read(spark, "calculated_race_results").select(*marts.CALCULATED_COLUMNS)
 
@@ -299,46 +319,67 @@ def season_span(spark: SparkSession, root: str) -> tuple[int, int]:
     return int(row[0]), int(row[1])
 
 
+def _scored(spark: SparkSession, root: str | None, upto: str | None, warehouse: pipeline.Warehouse | None) -> DataFrame:
+    """The scored results as stored in ``warehouse``, or else derived from the landed drops."""
+    return warehouse.read(spark, "calculated_race_results") if warehouse else calculated_at(spark, root, upto)
+
+
+def _seasons(spark: SparkSession, root: str | None, first: int | None, last: int | None) -> tuple[int, int]:
+    if first is not None and last is not None:
+        return first, last
+    if root is None:
+        raise ValueError("name the first and the last season")
+    calendar = season_span(spark, root)
+    return calendar[0] if first is None else first, calendar[1] if last is None else last
+
+
 def dominant_drivers(
-    spark: SparkSession,
-    root: str,
-    first: int | None = None,
-    last: int | None = None,
-    min_races: int = 50,
-    upto: str | None = None,
+    spark: SparkSession, root: str | None, first: int | None = None, last: int | None = None, min_races: int = 50,
+    upto: str | None = None, warehouse: pipeline.Warehouse | None = None,
 ) -> DataFrame:
     """Drivers with the best average scaled points over seasons first..last
-    (default: the whole calendar) with at least ``min_races`` top-ten finishes."""
-    if first is None or last is None:
-        first, last = season_span(spark, root)
-    return analysis.dominant_drivers(calculated_at(spark, root, upto), first, last, min_races)
+    (default: the whole calendar) with at least ``min_races`` top-ten finishes.
+
+    With a ``warehouse``, only the chosen seasons of its stored table are read."""
+    return analysis.dominant_drivers(_scored(spark, root, upto, warehouse), *_seasons(spark, root, first, last), min_races)
 
 
 def dominant_teams(
-    spark: SparkSession,
-    root: str,
-    first: int | None = None,
-    last: int | None = None,
-    min_races: int = 50,
-    upto: str | None = None,
+    spark: SparkSession, root: str | None, first: int | None = None, last: int | None = None, min_races: int = 50,
+    upto: str | None = None, warehouse: pipeline.Warehouse | None = None,
 ) -> DataFrame:
     """Teams with the best average scaled points over seasons first..last."""
-    if first is None or last is None:
-        first, last = season_span(spark, root)
-    return analysis.dominant_teams(calculated_at(spark, root, upto), first, last, min_races)
+    return analysis.dominant_teams(_scored(spark, root, upto, warehouse), *_seasons(spark, root, first, last), min_races)
 
 
 def top_dominant_drivers(
-    spark: SparkSession,
-    root: str,
-    first: int | None = None,
-    last: int | None = None,
-    min_races: int = 50,
-    k: int = 20,
-    upto: str | None = None,
+    spark: SparkSession, root: str | None, first: int | None = None, last: int | None = None, min_races: int = 50,
+    k: int = 20, upto: str | None = None, warehouse: pipeline.Warehouse | None = None,
 ) -> DataFrame:
     """The ``k`` best drivers of a season span, placed 1..k."""
-    return analysis.top_k(dominant_drivers(spark, root, first, last, min_races, upto), "driver_name", k)
+    return analysis.top_k(dominant_drivers(spark, root, first, last, min_races, upto, warehouse), "driver_name", k)
+
+
+def under_fixed_scale(spark: SparkSession, warehouse: pipeline.Warehouse, first: int | None = None, last: int | None = None) -> DataFrame:
+    """How the 10-to-1 scale would change the stored driver standings of seasons first..last.
+
+    Both tables are partitioned by season, so only the chosen seasons are read.
+    """
+    year = F.col("race_year")
+    chosen = year.isNotNull()
+    chosen = chosen if first is None else chosen & (year >= first)
+    chosen = chosen if last is None else chosen & (year <= last)
+    return marts.under_fixed_scale(*[warehouse.read(spark, t).where(chosen) for t in ("driver_standings", "calculated_race_results")])
+
+
+def standings_under_fixed_scale(
+    spark: SparkSession, root: str, first: int | None = None, last: int | None = None, upto: str | None = None
+) -> DataFrame:
+    """Store the driver standings and the scored results, and compare them for the chosen seasons."""
+    wh = _warehouse(spark, "standings_under_fixed_scale")
+    for table, rows in (("driver_standings", marts.driver_standings(race_results_at(spark, root, upto))), ("calculated_race_results", calculated_at(spark, root, upto))):
+        tb.overwrite_table(rows, wh.path(table), wh.presentation.staging(table, "run"), pipeline.MART_PARTITIONS[table])
+    return under_fixed_scale(spark, wh, first, last)
 
 
 # --- reference SQL (DuckDB over the landed tables) ----------------------------
@@ -445,3 +486,18 @@ TOP_DOMINANT_DRIVERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY avg_points DESC, driver_name ASC NULLS LAST) AS INTEGER) AS place, *
 FROM ({DOMINANT_DRIVERS_SQL}) ORDER BY avg_points DESC, driver_name ASC NULLS LAST LIMIT 20
 """
+
+STANDINGS_UNDER_FIXED_SCALE_SQL = f"""
+WITH o AS (
+  SELECT race_year, driver_name, sum(total_points) AS official_points, min(rank) AS official_rank
+  FROM ({DRIVER_STANDINGS_SQL}) WHERE race_year IS NOT NULL GROUP BY ALL
+),
+s AS (SELECT race_year, driver_name, sum(calculated_points) AS scaled FROM ({CALCULATED_RACE_RESULTS_SQL}) GROUP BY ALL),
+j AS (
+  SELECT o.*, CAST(coalesce(s.scaled, 0) AS BIGINT) AS scaled_points
+  FROM o LEFT JOIN s ON o.race_year = s.race_year AND o.driver_name IS NOT DISTINCT FROM s.driver_name
+)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY scaled_points DESC) AS INTEGER) AS scaled_rank,
+       CAST(official_rank - rank() OVER (PARTITION BY race_year ORDER BY scaled_points DESC) AS INTEGER) AS rank_change
+FROM j
+"""

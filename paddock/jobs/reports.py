@@ -391,11 +391,19 @@ def season_champions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def season_driver_standings(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
-    """One season's driver standings in rank order (default: the last season)."""
+def season_driver_standings(spark: SparkSession, root: str, year: int | None = None, warehouse=None) -> DataFrame:
+    """One season's driver standings in rank order (default: the last season).
+
+    With a ``warehouse``, only that season of its stored standings is read.
+    """
     if year is None:
         year = core.season_span(spark, root)[1]
-    standings = marts.driver_standings(core.race_results_at(spark, root, None))
+    if warehouse:
+        standings = warehouse.read(spark, "driver_standings")
+    else:
+        source = LandingTables(spark, root)
+        season = ingest.current_table(source, "races").where(F.col("race_year") == F.lit(year))
+        standings = marts.driver_standings(core.race_results_at(spark, root, None, races=season))
     return standings.where(F.col("race_year") == F.lit(year)).orderBy("rank", "driver_name")
 
 

@@ -80,6 +80,11 @@ def register(
     spark.catalog.refreshTable(name)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of a stored table's partitions, as their folders name them."""
+    return [name.partition("=")[2] for name in fs.list_dirs(spark, path) if name.startswith(f"{column}=")]
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """A stored table by location, optionally with its known schema."""
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -323,10 +328,11 @@ def merge_columns(
     staging: str,
     now: Column,
     schema: str | None = None,
+    partition_by: str | None = None,
     created: str = "created_date",
     updated: str = "updated_date",
 ) -> str:
-    """History-keeping merge into an unpartitioned table, created with ``schema`` if it is missing.
+    """History-keeping merge into a table, created with ``schema`` and partitioned by ``partition_by`` if it is missing.
 
     A stored row matched by one source row gets the ``update`` columns from it
     and ``updated`` set to ``now``; other columns keep their first values. An
@@ -365,10 +371,11 @@ def merge_columns(
 
         merged = t.join(s, _key_match(keys, "t", "s", False), "full_outer").select(*[value(c) for c in cols])
         if first:
-            _write(merged, path, None)
+            _write(merged, path, partition_by)
             load.finish()
             return "created"
-        _stage(merged, load, None)
-    _publish(spark, load.merged, path, None, None)
+        _stage(merged, load, partition_by)
+    # No stored row is ever dropped, so what was staged holds every stored partition.
+    _publish(spark, load.merged, path, partition_by, None)
     load.finish()
     return "merged"

@@ -33,7 +33,9 @@ CALCULATED_SCHEMA = (
     "race_year INT, team_name STRING, driver_id BIGINT, driver_name STRING, race_id BIGINT, "
     "position INT, points INT, calculated_points INT, created_date TIMESTAMP, updated_date TIMESTAMP"
 )
-MART_PARTITIONS = {"race_results": "race_id", "driver_standings": "race_year", "constructor_standings": "race_year"}
+MART_PARTITIONS = {
+    "race_results": "race_id", "driver_standings": "race_year", "constructor_standings": "race_year", "calculated_race_results": "race_year",
+}
 
 
 @dataclass(frozen=True)
@@ -120,6 +122,7 @@ def refresh_marts(spark: SparkSession, warehouse: Warehouse, drop: Delivery, now
             pres.path("race_results"),
             "race_id",
             pres.staging("race_results", str(drop)),
+            touched=None,
         ),
     )
     for table, build in (
@@ -132,7 +135,7 @@ def refresh_marts(spark: SparkSession, warehouse: Warehouse, drop: Delivery, now
             table,
             drop,
             lambda table=table, build=build: tb.refresh_partitions(
-                build(read("race_results")), pres.path(table), "race_year", pres.staging(table, str(drop))
+                build(read("race_results")), pres.path(table), "race_year", pres.staging(table, str(drop)), touched=None
             ),
         )
 
@@ -156,58 +159,63 @@ STANDINGS_INPUTS = {
 }
 
 
-def changed_ids(source, dataset: str, file_date: str, previous: str | None, columns) -> DataFrame:
-    """Ids (first of ``columns``) of ``dataset`` whose ``columns`` differ
-    between two drops, ids present in only one of them included."""
-    columns = list(columns)
-    now = ingest.processed_rows(source.drop(dataset, file_date), dataset).select(*columns)
-    if previous is None:
-        return now.select(columns[0]).distinct()
-    before = ingest.processed_rows(source.drop(dataset, previous), dataset).select(*columns)
+def _built_from(warehouse: Warehouse, dimension: str) -> str:
+    """Where the columns of a dimension are kept from which the marts were last built."""
+    return f"{warehouse.presentation.root.rstrip('/')}/_built_from/{dimension}"
+
+
+def keep_inputs(spark: SparkSession, warehouse: Warehouse, drop: Delivery, tables: dict) -> None:
+    """Note what the marts are built from now, for comparison after the next load."""
+    pres = warehouse.presentation
+
+    def keep() -> None:
+        for name, columns in REPORT_INPUTS.items():
+            tb.overwrite_table(tables[name].select(*columns), _built_from(warehouse, name), pres.staging(f"built_from_{name}", str(drop)))
+
+    _step(spark, pres, "built_from", drop, keep)
+
+
+def changed_ids(now: DataFrame, before: DataFrame, columns) -> DataFrame:
+    """Ids (first of ``columns``) of rows whose ``columns`` differ between two
+    states of a dimension, ids present in only one of them included."""
+    now, before = now.select(*columns), before.select(*columns)
     return now.exceptAll(before).unionByName(before.exceptAll(now)).select(columns[0]).distinct()
 
 
 @dataclass(frozen=True)
 class Touched:
-    """What drop ``file_date`` can change in the marts."""
+    """What the load of a drop can change in the marts."""
 
     named_years: list  # seasons of races named by the drop's results
     report_races: list  # race report partitions to rebuild
     standings_years: list  # standings seasons to rebuild and re-rank
 
 
-def _races_hit(source, file_date, previous, inputs, results, races) -> DataFrame:
-    """Race ids whose report rows can change through a dimension edit."""
-    hit = changed_ids(source, "races", file_date, previous, inputs["races"])
-    circuits = changed_ids(source, "circuits", file_date, previous, inputs["circuits"])
-    hit = hit.unionByName(races.join(circuits, "circuit_id").select("race_id"))
-    for dim in ("drivers", "constructors"):
-        ids = changed_ids(source, dim, file_date, previous, inputs[dim])
-        hit = hit.unionByName(results.join(ids, inputs[dim][0], "left_semi").select("race_id"))
-    return hit.distinct()
-
-
-def touched(
-    spark: SparkSession, source, warehouse: Warehouse, file_date: str, previous: str | None, tables: dict | None = None
-) -> Touched:
-    """Races and seasons whose marts can change with drop ``file_date``, so
-    that rebuilding just them equals a full rebuild."""
-    tables = tables or {t: warehouse.read(spark, t) for t in ("results", "races")}
-    results = tables["results"]
-    races = tables["races"].select("race_id", "race_year", "circuit_id")
+def touched(spark: SparkSession, warehouse: Warehouse, file_date: str, tables: dict | None = None) -> Touched:
+    """Races and seasons whose marts can change after drop ``file_date`` was
+    loaded, so that rebuilding just them equals a full rebuild.
+
+    The dimensions are compared with those that the marts were last built from,
+    not with another drop, so drops may be loaded again in any order.
+    """
+    tables = _processed(spark, warehouse, tables)
+    before = {name: tb.read_table(spark, _built_from(warehouse, name)) for name in REPORT_INPUTS}
+    results, races = tables["results"], tables["races"].select("race_id", "race_year", "circuit_id")
+
+    def races_hit(inputs: dict) -> DataFrame:
+        """Race ids whose report rows can change through a dimension edit."""
+        changed = {name: changed_ids(tables[name], before[name], columns) for name, columns in inputs.items()}
+        hit = changed["races"].unionByName(races.join(changed["circuits"], "circuit_id").select("race_id"))
+        for name in ("drivers", "constructors"):
+            hit = hit.unionByName(results.join(changed[name], inputs[name][0], "left_semi").select("race_id"))
+        return hit.distinct()
+
     named = results.where(F.col("file_date") == file_date).select("race_id").distinct()
-    report = named
-    standings = named.join(races, "race_id").select("race_year")
-    named_years = sorted(r[0] for r in standings.distinct().collect() if r[0] is not None)
-    if previous is not None:
-        report = report.unionByName(_races_hit(source, file_date, previous, REPORT_INPUTS, results, races))
-        moved = _races_hit(source, file_date, previous, STANDINGS_INPUTS, results, races)
-        before = ingest.processed_rows(source.drop("races", previous), "races").select("race_id", "race_year")
-        standings = standings.unionByName(races.join(moved, "race_id").select("race_year"))
-        standings = standings.unionByName(before.join(moved, "race_id").select("race_year"))
-    report_races = sorted(r[0] for r in report.distinct().collect() if r[0] is not None)
-    years = sorted({r[0] for r in standings.distinct().collect() if r[0] is not None} | set(named_years))
-    return Touched(named_years, report_races, years)
+    years = lambda ids: races.join(ids, "race_id").select("race_year").unionByName(before["races"].join(ids, "race_id").select("race_year"))
+    listed = lambda rows: sorted(r[0] for r in rows.distinct().collect() if r[0] is not None)
+    named_years = listed(races.join(named, "race_id").select("race_year"))
+    standings = years(named.unionByName(races_hit(STANDINGS_INPUTS)).distinct())
+    return Touched(named_years, listed(named.unionByName(races_hit(REPORT_INPUTS))), listed(standings))
 
 
 def refresh_touched(
@@ -275,6 +283,7 @@ def merge_calculated(spark: SparkSession, warehouse: Warehouse, drop: Delivery,
             pres.staging("calculated_race_results", str(drop)),
             now,
             CALCULATED_SCHEMA,
+            MART_PARTITIONS["calculated_race_results"],
         )
 
     _step(spark, pres, "calculated_race_results", drop, run)
@@ -308,11 +317,12 @@ def load_drop(
 ) -> DataFrame | None:
     """Carry drop ``file_date`` from ``source`` into the warehouse.
 
-    Earlier drops must already be loaded. Returns table row counts after it
+    New drops are loaded in date order; a drop may be loaded again at any time.
+    Returns table row counts after it
     (a lazy DataFrame), or None without ``report``. Without ``scored`` the
     scored-results merge is left out, and only ``datasets`` are loaded (for jobs
-    that need only the report and standings). A corrected drop is loaded again
-    under another ``delivery`` name.
+    that need only the report and standings). A drop is loaded again, corrected or
+    not, under another ``delivery`` name; the dimensions then hold its snapshots.
     """
     ensure_layers(spark, warehouse)
     now = F.lit(load_time or dt.datetime.now()).cast("timestamp")
@@ -336,15 +346,16 @@ def load_drop(
             tb.register(spark, proc, table, partitioned=table in ingest.FACTS, partitions=loaded)
     if all(warehouse.has(spark, t) for t in REPORT_DATASETS):
         tables = _processed(spark, warehouse, None)
-        earlier = [d for d in all_drop_dates(source, datasets) if d < file_date]
         written: dict = {}
-        if warehouse.has(spark, "race_results") and (earlier or delivery != "first"):
-            change = touched(spark, source, warehouse, file_date, earlier[-1] if earlier else None, tables)
-            written = refresh_touched(spark, warehouse, change, drop, now, tables)
+        if all(fs.is_table(spark, _built_from(warehouse, name)) for name in REPORT_INPUTS):
+            written = refresh_touched(spark, warehouse, touched(spark, warehouse, file_date, tables), drop, now, tables)
         else:
             refresh_marts(spark, warehouse, drop, now, tables)
+        keep_inputs(spark, warehouse, drop, tables)
         if scored:
             merge_calculated(spark, warehouse, drop, now, tables)
+            years = tb.partition_values(spark, warehouse.path("calculated_race_results"), "race_year")
+            written["calculated_race_results"] = {"race_year": [int(y) for y in years if y.isdigit()]}
         for table in [t for t in PRESENTATION_TABLES if warehouse.has(spark, t)]:
             tb.register(
                 spark, warehouse.presentation, table, partitioned=table in MART_PARTITIONS, partitions=written.get(table)

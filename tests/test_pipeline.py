@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from sparkcheck import assert_same_rows, data_dir, duck
 
 from paddock.jobs import core
@@ -97,9 +98,27 @@ def test_reports_over_stored_tables_equal_derived(spark):
     for build in (laps.race_fastest_laps, laps.laps_led, laps.position_changes):
         a, b = build(stored.distinct_lap_times), build(derived.distinct_lap_times)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    from pyspark.sql import functions as F
-
     now = F.lit(CLOCK).cast("timestamp")
     a = marts.driver_standings(marts.race_results(stored.results, stored.races, stored.circuits, stored.drivers, stored.constructors, now))
     b = marts.driver_standings(marts.race_results(derived.results, derived.races, derived.circuits, derived.drivers, derived.constructors, now))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_marts_follow_a_drop_loaded_again(spark):
+    source = LandingTables(spark, data_dir("sf0.001"))
+    dates = all_drop_dates(source, DATASETS)
+    wh = _warehouse("again")
+    load = lambda d, name: pipeline.load_drop(
+        spark, source, wh, d, CLOCK, report=False, scored=False, datasets=pipeline.REPORT_DATASETS, delivery=name
+    )
+    for d in dates:
+        load(d, "first")
+    for d in [dates[1], dates[0], dates[2]]:
+        load(d, "again")
+        t = {name: wh.read(spark, name) for name in pipeline.REPORT_DATASETS}
+        report = marts.race_results(t["results"], t["races"], t["circuits"], t["drivers"], t["constructors"], F.lit(CLOCK).cast("timestamp"))
+        rebuilt = {"race_results": report, "driver_standings": marts.driver_standings(report), "constructor_standings": marts.constructor_standings(report)}
+        for table, rows in rebuilt.items():
+            columns = [c for c in rows.columns if c != "created_date"]
+            stored, whole = wh.read(spark, table).select(*columns), rows.select(*columns)
+            assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0, (d, table)
