@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paddock import session
 from paddock.jobs import core
 from paddock.operators import tables as tb
-from paddock.plans import circuits, graphs, ingest, laps, marts, quality, seasons
+from paddock.plans import circuits, features, graphs, ingest, laps, marts, models, quality, seasons
 from paddock.sources.landing import LandingTables
 from paddock.sources.schemas import DATASETS
 
@@ -433,6 +433,32 @@ def reconcile_calculated_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# --- learning -----------------------------------------------------------------------
+
+
+def race_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per result with what was known before its race, for learning."""
+    c = Current(spark, root)
+    return features.race_features(c.results, c.qualifying, c.races)
+
+
+def _stored_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table, written once, since training reads it many times."""
+    folder = session.new_run_dir(spark, "race_features")
+    race_feature_table(spark, root).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def finish_position_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted finishing positions of the latest season, learned from all earlier ones."""
+    return models.finish_positions(_stored_features(spark, root))
+
+
+def retirement_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """The chance of each entry of the latest season to retire, learned from all earlier ones."""
+    return models.retirement_risks(_stored_features(spark, root), models.race_lengths(Current(spark, root).results))
+
+
 # --- reference SQL (DuckDB over the landed tables) ------------------------------
 # Independent statements of what each report returns with default parameters.
 
@@ -961,3 +987,34 @@ SELECT
    WHERE r.position <= 10) AS source_rows,
   (SELECT count(*) FROM ({core.CALCULATED_RACE_RESULTS_SQL})) AS target_rows
 """
+
+RACE_FEATURE_TABLE_SQL = f"""
+WITH {_C},
+r AS (
+  SELECT r.result_id, r.race_id, r.driver_id, r.constructor_id, ra.circuit_id, ra.date AS race_date, r.grid, r.position, r.points
+  FROM results_current r JOIN races_last ra ON r.race_id = ra.race_id
+  WHERE r.driver_id IS NOT NULL AND ra.date IS NOT NULL
+),
+q AS (SELECT race_id, driver_id, min(position) AS qualifying_position FROM qualifying_current GROUP BY ALL),
+days AS (SELECT DISTINCT race_date FROM r),
+d AS (
+  SELECT days.race_date, r.driver_id, count(*) AS n, sum(coalesce(CAST(r.points AS DOUBLE), 0)) AS p, count(*) - count(r.position) AS out
+  FROM days JOIN r ON r.race_date BETWEEN days.race_date - 365 AND days.race_date - 1 GROUP BY ALL
+),
+t AS (
+  SELECT days.race_date, r.constructor_id, count(*) AS n, count(*) - count(r.position) AS out
+  FROM days JOIN r ON r.race_date BETWEEN days.race_date - 365 AND days.race_date - 1 GROUP BY ALL
+),
+c AS (
+  SELECT days.race_date, r.circuit_id, count(*) AS n, count(*) - count(r.position) AS out
+  FROM days JOIN r ON r.race_date BETWEEN days.race_date - 365 AND days.race_date - 1 GROUP BY ALL
+)
+SELECT r.result_id, r.race_id, r.driver_id, r.constructor_id, r.circuit_id, r.race_date, r.grid, q.qualifying_position,
+       coalesce(d.n, 0) AS driver_results, coalesce(d.p, 0) AS driver_points, coalesce(d.out, 0) AS driver_retirements,
+       coalesce(t.n, 0) AS team_results, coalesce(t.out, 0) AS team_retirements,
+       coalesce(c.n, 0) AS circuit_results, coalesce(c.out, 0) AS circuit_retirements, r.position
+FROM r LEFT JOIN q ON r.race_id = q.race_id AND r.driver_id = q.driver_id
+LEFT JOIN d ON r.race_date = d.race_date AND r.driver_id = d.driver_id
+LEFT JOIN t ON r.race_date = t.race_date AND r.constructor_id = t.constructor_id
+LEFT JOIN c ON r.race_date = c.race_date AND r.circuit_id = c.circuit_id
+"""

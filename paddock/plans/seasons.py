@@ -310,69 +310,62 @@ PROGRESSION_SCHEMA = (
 )
 
 
-def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
+def _season_blocks(per_race: DataFrame, block_rows: int) -> DataFrame:
+    """Each race's place in its season, and the block of races that it is ranked in.
+
+    A block has about ``block_rows`` rows, and no fewer than the season has
+    drivers, so that the totals carried into all blocks are no more than the rows.
+    """
+    drivers = per_race.groupBy("race_year").agg(F.approx_count_distinct("driver_id").alias("_drivers"))
+    races = per_race.groupBy("race_year", "race_id", "race_date").agg(F.count(F.lit(1)).alias("_rows"))
+    races = races.join(drivers, races["race_year"].eqNullSafe(drivers["race_year"])).select(races["*"], "_drivers")
+    order = Window.partitionBy("race_year").orderBy(F.asc_nulls_last("race_date"), "race_id")
+    before = F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows")
+    size = F.greatest(F.col("_drivers"), F.lit(block_rows))
+    return races.select("race_id", F.row_number().over(order).alias("_order"), F.floor(before / size).cast("int").alias("_block"))
+
+
+def championship_progression(results: DataFrame, races: DataFrame, block_rows: int = 20_000) -> DataFrame:
     """Each driver's running points and championship place after every race.
 
-    Points per race and driver are summed in Spark first (combined map-side);
-    each season is then ranked race by race in one pass. The ranking function
-    is a closure so Spark ships it to the workers by value.
+    Points are summed per race and driver first (combined map-side). A season is
+    then cut into blocks of races, and each block is ranked by itself, starting
+    from the totals that all drivers had before it.
     """
 
-    def _season_places(season):
-        """Running totals and championship places for one season (pandas).
-
-        Races are taken in order; a Fenwick tree over the season's distinct
-        totals counts, at each race, the drivers whose latest total is higher.
-        """
-        import numpy as np
-
-        season = season.sort_values(["race_date", "race_id", "driver_id"], kind="stable").reset_index(drop=True)
-        season["cumulative_points"] = season.groupby("driver_id", sort=False)["race_points"].cumsum()
-        values = np.unique(season["cumulative_points"].to_numpy())
-        tree = np.zeros(len(values) + 1, dtype=np.int64)
-
-        def add(i, delta):
-            i += 1
-            while i < len(tree):
-                tree[i] += delta
-                i += i & -i
-
-        def at_most(i):
-            i += 1
-            total = 0
-            while i > 0:
-                total += tree[i]
-                i -= i & -i
-            return total
-
-        slot = np.searchsorted(values, season["cumulative_points"].to_numpy())
-        latest: dict = {}
-        alive = 0
-        places = np.zeros(len(season), dtype=np.int64)
-        race_ids = season["race_id"].to_numpy()
-        drivers = season["driver_id"].to_numpy()
-        start = 0
-        while start < len(season):
-            end = start
-            while end < len(season) and race_ids[end] == race_ids[start]:
-                end += 1
-            for row in range(start, end):
-                previous = latest.get(drivers[row])
-                if previous is None:
-                    alive += 1
-                else:
-                    add(previous, -1)
-                add(slot[row], 1)
-                latest[drivers[row]] = slot[row]
-            for row in range(start, end):
-                places[row] = 1 + alive - at_most(slot[row])
-            start = end
-        season["place"] = places.astype("int32")
-        return season[["race_year", "race_id", "race_date", "driver_id", "race_points", "cumulative_points", "place"]]
+    def _places(block):
+        """Championship places in one block (pandas); rows of order 0 are totals from before."""
+        from bisect import bisect_left, bisect_right, insort
+
+        before = block["_order"] == 0
+        latest = dict(zip(block.loc[before, "driver_id"], block.loc[before, "cumulative_points"]))
+        totals = sorted(latest.values())
+        block = block[~before].sort_values(["_order", "driver_id"], kind="stable")
+        places = []
+        for _, race in block.groupby("_order", sort=False):
+            now = dict(zip(race["driver_id"], race["cumulative_points"]))
+            for driver, total in now.items():
+                if driver in latest:
+                    del totals[bisect_left(totals, latest[driver])]
+                insort(totals, total)
+            latest.update(now)
+            places += [1 + len(totals) - bisect_right(totals, total) for total in now.values()]
+        return block.assign(place=places)[["race_year", "race_id", "race_date", "driver_id", "race_points", "cumulative_points", "place"]]
 
     per_race = (
         with_season(results.where(F.col("driver_id").isNotNull()), races)
         .groupBy("race_year", "race_id", "race_date", "driver_id")
         .agg(F.sum(fn.points_or_zero()).alias("race_points"))
     )
-    return per_race.groupBy("race_year").applyInPandas(_season_places, PROGRESSION_SCHEMA)
+    career = Window.partitionBy("race_year", "driver_id")
+    so_far = F.sum("race_points").over(career.orderBy("_order").rowsBetween(Window.unboundedPreceding, 0))
+    rows = per_race.join(_season_blocks(per_race, block_rows), "race_id").withColumn("cumulative_points", so_far)
+    ends = rows.groupBy("race_year", "driver_id", "_block").agg(F.max_by("cumulative_points", "_order").alias("cumulative_points"))
+    # A driver's total is carried into each later block, up to the next one with a race of the driver.
+    last = F.max("_block").over(Window.partitionBy("race_year"))
+    until = F.coalesce(F.lead("_block").over(career.orderBy("_block")), last)
+    carried = ends.select("*", until.alias("_until")).where("_until > _block").select(
+        "race_year", F.lit(None).cast("bigint").alias("race_id"), F.lit(None).cast("date").alias("race_date"), "driver_id",
+        F.lit(0.0).alias("race_points"), F.lit(0).alias("_order"), F.explode(F.sequence(F.col("_block") + 1, "_until")).alias("_block"), "cumulative_points",
+    )
+    return rows.unionByName(carried).groupBy("race_year", "_block").applyInPandas(_places, PROGRESSION_SCHEMA)

@@ -6,7 +6,7 @@ import pytest
 from sparkcheck import assert_same_rows, data_dir, duck, rows_of_sql
 
 from paddock.jobs import core, reports
-from paddock.plans import ingest
+from paddock.plans import ingest, seasons
 
 CASES = [
     ("season_calendar", reports.SEASON_CALENDAR_SQL),
@@ -48,6 +48,7 @@ CASES = [
     ("season_driver_standings", reports.SEASON_DRIVER_STANDINGS_SQL),
     ("standings_rows_per_season", reports.STANDINGS_ROWS_PER_SEASON_SQL),
     ("reconcile_calculated_counts", reports.RECONCILE_CALCULATED_COUNTS_SQL),
+    ("race_feature_table", reports.RACE_FEATURE_TABLE_SQL),
 ]
 
 
@@ -95,3 +96,12 @@ def test_column_profile_counts(spark):
     name = prof[("drivers", "name")]
     assert name.data_type == "struct<forename:string,surname:string>"
     assert prof[("qualifying", "q1")].snake_name == "q1"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_progression_in_many_blocks(spark, scale):
+    c = reports.Current(spark, data_dir(scale))
+    whole = seasons.championship_progression(c.results, c.races, 10**9)
+    cut = seasons.championship_progression(c.results, c.races, 1)
+    assert seasons._season_blocks(seasons.with_season(c.results, c.races), 1).agg({"_block": "max"}).first()[0] > 1
+    assert whole.exceptAll(cut).count() == 0 and cut.exceptAll(whole).count() == 0
