@@ -33,8 +33,3 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str] | Non
         *df.columns
     )
 
-
-def distinct_rows(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """Rows with exact repeats counted once, ignoring ``exclude`` columns."""
-    cols = [c for c in df.columns if c not in set(exclude)]
-    return df.select(*cols).distinct()
