@@ -459,6 +459,14 @@ def retirement_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return models.retirement_risks(_stored_features(spark, root), models.race_lengths(Current(spark, root).results))
 
 
+def circuit_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of circuits that are alike in lap times, pit stops and retirements."""
+    c, folder = Current(spark, root), session.new_run_dir(spark, "circuit_profiles")
+    models.circuit_profiles(c.distinct_lap_times, c.distinct_pit_stops, c.results, c.races).write.parquet(folder)
+    names = c.circuits.select("circuit_id", "name")
+    return models.circuit_clusters(spark.read.parquet(folder)).join(names, "circuit_id", "left")
+
+
 # --- reference SQL (DuckDB over the landed tables) ------------------------------
 # Independent statements of what each report returns with default parameters.
 

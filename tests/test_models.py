@@ -54,3 +54,21 @@ def test_no_earlier_seasons(spark):
     features = _features(spark, (0.1, 0.4), [2015], 20)
     assert models.finish_positions(features).collect() == []
     assert models.retirement_risks(features, features.select("race_id", F.lit(50).alias("laps")).distinct()).collect() == []
+
+
+def test_planted_groups_of_circuits_are_found(spark):
+    random.seed(6)
+    groups = [(60_000, 0.95, 1.1, 1.0, 20_000, 0.1), (80_000, 0.9, 1.3, 2.0, 25_000, 0.3), (110_000, 0.97, 1.05, 3.0, 30_000, 0.2)]
+    rows = [(i, *[v * random.uniform(0.98, 1.02) for v in groups[i % 3]]) for i in range(45)]
+    rows[5] = (*rows[5][:4], None, None, rows[5][6])
+    profiles = spark.createDataFrame(rows, "circuit_id BIGINT, " + ", ".join(f"{c} DOUBLE" for c in models.CIRCUIT_PROFILE))
+    got = {r.circuit_id: r.cluster for r in models.circuit_clusters(profiles, 3).collect()}
+    assert {i: g for i, g in got.items() if i != 5} == {i: i % 3 for i in range(45) if i != 5}
+
+
+def test_profiles_of_circuits(spark):
+    clusters = reports.circuit_clusters(spark, data_dir("sf0.01"))
+    rows = clusters.collect()
+    laps = reports.approx_lap_time_quantiles(spark, data_dir("sf0.01")).where("circuit_id IS NOT NULL")
+    assert len(rows) == len({r.circuit_id for r in rows}) == laps.count()
+    assert {r.cluster for r in rows} == {0, 1, 2, 3} and all(0 <= r.retirement_share <= 1 for r in rows)
