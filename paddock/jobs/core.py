@@ -382,6 +382,22 @@ def standings_under_fixed_scale(
     return under_fixed_scale(spark, wh, first, last)
 
 
+def era_leaders(
+    spark: SparkSession, root: str | None, min_races: int = 50, upto: str | None = None, warehouse: pipeline.Warehouse | None = None
+) -> DataFrame:
+    """The driver and the team that dominated each possible span of seasons, from the stored scored results.
+
+    Without a ``warehouse``, the scored results are stored first.
+    """
+    if warehouse is None:
+        warehouse = _warehouse(spark, "era_leaders")
+        path, staging = warehouse.path("calculated_race_results"), warehouse.presentation.staging("calculated_race_results", "run")
+        tb.overwrite_table(calculated_at(spark, root, upto), path, staging, "race_year")
+    scored = warehouse.read(spark, "calculated_race_results")
+    first, last = scored.agg(F.min("race_year"), F.max("race_year")).first()
+    return analysis.era_leaders(scored, first or 0, last or 0, min_races)
+
+
 # --- reference SQL (DuckDB over the landed tables) ----------------------------
 # Independent statements of what the jobs above return with default
 # parameters; audit timestamps (load and run times) are left out.
@@ -501,3 +517,20 @@ SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY scaled_points DESC)
        CAST(official_rank - rank() OVER (PARTITION BY race_year ORDER BY scaled_points DESC) AS INTEGER) AS rank_change
 FROM j
 """
+
+_SPANS_SQL = f"""
+WITH c AS ({CALCULATED_RACE_RESULTS_SQL}),
+y AS (SELECT unnest(range(min(race_year), max(race_year) + 1)) AS year FROM c),
+n AS (SELECT 'driver' AS kind, driver_name AS name, race_year, calculated_points AS p FROM c
+      UNION ALL SELECT 'team', team_name, race_year, calculated_points FROM c),
+s AS (
+  SELECT kind, a.year AS first_year, b.year AS last_year, name, count(*) AS total_races, CAST(sum(p) AS BIGINT) AS total_points,
+         avg(p) AS avg_points
+  FROM y a JOIN y b ON a.year <= b.year JOIN n ON n.race_year BETWEEN a.year AND b.year GROUP BY ALL
+)
+"""
+
+ERA_LEADERS_SQL = f"""{_SPANS_SQL}
+SELECT * FROM s WHERE total_races >= 50
+QUALIFY rank() OVER (PARTITION BY kind, first_year, last_year ORDER BY avg_points DESC) = 1
+"""

@@ -243,6 +243,12 @@ def pit_stop_loss_by_circuit(spark: SparkSession, root: str) -> DataFrame:
     return laps.pit_stop_loss_by_circuit(c.distinct_lap_times, c.source.log("pit_stops"), c.races)
 
 
+def undercut_success(spark: SparkSession, root: str) -> DataFrame:
+    """How often stopping before the car just ahead gained the place, per circuit."""
+    c = Current(spark, root)
+    return laps.undercut_success(c.distinct_lap_times, c.source.log("pit_stops"), c.races)
+
+
 def pit_duration_check(spark: SparkSession, root: str) -> DataFrame:
     """Raw pit stop duration text parsed and checked against milliseconds."""
     return laps.pit_duration_check(LandingTables(spark, root).log("pit_stops"))
@@ -1026,3 +1032,21 @@ LEFT JOIN d ON r.race_date = d.race_date AND r.driver_id = d.driver_id
 LEFT JOIN t ON r.race_date = t.race_date AND r.constructor_id = t.constructor_id
 LEFT JOIN c ON r.race_date = c.race_date AND r.circuit_id = c.circuit_id
 """
+
+UNDERCUT_SUCCESS_SQL = f"""
+WITH {_C}, {_SINGLE_ROW_CARS},
+s AS (SELECT DISTINCT raceId AS race_id, driverId AS driver_id, lap FROM pit_stops WHERE lap IS NOT NULL),
+pairs AS (
+  SELECT s.race_id, a.driver_id AS car, b.driver_id AS rival,
+         s.lap, (SELECT min(r.lap) FROM s r WHERE r.race_id = s.race_id AND r.driver_id = b.driver_id AND r.lap >= s.lap) AS answer
+  FROM s JOIN cars a ON a.race_id = s.race_id AND a.driver_id = s.driver_id AND a.lap = s.lap - 1
+  JOIN cars b ON b.race_id = s.race_id AND b.lap = s.lap - 1 AND b.position = a.position - 1
+)
+SELECT ra.circuit_id, count(*) AS attempts, count(CASE WHEN a.position < b.position THEN 1 END) AS successes,
+       count(CASE WHEN a.position < b.position THEN 1 END) / count(*) AS success_share
+FROM pairs p JOIN cars a ON a.race_id = p.race_id AND a.driver_id = p.car AND a.lap = p.answer + 1
+JOIN cars b ON b.race_id = p.race_id AND b.driver_id = p.rival AND b.lap = p.answer + 1
+JOIN races_last ra ON ra.race_id = p.race_id
+WHERE answer BETWEEN p.lap + 1 AND p.lap + 5 AND a.position IS NOT NULL AND b.position IS NOT NULL AND ra.circuit_id IS NOT NULL
+GROUP BY ra.circuit_id
+"""

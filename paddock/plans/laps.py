@@ -267,6 +267,34 @@ def pit_stop_loss_by_circuit(lap_times: DataFrame, pit_stops_log: DataFrame, rac
     )
 
 
+def undercut_success(lap_times: DataFrame, pit_stops_log: DataFrame, races: DataFrame, within: int = 5) -> DataFrame:
+    """How often stopping before the car just ahead gained the place, per circuit.
+
+    An attempt is a stop while another car is one place ahead that stops 1 to
+    ``within`` laps later. It succeeds if the first car is ahead on the lap after
+    that stop. Both cars must still be timed then.
+    """
+    timed = single_row_cars(lap_times).where("lap IS NOT NULL AND position IS NOT NULL AND driver_id IS NOT NULL")
+    timed = timed.select("race_id", "driver_id", "lap", "position")
+    stops = pit_laps(pit_stops_log).where("lap IS NOT NULL")
+    at = lambda car, lap, place: timed.select("race_id", F.col("driver_id").alias(car), F.col("lap").alias(lap), F.col("position").alias(place))
+    behind = stops.select("race_id", F.col("driver_id").alias("car"), F.col("lap").alias("stop"), (F.col("lap") - 1).alias("before"))
+    behind = behind.join(at("car", "before", "place"), ["race_id", "car", "before"]).withColumn("next_place", F.col("place") - 1)
+    pairs = behind.join(at("rival", "before", "next_place"), ["race_id", "before", "next_place"])
+    # One row per lap in which the rival's stop may fall keeps this an equi-join.
+    laps = F.explode(F.sequence(F.col("stop"), F.col("stop") + within)).alias("rival_stop")
+    answered = pairs.select("race_id", "car", "rival", "stop", laps).join(
+        stops.select("race_id", F.col("driver_id").alias("rival"), F.col("lap").alias("rival_stop")), ["race_id", "rival", "rival_stop"]
+    )
+    answered = answered.groupBy("race_id", "car", "rival", "stop").agg((F.min("rival_stop") + 1).alias("after")).where("after > stop + 1")
+    ended = answered.join(at("car", "after", "car_place"), ["race_id", "car", "after"]).join(at("rival", "after", "rival_place"), ["race_id", "rival", "after"])
+    placed = ended.join(races.where("circuit_id IS NOT NULL").select("race_id", "circuit_id"), "race_id")
+    won = F.count(F.when(F.col("car_place") < F.col("rival_place"), True))
+    return placed.groupBy("circuit_id").agg(F.count(F.lit(1)).alias("attempts"), won.alias("successes")).withColumn(
+        "success_share", F.col("successes") / F.col("attempts")
+    )
+
+
 def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
     """Session times in milliseconds and each car's best of the three."""
     q = {s: fn.lap_time_ms(s) for s in ("q1", "q2", "q3")}

@@ -49,6 +49,7 @@ CASES = [
     ("standings_rows_per_season", reports.STANDINGS_ROWS_PER_SEASON_SQL),
     ("reconcile_calculated_counts", reports.RECONCILE_CALCULATED_COUNTS_SQL),
     ("race_feature_table", reports.RACE_FEATURE_TABLE_SQL),
+    ("undercut_success", reports.UNDERCUT_SUCCESS_SQL),
 ]
 
 

@@ -18,6 +18,11 @@ def test_standings_under_fixed_scale(spark, scale):
     assert_same_rows(core.standings_under_fixed_scale(spark, data_dir(scale)), duck(scale), core.STANDINGS_UNDER_FIXED_SCALE_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_era_leaders(spark, scale):
+    assert_same_rows(core.era_leaders(spark, data_dir(scale)), duck(scale), core.ERA_LEADERS_SQL)
+
+
 def test_only_chosen_seasons_are_read(spark):
     root = data_dir("sf0.001")
     run = session.new_run_dir(spark, "stored_reports")
