@@ -243,6 +243,12 @@ def pit_stop_loss_by_circuit(spark: SparkSession, root: str) -> DataFrame:
     return laps.pit_stop_loss_by_circuit(c.distinct_lap_times, c.source.log("pit_stops"), c.races)
 
 
+def overtakes(spark: SparkSession, root: str) -> DataFrame:
+    """Every overtake of every race: who passed whom on which lap, on the track or through a pit stop."""
+    c = Current(spark, root)
+    return laps.overtakes(c.distinct_lap_times, c.source.log("pit_stops"))
+
+
 def undercut_success(spark: SparkSession, root: str) -> DataFrame:
     """How often stopping before the car just ahead gained the place, per circuit."""
     c = Current(spark, root)
@@ -1050,3 +1056,16 @@ JOIN races_last ra ON ra.race_id = p.race_id
 WHERE answer BETWEEN p.lap + 1 AND p.lap + 5 AND a.position IS NOT NULL AND b.position IS NOT NULL AND ra.circuit_id IS NOT NULL
 GROUP BY ra.circuit_id
 """
+
+OVERTAKES_SQL = f"""
+WITH {_C}, {_SINGLE_ROW_CARS},
+m AS (
+  SELECT a.race_id, a.driver_id, b.lap, a.position AS old, b.position AS new
+  FROM cars a JOIN cars b ON a.race_id = b.race_id AND a.driver_id = b.driver_id AND b.lap = a.lap + 1
+  WHERE a.position IS NOT NULL AND b.position IS NOT NULL
+)
+SELECT a.race_id, a.lap, a.driver_id, b.driver_id AS passed_driver_id,
+       CASE WHEN EXISTS (FROM pit_stops s WHERE s.raceId = b.race_id AND s.driverId = b.driver_id AND s.lap BETWEEN b.lap - 1 AND b.lap)
+            THEN 'pit' ELSE 'track' END AS kind
+FROM m a JOIN m b ON a.race_id = b.race_id AND a.lap = b.lap AND a.old > b.old AND a.new < b.new
+"""

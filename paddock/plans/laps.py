@@ -267,6 +267,34 @@ def pit_stop_loss_by_circuit(lap_times: DataFrame, pit_stops_log: DataFrame, rac
     )
 
 
+def overtakes(lap_times: DataFrame, pit_stops_log: DataFrame) -> DataFrame:
+    """Who passed whom on which lap: behind on the lap before, ahead on this one.
+
+    ``kind`` is ``pit`` if the passed car stopped on one of both laps, else
+    ``track``. Cars are matched by the places that they moved across: either the
+    passed car stood on one that the other car gained, or the other car now stands on
+    one that the passed car lost. So the work follows the places that change hands,
+    not the pairs of cars in a race.
+    """
+    timed = single_row_cars(lap_times).where("lap IS NOT NULL AND driver_id IS NOT NULL")
+    laps = Window.partitionBy(*CAR).orderBy("lap")
+    before = F.when(F.lag("lap").over(laps) == F.col("lap") - 1, F.lag("position").over(laps))
+    moves = timed.select(*CAR, "lap", before.alias("old"), F.col("position").alias("new")).where("old IS NOT NULL AND new IS NOT NULL")
+    car = lambda prefix: moves.select("race_id", "lap", *[F.col(c).alias(f"{prefix}_{c}") for c in ("driver_id", "old", "new")])
+    gained = car("a").where("a_new < a_old").withColumn("b_old", F.explode(F.sequence(F.col("a_new"), F.col("a_old") - 1)))
+    lost = car("b").where("b_new > b_old + 1").withColumn("a_new", F.explode(F.sequence(F.col("b_old") + 1, F.col("b_new") - 1)))
+    columns = ["race_id", "lap", "a_driver_id", "b_driver_id"]
+    passed = gained.join(car("b"), ["race_id", "lap", "b_old"]).where("b_new > a_new").select(columns)
+    passed = passed.union(lost.join(car("a"), ["race_id", "lap", "a_new"]).where("a_old > b_old").select(columns))
+    stopped = pit_laps(pit_stops_log).where("lap IS NOT NULL").select(
+        "race_id", F.col("driver_id").alias("b_driver_id"), F.explode(F.array(F.col("lap"), F.col("lap") + 1)).alias("lap"), F.lit("pit").alias("kind")
+    )
+    told = passed.join(stopped.distinct(), ["race_id", "b_driver_id", "lap"], "left")
+    return told.select(
+        "race_id", "lap", F.col("a_driver_id").alias("driver_id"), F.col("b_driver_id").alias("passed_driver_id"), F.coalesce("kind", F.lit("track")).alias("kind")
+    )
+
+
 def undercut_success(lap_times: DataFrame, pit_stops_log: DataFrame, races: DataFrame, within: int = 5) -> DataFrame:
     """How often stopping before the car just ahead gained the place, per circuit.
 

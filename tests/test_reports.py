@@ -50,6 +50,7 @@ CASES = [
     ("reconcile_calculated_counts", reports.RECONCILE_CALCULATED_COUNTS_SQL),
     ("race_feature_table", reports.RACE_FEATURE_TABLE_SQL),
     ("undercut_success", reports.UNDERCUT_SUCCESS_SQL),
+    ("overtakes", reports.OVERTAKES_SQL),
 ]
 
 
