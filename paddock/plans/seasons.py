@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import columns as fn
+from paddock.session import new_run_dir
 
 
 def with_season(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -357,6 +358,10 @@ def championship_progression(results: DataFrame, races: DataFrame, block_rows: i
         .groupBy("race_year", "race_id", "race_date", "driver_id")
         .agg(F.sum(fn.points_or_zero()).alias("race_points"))
     )
+    # Written, since it is read several times below.
+    folder = new_run_dir(results.sparkSession, "points_per_race")
+    per_race.write.parquet(folder)
+    per_race = results.sparkSession.read.parquet(folder)
     career = Window.partitionBy("race_year", "driver_id")
     so_far = F.sum("race_points").over(career.orderBy("_order").rowsBetween(Window.unboundedPreceding, 0))
     rows = per_race.join(_season_blocks(per_race, block_rows), "race_id").withColumn("cumulative_points", so_far)
