@@ -19,7 +19,7 @@ from paddock import session
 from paddock.operators import history
 from paddock.operators import tables as tb
 from paddock.plans import analysis, ingest, marts, pipeline
-from paddock.sources.landing import LandingTables, Redelivered, all_drop_dates
+from paddock.sources.landing import DropTables, LandingTables, Redelivered, all_drop_dates
 from paddock.sources.schemas import DATASETS
 
 
@@ -146,6 +146,19 @@ def reload_results(spark: SparkSession, root: str, corrected: DataFrame, file_da
     )
 
 
+def load_changing_results(spark: SparkSession, source: DropTables, upto: str | None = None) -> DataFrame:
+    """The results table after every drop up to ``upto``, each loaded with the columns it came with.
+
+    The table has every column that any drop brought.
+    """
+    wh = _warehouse(spark, "load_changing_results")
+    for d in _dates_upto(source, "results", upto):
+        ingest.load_delivered_columns(source.drop("results", d), "results", d, wh.processed, _now())
+    # The catalog knows all columns; single files may lack some.
+    stored = spark.table(f"{wh.processed.database}.results").schema
+    return tb.read_table(spark, wh.path("results"), stored).withColumn("race_id", F.col("race_id").cast("bigint"))
+
+
 def reload_older_drop(spark: SparkSession, root: str, file_date: str | None = None) -> DataFrame:
     """The stored race report after every drop, and then drop ``file_date`` (default: the first) once more.
 

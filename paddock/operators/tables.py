@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paddock.sources import fs
 
@@ -80,6 +81,20 @@ def register(
     spark.catalog.refreshTable(name)
 
 
+def widen(spark: SparkSession, layer: Layer, table: str, columns: StructType) -> StructType:
+    """Give a registered table the columns that it lacks; returns its whole schema.
+
+    Only the catalog changes: rows stored before have null there. Types of
+    ``columns`` win over those that the catalog guessed from partition folders.
+    """
+    name = f"{layer.database}.{table}"
+    known = {f.name: f for f in columns}
+    new = [f"`{c}` {f.dataType.simpleString()}" for c, f in known.items() if c not in spark.table(name).columns]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
+    return StructType([known.get(f.name, f) for f in spark.table(name).schema])
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of a stored table's partitions, as their folders name them."""
     return [name.partition("=")[2] for name in fs.list_dirs(spark, path) if name.startswith(f"{column}=")]
@@ -186,10 +201,11 @@ def merge_replace(
     A stored row matched by one source row, or by copies of one, is replaced
     whole; a stored row matched by different ones makes evaluation fail;
     unmatched source rows are all inserted, even several with one key; unmatched
-    stored rows stay. Without ``null_safe`` a null key never matches.
+    stored rows stay. Without ``null_safe`` a null key never matches. In columns
+    that ``source`` lacks, stored rows keep their values and new ones have null.
     """
     cols = target.columns
-    src = source.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    src = source.groupBy(*source.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
     src = src.withColumn("_src_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     t, s = target.withColumn("_stored", F.lit(True)).alias("t"), src.alias("s")
     matched = F.col("s._src_rows").isNotNull()
@@ -199,7 +215,7 @@ def merge_replace(
     )
     guard = F.when(F.col("t._stored") & (F.col("s._src_rows") > 1), F.raise_error(message))
     joined = t.join(s, _key_match(keys, "t", "s", null_safe), "full_outer")
-    value = lambda c: F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
+    value = lambda c: F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) if c in source.columns else F.col(f"t.{c}")
     first = F.coalesce(guard.cast(target.schema[cols[0]].dataType), value(cols[0])).alias(cols[0])
     times = F.when(F.col("t._stored").isNull(), F.sequence(F.lit(1), F.col("s._copies"))).otherwise(F.array(F.lit(1)))
     return joined.select(first, *[value(c).alias(c) for c in cols[1:]], F.explode(times).alias("_copy")).drop("_copy")
@@ -255,12 +271,14 @@ def upsert(
     partition_by: str,
     staging: str,
     null_safe: bool = False,
+    stored: StructType | None = None,
 ) -> str:
     """Keyed upsert of ``source`` into the partitioned table at ``path``.
 
     A missing table is created from ``source`` (the key is not used). Later
     loads rewrite only the partitions the source touches. ``staging`` is this
-    load's own folder. Returns "created" or "merged".
+    load's own folder. ``stored`` is the table's schema, where it has columns
+    that the source lacks. Returns "created" or "merged".
     """
     spark = source.sparkSession
     load = Load(spark, staging)
@@ -270,12 +288,12 @@ def upsert(
         _write(source, path, partition_by)
         load.finish()
         return "created"
+    schema = stored or source.schema
     if not load.staged:
-        schema = source.schema
         # The source is read several times: materialize it once.
         load.made.append(load.source)
         source.write.mode("overwrite").parquet(load.source)
-        src = read_table(spark, load.source, schema)
+        src = read_table(spark, load.source, source.schema)
         touched = [r[0] for r in src.select(partition_by).distinct().collect()]
         if partition_by not in keys:
             whole = read_table(spark, path, schema)
@@ -283,7 +301,7 @@ def upsert(
             touched = sorted(set(touched) | {r[0] for r in hit.collect()}, key=lambda v: (v is None, v))
         target = read_partitions(spark, path, partition_by, touched, schema)
         _stage(merge_replace(target, src, keys, null_safe), load, partition_by)
-    _publish(spark, load.merged, path, partition_by, source.schema)
+    _publish(spark, load.merged, path, partition_by, schema)
     load.finish()
     return "merged"
 

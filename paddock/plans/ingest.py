@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from paddock.functions import columns as fn
 from paddock.operators import dedup, replay
 from paddock.operators import tables as tb
+from paddock.sources.schemas import RAW_SCHEMAS
 
 DIMENSIONS = ("circuits", "races", "constructors", "drivers")
 FACTS = ("results", "pit_stops", "lap_times", "qualifying")
@@ -182,6 +183,27 @@ def processed_rows(raw: DataFrame, dataset: str) -> DataFrame:
     return raw.select(*[expr().alias(name) for name, expr in spec.columns], F.col("file_date"))
 
 
+def delivered_rows(raw: DataFrame, dataset: str) -> DataFrame:
+    """One drop of a fact dataset in processed form, with the columns that it came with.
+
+    Declared columns that the drop lacks are left out, and further ones follow
+    in snake_case. The order of columns in the drop makes no difference. A drop
+    without a key column is refused.
+    """
+    spec, declared = SPECS[dataset], RAW_SCHEMAS[dataset].fieldNames()
+    # Processed columns of the facts are named after the raw ones.
+    lost = {fn.snake_case(c) for c in declared if c not in raw.columns}
+    if lost & {*spec.keys, *map(fn.snake_case, spec.dedup_keys)}:
+        raise ValueError(f"a drop of {dataset} lacks key columns: {sorted(lost)}")
+    new = sorted(set(raw.columns) - {*declared, "file_date"})
+    raw = raw.select(*[c for c in declared if c in raw.columns], *new, "file_date")
+    if spec.dedup_keys:
+        raw = dedup.keep_greatest(raw, spec.dedup_keys, spec.dedup_order)
+    kept = [expr().alias(name) for name, expr in spec.columns if name not in lost]
+    names = fn.snake_case_names([*declared, *new])[len(declared):]
+    return raw.select(*kept, *[F.col(c).alias(name) for c, name in zip(new, names)], "file_date")
+
+
 def with_audit(df: DataFrame, load_time: Column) -> DataFrame:
     """Stamp rows with the time of their load (one value for the whole load)."""
     return df.withColumn("ingestion_date", load_time)
@@ -226,6 +248,26 @@ def load_dataset(
     return tb.upsert(rows, path, spec.keys, spec.partition_by, staging)
 
 
+def load_delivered_columns(
+    raw: DataFrame, dataset: str, file_date: str, layer: tb.Layer, load_time: Column, delivery: str | None = None
+) -> str:
+    """Store one drop of a fact dataset whose columns may differ from those stored.
+
+    The table gains the drop's new columns, and a stored row keeps its values in
+    columns that the drop lacks. Otherwise as ``load_dataset``; the layer's
+    database must exist, since the catalog keeps the table's columns.
+    """
+    spark, spec = raw.sparkSession, SPECS[dataset]
+    rows = with_audit(delivered_rows(raw, dataset), load_time)
+    known = spark.catalog.tableExists(f"{layer.database}.{dataset}")
+    stored = tb.widen(spark, layer, dataset, rows.schema) if known else None
+    staging = layer.staging(dataset, f"{file_date}-{delivery or uuid.uuid4().hex}")
+    done = tb.upsert(rows, layer.path(dataset), spec.keys, spec.partition_by, staging, stored=stored)
+    if not known:
+        tb.register(spark, layer, dataset)
+    return done
+
+
 # Reference SQL (DuckDB, over the landed tables as views named by dataset) for
 # the processed tables after the last drop. Tests compare the Spark plans above
 # with these independent statements.

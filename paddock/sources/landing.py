@@ -89,6 +89,22 @@ class RawDropFolders:
         return functools.reduce(DataFrame.unionByName, drops)
 
 
+class DropTables:
+    """Parquet tables by drop, ``<root>/<file_date>/<dataset>.parquet``, each with columns of its own."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def path(self, dataset: str, file_date: str) -> str:
+        return f"{self.root}/{file_date}/{dataset}.parquet"
+
+    def drop(self, dataset: str, file_date: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(dataset, file_date)).withColumn("file_date", F.lit(file_date))
+
+    def drop_dates(self, dataset: str) -> list[str]:
+        return [d for d in fs.list_dirs(self.spark, self.root) if fs.exists(self.spark, self.path(dataset, d))]
+
+
 class Redelivered:
     """``source`` with one dataset of one drop replaced by the rows of a new delivery."""
 

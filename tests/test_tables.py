@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import replay
 from paddock.operators import tables as tb
+from paddock.plans import ingest
 
 SCHEMA = "k INT, part INT, v STRING, file_date STRING"
 
@@ -105,3 +106,24 @@ def test_replay_equals_drop_by_drop_upserts(spark, drops):
             derived.collect()
     else:
         assert _rows(derived) == sequential
+
+
+def test_drops_with_other_columns(spark, tmp_path):
+    """Made-up lap times: a column comes, another goes, and stored values stay."""
+    layer = tb.Layer("changing_columns", f"{tmp_path}/layer")
+    tb.ensure_database(spark, layer)
+    load = lambda rows, schema, day: ingest.load_delivered_columns(
+        spark.createDataFrame([(*r, day) for r in rows], f"{schema}, file_date STRING"), "lap_times", day, layer, F.current_timestamp()
+    )
+    keys = "raceId BIGINT, driverId BIGINT, lap INT"
+    assert load([(1, 1, 1, 5, "a"), (1, 2, 1, 6, "b"), (2, 1, 1, 7, "c")], f"{keys}, position INT, time STRING", "d1") == "created"
+    untouched = {p.name for p in (tmp_path / "layer/lap_times/race_id=2").iterdir()}
+    load([("x", 1, 1, 1, 50), ("y", 3, 1, 1, 80)], f"tyreType STRING, {keys}, position INT", "d2")
+    load([(1, 1, 1, "A"), (1, 3, 1, "n")], f"{keys}, time STRING", "d3")
+    assert {p.name for p in (tmp_path / "layer/lap_times/race_id=2").iterdir()} == untouched
+    stored = tb.read_table(spark, layer.path("lap_times"), spark.table("changing_columns.lap_times").schema)
+    assert {tuple(r) for r in stored.select("race_id", "driver_id", "position", "time", "tyre_type", "file_date").collect()} == {
+        (1, 1, 50, "A", "x", "d3"), (1, 2, 6, "b", None, "d1"), (1, 3, None, "n", None, "d3"), (2, 1, 7, "c", None, "d1"), (3, 1, 80, None, "y", "d2"),
+    }
+    with pytest.raises(ValueError, match="key columns"):
+        load([(1, 1)], "raceId BIGINT, driverId BIGINT", "d4")
