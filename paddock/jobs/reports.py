@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paddock import session
 from paddock.jobs import core
 from paddock.operators import tables as tb
-from paddock.plans import circuits, features, graphs, ingest, laps, marts, models, quality, seasons
+from paddock.plans import circuits, effects, features, forecasts, graphs, ingest, laps, marts, models, quality, seasons
 from paddock.sources.landing import LandingTables
 from paddock.sources.schemas import DATASETS
 
@@ -471,6 +471,18 @@ def retirement_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return models.retirement_risks(_stored_features(spark, root), models.race_lengths(Current(spark, root).results))
 
 
+def title_chances(spark: SparkSession, root: str) -> DataFrame:
+    """The running season's expected final points and chances of the title, after the last drop."""
+    c = Current(spark, root)
+    return forecasts.title_chances(c.results, c.races, dt.date.fromisoformat(c.source.drop_dates("results")[-1]))
+
+
+def driver_team_effects(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each driver's success is the driver's, and how much the car's."""
+    c = Current(spark, root)
+    return effects.driver_team_effects(c.results, c.races)
+
+
 def circuit_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Groups of circuits that are alike in lap times, pit stops and retirements."""
     c, folder = Current(spark, root), session.new_run_dir(spark, "circuit_profiles")
