@@ -51,39 +51,38 @@ def season_calendar(races: DataFrame, circuits: DataFrame) -> DataFrame:
 def driver_form_rolling(results: DataFrame, races: DataFrame, window: int = 5) -> DataFrame:
     """Points over each result and the driver's previous ``window - 1``.
 
-    A driver's career is cut into chunks (the calendar year of the race date,
-    which follows the result order) so that one prolific entry, such as the
-    shared guest id, is spread over many tasks: each (driver, chunk) is
-    windowed on its own after receiving the ``window - 1`` results before it,
-    found among the last results of the driver's earlier chunks.
+    A driver's career is cut into chunks (the months of the race dates, which
+    follow the result order) so that one prolific entry, such as the shared guest
+    id, is spread over many tasks. Each chunk is windowed on its own, after
+    receiving the ``window - 1`` results before it. Every chunk has a result, so
+    these are among the last ones of the ``window - 1`` chunks before.
     """
+    order_columns = ["race_date", "race_id", "result_id"]
     rows = with_season(results.where(F.col("driver_id").isNotNull()), races).select(
         "result_id",
         "driver_id",
         "race_id",
         "race_date",
-        F.coalesce(F.year("race_date"), F.lit(-1)).alias("_chunk"),
+        F.coalesce(F.year("race_date") * 12 + F.month("race_date"), F.lit(-1)).alias("_chunk"),
         fn.points_or_zero().alias("_p"),
     )
-    order = [F.asc_nulls_first(c) for c in ("race_date", "race_id", "result_id")]
-    reverse = [F.desc_nulls_last(c) for c in ("race_date", "race_id", "result_id")]
+    order = [F.asc_nulls_first(c) for c in order_columns]
     back = window - 1
-    # A chunk's last results: the only rows a later chunk can need.
+    latest = Window.partitionBy("driver_id", "_chunk").orderBy(*[F.desc_nulls_last(c) for c in order_columns])
+    # A chunk's last results, oldest first: the only rows a later chunk can need.
     tails = (
-        rows.withColumn("_k", F.row_number().over(Window.partitionBy("driver_id", "_chunk").orderBy(*reverse)))
+        rows.withColumn("_k", F.row_number().over(latest))
         .where(F.col("_k") <= back)
-        .drop("_k")
+        .groupBy("driver_id", "_chunk")
+        .agg(F.sort_array(F.collect_list(F.struct(*order_columns, "_p"))).alias("_tail"))
     )
-    # For each chunk, the last ``back`` tail rows of the driver's earlier chunks.
-    chunks = rows.select("driver_id", F.col("_chunk").alias("_for")).distinct()
-    earlier = chunks.join(tails, "driver_id").where(F.col("_chunk") < F.col("_for"))
+    before = F.flatten(F.collect_list("_tail").over(Window.partitionBy("driver_id").orderBy("_chunk").rowsBetween(-back, -1)))
     carried = (
-        earlier.withColumn("_k", F.row_number().over(Window.partitionBy("driver_id", "_for").orderBy(*reverse)))
-        .where(F.col("_k") <= back)
-        .drop("_k")
-        .withColumn("_own", F.lit(False))
+        tails.select("driver_id", F.col("_chunk").alias("_for"), before.alias("_before"))
+        .select("driver_id", "_for", F.explode(F.slice("_before", F.greatest(F.size("_before") - back + 1, F.lit(1)), back)).alias("_row"))
+        .select("driver_id", "_for", "_row.*", F.lit(False).alias("_own"))
     )
-    own = rows.withColumn("_for", F.col("_chunk")).withColumn("_own", F.lit(True))
+    own = rows.withColumnRenamed("_chunk", "_for").withColumn("_own", F.lit(True))
     rolling = Window.partitionBy("driver_id", "_for").orderBy(*order).rowsBetween(-back, 0)
     return (
         own.unionByName(carried)
