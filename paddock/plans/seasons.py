@@ -67,7 +67,7 @@ def driver_form_rolling(results: DataFrame, races: DataFrame, window: int = 5) -
         fn.points_or_zero().alias("_p"),
     )
     order = [F.asc_nulls_first(c) for c in order_columns]
-    back = window - 1
+    back = max(1, window - 1)
     latest = Window.partitionBy("driver_id", "_chunk").orderBy(*[F.desc_nulls_last(c) for c in order_columns])
     # A chunk's last results, oldest first: the only rows a later chunk can need.
     tails = (
@@ -83,7 +83,7 @@ def driver_form_rolling(results: DataFrame, races: DataFrame, window: int = 5) -
         .select("driver_id", "_for", "_row.*", F.lit(False).alias("_own"))
     )
     own = rows.withColumnRenamed("_chunk", "_for").withColumn("_own", F.lit(True))
-    rolling = Window.partitionBy("driver_id", "_for").orderBy(*order).rowsBetween(-back, 0)
+    rolling = Window.partitionBy("driver_id", "_for").orderBy(*order).rowsBetween(1 - window, 0)
     return (
         own.unionByName(carried)
         .select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from sparkcheck import assert_same_rows, data_dir, duck, rows_of_sql
 
@@ -107,3 +109,17 @@ def test_progression_in_many_blocks(spark, scale):
     cut = seasons.championship_progression(c.results, c.races, 1)
     assert seasons._season_blocks(seasons.with_season(c.results, c.races), 1).agg({"_block": "max"}).first()[0] > 1
     assert whole.exceptAll(cut).count() == 0 and cut.exceptAll(whole).count() == 0
+
+
+@pytest.mark.parametrize("window", [1, 3])
+def test_form_over_other_windows(spark, window):
+    """Made-up results: a repeated entry with several a day, a month and a year, and a race without a date."""
+    days = [None, *[dt.date(2020 + i // 9, 1 + i % 9, 1 + i % 2) for i in range(18)]]
+    races = spark.createDataFrame([(i, 2020, d) for i, d in enumerate(days)], "race_id BIGINT, race_year INT, date DATE")
+    rows = [(10 * race + i, race, driver, float(race + i)) for race in range(19) for driver in (1, 2) for i in range(1 + driver * (race % 3))]
+    got = seasons.driver_form_rolling(spark.createDataFrame(rows, "result_id BIGINT, race_id BIGINT, driver_id BIGINT, points FLOAT"), races, window)
+    want = []
+    for driver in (1, 2):
+        career = sorted((r for r in rows if r[2] == driver), key=lambda r: (days[r[1]] or dt.date.min, r[1], r[0]))
+        want += [(driver, r[0], sum(x[3] for x in career[max(0, i + 1 - window): i + 1]), min(i + 1, window)) for i, r in enumerate(career)]
+    assert sorted(map(tuple, got.select("driver_id", "result_id", "form_points", "form_results").collect())) == sorted(want)
