@@ -127,3 +127,23 @@ def test_drops_with_other_columns(spark, tmp_path):
     }
     with pytest.raises(ValueError, match="key columns"):
         load([(1, 1)], "raceId BIGINT, driverId BIGINT", "d4")
+
+
+def test_many_ids_share_partitions(spark, tmp_path):
+    """More ids than partitions: loads write ranges of ids, and rewrite only those they touch."""
+    path, schema = f"{tmp_path}/t", "race_id BIGINT, k INT, v STRING"
+    rows = [(10_000_000_000 + i + 10**6 * (i % 2), 1, "a") for i in range(4000)] + [(None, 1, "n")]
+    source = spark.createDataFrame(rows, schema)
+    partition_by = tb.partition_column(spark, path, "race_id", source)
+    tb.upsert(source, path, ["race_id", "k"], partition_by, f"{tmp_path}/s1")
+    files = lambda: {p.parent.name: p.name for p in (tmp_path / "t").glob("*/*.parquet")}
+    before = files()
+    assert 1 < len(before) <= tb.MAX_RANGES + 1
+    later = spark.createDataFrame([(rows[0][0], 1, "b"), (rows[0][0], 2, "new"), (None, 1, "n")], schema)
+    assert tb.partition_column(spark, path, "race_id", later) == partition_by
+    tb.upsert(later, path, ["race_id", "k"], partition_by, f"{tmp_path}/s2")
+    assert sum(before[part] != name for part, name in files().items()) == 2
+    want = [(rows[0][0], 1, "b"), (rows[0][0], 2, "new"), (None, 1, "n"), *rows[1:]]
+    stored = tb.read_table(spark, path)
+    assert sorted(stored.columns) == ["k", "race_id", "v"]
+    assert _sorted(tuple(r) for r in stored.select("race_id", "k", "v").collect()) == _sorted(want)
