@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparkcheck import assert_same_rows, data_dir, duck
 
 from paddock.jobs import core
+from paddock.operators import tables as tb
 from paddock.plans import ingest, marts, pipeline
 from paddock.sources.landing import LandingTables, all_drop_dates
 from paddock.sources.schemas import DATASETS
@@ -104,7 +105,11 @@ def test_reports_over_stored_tables_equal_derived(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_marts_follow_a_drop_loaded_again(spark):
+@pytest.mark.parametrize("ranges", [False, True])
+def test_marts_follow_a_drop_loaded_again(spark, monkeypatch, ranges):
+    if ranges:  # partitions of several races, as in large tables
+        monkeypatch.setattr(tb, "MAX_IDS", 3)
+        monkeypatch.setattr(tb, "MAX_RANGES", 4)
     source = LandingTables(spark, data_dir("sf0.001"))
     dates = all_drop_dates(source, DATASETS)
     wh = _warehouse("again")
@@ -122,3 +127,5 @@ def test_marts_follow_a_drop_loaded_again(spark):
             columns = [c for c in rows.columns if c != "created_date"]
             stored, whole = wh.read(spark, table).select(*columns), rows.select(*columns)
             assert stored.exceptAll(whole).count() == 0 and whole.exceptAll(stored).count() == 0, (d, table)
+    folders = os.listdir(wh.path("results"))
+    assert any(name.startswith("race_id_per_") for name in folders) == ranges
