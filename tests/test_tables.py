@@ -147,3 +147,28 @@ def test_many_ids_share_partitions(spark, tmp_path):
     stored = tb.read_table(spark, path)
     assert sorted(stored.columns) == ["k", "race_id", "v"]
     assert _sorted(tuple(r) for r in stored.select("race_id", "k", "v").collect()) == _sorted(want)
+
+
+def test_upserts_into_ranges_keep_files_few_and_other_ids_whole(spark, tmp_path):
+    path, schema = f"{tmp_path}/t", "race_id BIGINT, k INT, v STRING"
+    rows = {(race, k): "old" for race in range(20) for k in (1, 2)}
+    for load in range(tb.MAX_FILES + 3):
+        new = {(load % 20, 1): f"v{load}", (load % 20, 100 + load): "new"} if load else rows
+        rows = rows | new
+        source = spark.createDataFrame([(*key, v) for key, v in new.items()] + [(None, 1, f"null {load}")], schema)
+        tb.upsert(source, path, ["race_id", "k"], "race_id_per_16", f"{tmp_path}/s{load}")
+    got = [tuple(r) for r in tb.read_table(spark, path).select("race_id", "k", "v").collect()]
+    assert sorted(r for r in got if r[0] is not None) == sorted((*key, v) for key, v in rows.items())
+    # a null id matches nothing, so every load adds its row
+    assert sorted(r[2] for r in got if r[0] is None) == sorted(f"null {i}" for i in range(tb.MAX_FILES + 3))
+    assert len(os.listdir(f"{path}/race_id_per_16=0")) <= 2 * (tb.MAX_FILES + 2)  # with a checksum file each
+
+
+def test_rows_of_ids_that_a_load_does_not_name_are_not_matched(spark, tmp_path, monkeypatch):
+    path, schema = f"{tmp_path}/t", "race_id BIGINT, k INT, v STRING"
+    tb.upsert(spark.createDataFrame([(i, 1, "old") for i in range(16)], schema), path, ["race_id", "k"], "race_id_per_16", f"{tmp_path}/s1")
+    matched, merge = [], tb.merge_replace
+    monkeypatch.setattr(tb, "merge_replace", lambda target, *rest: matched.append(target.count()) or merge(target, *rest))
+    tb.upsert(spark.createDataFrame([(3, 1, "new")], schema), path, ["race_id", "k"], "race_id_per_16", f"{tmp_path}/s2")
+    assert matched == [1]
+    assert tb.read_table(spark, path).where("v = 'new'").count() == 1 and tb.read_table(spark, path).count() == 16
