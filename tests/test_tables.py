@@ -172,3 +172,23 @@ def test_rows_of_ids_that_a_load_does_not_name_are_not_matched(spark, tmp_path,
     tb.upsert(spark.createDataFrame([(3, 1, "new")], schema), path, ["race_id", "k"], "race_id_per_16", f"{tmp_path}/s2")
     assert matched == [1]
     assert tb.read_table(spark, path).where("v = 'new'").count() == 1 and tb.read_table(spark, path).count() == 16
+
+
+def test_current_rows_of_races_that_later_drops_do_not_name(spark, tmp_path):
+    """They are kept as they are, so a report's filter is applied while they are read."""
+    rows = [(race, k, f"v{(k or 0) % 2}", "d1") for race in range(30) for k in (1, 2, 2, 3, None)]
+    rows += [(3, 1, "new", "d2"), (3, 1, "new", "d2"), (3, 9, "v1", "d2"), (40, 1, "v1", "d2"), (None, 1, "v1", "d2"), (40, 1, "v2", "d3")]
+    spark.createDataFrame(rows, "race_id INT, k INT, v STRING, file_date STRING").write.parquet(f"{tmp_path}/log")
+    log = spark.read.parquet(f"{tmp_path}/log")
+    for distinct in (False, True):
+        for upto in ("d1", "d2", None):
+            plain, clustered = (
+                replay.replay_upserts(log, ["race_id", "k"], upto=upto, distinct=distinct, cluster=c) for c in ((), ("race_id",))
+            )
+            assert _sorted(map(tuple, clustered.collect())) == _sorted(map(tuple, plain.collect())), (distinct, upto)
+        filtered = replay.replay_upserts(log, ["race_id", "k"], distinct=distinct, cluster=("race_id",)).where("v = 'v1'")
+        plan = filtered._jdf.queryExecution().optimizedPlan().toString()
+        assert any("isnotnull(k#" in line and "= v1)" in line for line in plan.splitlines())
+    again = spark.createDataFrame([(3, 1, "a", "d4"), (3, 1, "b", "d4")], log.schema)
+    with pytest.raises(Exception, match="ambiguous upsert"):
+        replay.replay_upserts(log.union(again), ["race_id", "k"], cluster=("race_id",)).collect()
