@@ -152,7 +152,7 @@ def test_many_ids_share_partitions(spark, tmp_path):
 def test_upserts_into_ranges_keep_files_few_and_other_ids_whole(spark, tmp_path):
     path, schema = f"{tmp_path}/t", "race_id BIGINT, k INT, v STRING"
     rows = {(race, k): "old" for race in range(20) for k in (1, 2)}
-    for load in range(tb.MAX_FILES + 3):
+    for load in range(5):
         new = {(load % 20, 1): f"v{load}", (load % 20, 100 + load): "new"} if load else rows
         rows = rows | new
         source = spark.createDataFrame([(*key, v) for key, v in new.items()] + [(None, 1, f"null {load}")], schema)
@@ -160,8 +160,8 @@ def test_upserts_into_ranges_keep_files_few_and_other_ids_whole(spark, tmp_path)
     got = [tuple(r) for r in tb.read_table(spark, path).select("race_id", "k", "v").collect()]
     assert sorted(r for r in got if r[0] is not None) == sorted((*key, v) for key, v in rows.items())
     # a null id matches nothing, so every load adds its row
-    assert sorted(r[2] for r in got if r[0] is None) == sorted(f"null {i}" for i in range(tb.MAX_FILES + 3))
-    assert len(os.listdir(f"{path}/race_id_per_16=0")) <= 2 * (tb.MAX_FILES + 2)  # with a checksum file each
+    assert sorted(r[2] for r in got if r[0] is None) == sorted(f"null {i}" for i in range(5))
+    assert len(os.listdir(f"{path}/race_id_per_16=0")) == 2  # one file and its checksum
 
 
 def test_rows_of_ids_that_a_load_does_not_name_are_not_matched(spark, tmp_path, monkeypatch):
