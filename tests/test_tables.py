@@ -149,6 +149,12 @@ def test_many_ids_share_partitions(spark, tmp_path):
     assert _sorted(tuple(r) for r in stored.select("race_id", "k", "v").collect()) == _sorted(want)
 
 
+def test_ids_with_few_rows_share_few_partitions(spark, tmp_path):
+    rows = spark.range(20_000).select((F.col("id") + 10_000_000_000).alias("race_id"))
+    tb.upsert(rows, f"{tmp_path}/t", ["race_id"], tb.partition_column(spark, f"{tmp_path}/t", "race_id", rows), f"{tmp_path}/s")
+    assert len(list((tmp_path / "t").glob("race_id_per_*"))) <= 2
+
+
 def test_upserts_into_ranges_keep_files_few_and_other_ids_whole(spark, tmp_path):
     path, schema = f"{tmp_path}/t", "race_id BIGINT, k INT, v STRING"
     rows = {(race, k): "old" for race in range(20) for k in (1, 2)}
