overtakes: match places with one join and mark stops before it

Symptom: overtakes shuffled far more than it read: 783 MB written and 1577 MB read for 0.09 GB of landed tables.
Evidence: The plan compared every car's laps four times, sent all laps through the shuffle by place twice, and shuffled the found overtakes once more to look up pit stops.
Fix: Both kinds of crossing now look up the car on a place in one join, pit stops are joined by car where the laps already lie, and the check for doubled laps uses the sort by lap.
Effect: at 1 GB of input CPU 3309 -> 1838 s, shuffle 9.33 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 405 -> 1167 MB; at 6 GB of input CPU 16828 -> 9149 s, shuffle 56.05 -> 42.99 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 11.14 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 1871 -> 1570 MB.

@@ -274,24 +274,33 @@ def overtakes(lap_times: DataFrame, pit_stops_log: DataFrame) -> DataFrame:
     ``track``. Cars are matched by the places that they moved across: either the
     passed car stood on one that the other car gained, or the other car now stands on
     one that the passed car lost. So the work follows the places that change hands,
-    not the pairs of cars in a race.
+    not the pairs of cars in a race. Both cases look for the car on a place after a
+    lap, the lap before or this one, so one join answers them.
     """
-    timed = single_row_cars(lap_times).where("lap IS NOT NULL AND driver_id IS NOT NULL")
     laps = Window.partitionBy(*CAR).orderBy("lap")
     before = F.when(F.lag("lap").over(laps) == F.col("lap") - 1, F.lag("position").over(laps))
-    moves = timed.select(*CAR, "lap", before.alias("old"), F.col("position").alias("new")).where("old IS NOT NULL AND new IS NOT NULL")
-    car = lambda prefix: moves.select("race_id", "lap", *[F.col(c).alias(f"{prefix}_{c}") for c in ("driver_id", "old", "new")])
-    gained = car("a").where("a_new < a_old").withColumn("b_old", F.explode(F.sequence(F.col("a_new"), F.col("a_old") - 1)))
-    lost = car("b").where("b_new > b_old + 1").withColumn("a_new", F.explode(F.sequence(F.col("b_old") + 1, F.col("b_new") - 1)))
-    columns = ["race_id", "lap", "a_driver_id", "b_driver_id"]
-    passed = gained.join(car("b"), ["race_id", "lap", "b_old"]).where("b_new > a_new").select(columns)
-    passed = passed.union(lost.join(car("a"), ["race_id", "lap", "a_new"]).where("a_old > b_old").select(columns))
-    stopped = pit_laps(pit_stops_log).where("lap IS NOT NULL").select(
-        "race_id", F.col("driver_id").alias("b_driver_id"), F.explode(F.array(F.col("lap"), F.col("lap") + 1)).alias("lap"), F.lit("pit").alias("kind")
-    )
-    told = passed.join(stopped.distinct(), ["race_id", "b_driver_id", "lap"], "left")
-    return told.select(
-        "race_id", "lap", F.col("a_driver_id").alias("driver_id"), F.col("b_driver_id").alias("passed_driver_id"), F.coalesce("kind", F.lit("track")).alias("kind")
+    after = F.when(F.lead("lap").over(laps) == F.col("lap") + 1, F.lead("position").over(laps))
+    # Cars are dropped whole, so this may follow the window over laps, and uses its sort.
+    timed = single_row_cars(lap_times.select(*CAR, "lap", "position", before.alias("before"), after.alias("after")))
+    stops = pit_laps(pit_stops_log).groupBy(*CAR).agg(F.collect_set("lap").alias("_stops"))
+    stopped = lambda shift: F.coalesce(F.array_contains("_stops", F.col("lap") + shift), F.lit(False))
+    cars = timed.where("lap IS NOT NULL AND driver_id IS NOT NULL AND position IS NOT NULL").join(stops, CAR, "left")
+
+    gained = F.col("position") < F.col("before")
+    crossed = F.when(gained, F.sequence(F.col("position"), F.col("before") - 1)).otherwise(F.sequence(F.col("before") + 1, F.col("position") - 1))
+    moved = cars.where("position < before OR position > before + 1").select(
+        *CAR, gained.alias("gained"), F.least("position", "before").alias("front"), (stopped(0) | stopped(-1)).alias("pit"),
+        (F.col("lap") - gained.cast("int")).alias("at"), F.explode(crossed).alias("place"),
+    )
+    standing = cars.select(
+        "race_id", F.col("lap").alias("at"), F.col("position").alias("place"), F.col("driver_id").alias("other"),
+        F.col("before").alias("other_before"), F.col("after").alias("other_after"), (stopped(0) | stopped(1)).alias("other_pit"),
+    )
+    either = lambda gaining, losing: F.when(F.col("gained"), F.col(gaining)).otherwise(F.col(losing))
+    passed = moved.join(standing, ["race_id", "at", "place"]).where(either("other_after", "other_before") > F.col("front"))
+    return passed.select(
+        "race_id", (F.col("at") + F.col("gained").cast("int")).alias("lap"), either("driver_id", "other").alias("driver_id"),
+        either("other", "driver_id").alias("passed_driver_id"), F.when(either("other_pit", "pit"), "pit").otherwise("track").alias("kind"),
     )
 
 
